@@ -13,9 +13,10 @@ def _col(c: Column | str) -> Column:
 def window_end_text(end: Column | str) -> Column:
     """A timestamp as text in the style ``2026-03-02 01:00:00.0`` (session time zone).
 
-    Window bounds are whole seconds, so the fraction is always a single zero.
+    Window bounds are whole seconds, so the fraction is always a single zero. Years past
+    9999 are written without the sign that the ``yyyy`` pattern adds to them.
     """
-    return F.date_format(_col(end), "yyyy-MM-dd HH:mm:ss.S")
+    return F.regexp_replace(F.date_format(_col(end), "yyyy-MM-dd HH:mm:ss.S"), r"^\+", "")
 
 
 def epoch_millis(ts: Column | str) -> Column:

@@ -86,3 +86,70 @@ def drop_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 def late_rows_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour: rows and late rows under a 10-second watermark."""
     return lateness.late_rows_per_window(_events(spark, folder), "ts", "seq", "1 hour", "10 seconds")
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names).
+# Page views: behaviour 'P' ignoring ASCII case, compared whole.
+PAGE_VIEW_SQL = "behavior IN ('P', 'p')"
+
+FILTER_BEHAVIOR_SQL = f"SELECT * FROM behavior_events WHERE {PAGE_VIEW_SQL}"
+
+READ_RECORDS_SQL = "SELECT * FROM behavior_events WHERE user_id IS NOT NULL AND ts IS NOT NULL"
+
+WRITE_LINES_SQL = """
+SELECT seq, 'UserBehavior{userId=' || coalesce(CAST(user_id AS VARCHAR), 'null')
+  || ', productId=' || coalesce(CAST(product_id AS VARCHAR), 'null')
+  || ', categoryId=' || coalesce(CAST(category_id AS VARCHAR), 'null')
+  || ', behavior=''' || coalesce(behavior, 'null')
+  || ''', timeStamp=' || coalesce(CAST(epoch_us(ts) // 1000000 AS VARCHAR), 'null')
+  || ', sessionId=''' || coalesce(session_id, 'null') || '''}' AS line
+FROM behavior_events"""
+
+WINDOWED_COUNT_SQL = """
+SELECT (epoch_us(ts) // 3600000000 + 1) * 3600000 AS window_end_ms, category_id, count(*) AS cnt
+FROM behavior_events WHERE ts IS NOT NULL AND category_id IS NOT NULL GROUP BY ALL"""
+
+RANK_IN_WINDOW_SQL = f"""
+WITH c AS (
+  SELECT (epoch_us(ts) // 3600000000 + 1) * 3600000 AS window_end_ms, category_id, count(*) AS views
+  FROM behavior_events WHERE {PAGE_VIEW_SQL} AND ts IS NOT NULL AND category_id IS NOT NULL GROUP BY ALL)
+SELECT window_end_ms, category_id, views,
+       CAST(row_number() OVER (PARTITION BY window_end_ms ORDER BY views DESC, category_id) AS INTEGER) AS rnk
+FROM c"""
+
+TOP_N_PER_WINDOW_SQL = f"""
+WITH c AS (
+  SELECT (epoch_us(ts) // 3600000000 + 1) * 3600000 AS window_end_ms, product_id, count(*) AS views
+  FROM behavior_events WHERE {PAGE_VIEW_SQL} AND ts IS NOT NULL GROUP BY ALL)
+SELECT window_end_ms,
+       CAST(row_number() OVER (PARTITION BY window_end_ms ORDER BY views DESC, product_id) AS INTEGER) AS rnk,
+       product_id, views
+FROM c QUALIFY rnk <= 10"""
+
+# Twelve one-hour windows, sliding by five minutes, hold every row.
+HOT_CATEGORIES_SLIDING_SQL = f"""
+WITH c AS (
+  SELECT (epoch_us(ts) // 300000000 + 1 + i) * 300000 AS window_end_ms, category_id, count(*) AS views
+  FROM behavior_events, range(12) AS r(i)
+  WHERE {PAGE_VIEW_SQL} AND ts IS NOT NULL AND category_id IS NOT NULL GROUP BY ALL)
+SELECT window_end_ms,
+       CAST(row_number() OVER (PARTITION BY window_end_ms ORDER BY views DESC, category_id) AS INTEGER) AS rnk,
+       category_id, views
+FROM c QUALIFY rnk <= 5"""
+
+# Per row: its hour end and the watermark (largest ts of strictly earlier seq, minus 10 s).
+JUDGED_ROWS_SQL = """
+timed AS (SELECT * FROM behavior_events WHERE ts IS NOT NULL),
+per_seq AS (SELECT seq, max(ts) AS mts FROM timed GROUP BY seq),
+prior AS (
+  SELECT seq, max(mts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM per_seq),
+judged AS (
+  SELECT t.*, to_timestamp((epoch_us(t.ts) // 3600000000 + 1) * 3600) AS window_end,
+         coalesce((epoch_us(t.ts) // 3600000000 + 1) * 3600000000 <= epoch_us(p.seen) - 10000000, false) AS late
+  FROM timed t JOIN prior p USING (seq))"""
+
+DROP_LATE_ROWS_SQL = f"""WITH {JUDGED_ROWS_SQL}
+SELECT seq, user_id, product_id, category_id, behavior, ts, session_id, window_end FROM judged WHERE NOT late"""
+
+LATE_ROWS_PER_WINDOW_SQL = f"""WITH {JUDGED_ROWS_SQL}
+SELECT window_end, count(*) AS total_rows, count(*) FILTER (WHERE late) AS late_rows FROM judged GROUP BY window_end"""

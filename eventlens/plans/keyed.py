@@ -63,3 +63,39 @@ def batched_delivery(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "batched_delivery")
     out = deliver_batches(spark, records, 2, f"{base}/batches", f"{base}/state", run=0)
     return out.select("batch_no", "items")
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names).
+COUNTED_SQL = "key IS NOT NULL AND value IS NOT NULL"
+
+KEYED_SUM_SQL = f"""
+SELECT key, CAST(sum(value) AS BIGINT) AS total, count(*) AS rows FROM keyed_values WHERE {COUNTED_SQL} GROUP BY key"""
+
+RUNNING_SUM_SQL = f"""
+SELECT seq, key, value,
+       CAST(sum(value) OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS running_total
+FROM keyed_values WHERE {COUNTED_SQL}"""
+
+
+def _blocks_sql(n: int) -> str:
+    return f"""
+WITH r AS (SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY seq) AS i FROM keyed_values WHERE {COUNTED_SQL})
+SELECT key, CAST((i - 1) // {n} AS BIGINT) AS block_no, CAST(sum(value) AS DOUBLE) / {n} AS avg_value
+FROM r GROUP BY ALL HAVING count(*) = {n}"""
+
+
+COUNT_WINDOW_AVG_SQL = _blocks_sql(50)
+
+KEYED_AVERAGE_SQL = _blocks_sql(3)
+
+FIXED_SIZE_BATCHES_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY lane ORDER BY seq) AS i FROM named_values)
+SELECT lane, CAST((i - 1) // 100 AS BIGINT) AS batch_no,
+       list({'seq': seq, 'name': name, 'value': value} ORDER BY seq) AS items
+FROM r GROUP BY ALL HAVING count(*) = 100"""
+
+BATCHED_DELIVERY_SQL = """
+WITH r AS (SELECT *, row_number() OVER (ORDER BY seq) AS i FROM named_values)
+SELECT CAST((i - 1) // 2 AS BIGINT) AS batch_no, list({'seq': seq, 'name': name, 'value': value} ORDER BY seq) AS items
+FROM r GROUP BY ALL HAVING count(*) = 2"""

@@ -182,3 +182,80 @@ def live_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     lines = read_table(spark, folder, "behavior_lines")
     return live_visitors(spark, lines, run_dir(spark, "live_unique_visitors"))
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names).
+# Page views with a user and a time.
+PAGE_VIEWS_SQL = "behavior IN ('P', 'p') AND user_id IS NOT NULL AND ts IS NOT NULL"
+
+# Bitmap offset of user_id: h = (78 * h + code) mod 2^28 over its decimal text, from 0.
+OFFSET_SQL = (
+    "list_reduce(list_prepend(0::BIGINT, list_transform(string_split(CAST(user_id AS VARCHAR), ''), "
+    "lambda ch: ascii(ch)::BIGINT)), lambda h, c: (h * 78 + c) % 268435456)"
+)
+
+# UTC hour end as text, e.g. '2026-03-02 01:00:00.0'.
+HOUR_END_TEXT_SQL = (
+    "strftime(make_timestamp((epoch_us(ts) // 3600000000 + 1) * 3600000000), '%Y-%m-%d %H:%M:%S') || '.0'"
+)
+
+WINDOWED_DISTINCT_SQL = f"""
+SELECT {HOUR_END_TEXT_SQL} AS window_end, count(DISTINCT user_id) AS uv
+FROM behavior_events WHERE {PAGE_VIEWS_SQL} GROUP BY 1"""
+
+DAILY_UNIQUE_VISITORS_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day, count(DISTINCT user_id) AS uv
+FROM behavior_events WHERE {PAGE_VIEWS_SQL} GROUP BY 1"""
+
+UV_BY_CATEGORY_HOURLY_SQL = f"""
+SELECT to_timestamp((epoch_us(ts) // 3600000000 + 1) * 3600) AS window_end, category_id, count(DISTINCT user_id) AS uv
+FROM behavior_events WHERE {PAGE_VIEWS_SQL} AND category_id IS NOT NULL GROUP BY ALL"""
+
+BITMAP_OFFSET_SQL = f"""
+SELECT user_id, {OFFSET_SQL} AS "offset" FROM (SELECT DISTINCT user_id FROM behavior_events WHERE user_id IS NOT NULL)"""
+
+BITMAP_DISTINCT_SQL = f"""
+SELECT {HOUR_END_TEXT_SQL} AS window_end, count(DISTINCT {OFFSET_SQL}) AS uv
+FROM behavior_events WHERE {PAGE_VIEWS_SQL} GROUP BY 1"""
+
+UPSERT_WINDOW_COUNTS_SQL = BITMAP_DISTINCT_SQL
+
+RUNNING_DISTINCT_SQL = f"""
+WITH pv AS (
+  SELECT seq, {HOUR_END_TEXT_SQL} AS window_end, {OFFSET_SQL} AS "offset" FROM behavior_events WHERE {PAGE_VIEWS_SQL}),
+firsts AS (SELECT window_end, "offset", min(seq) AS first_seq FROM pv GROUP BY ALL),
+news AS (SELECT window_end, first_seq, count(*) AS n FROM firsts GROUP BY ALL),
+steps AS (SELECT window_end, first_seq, sum(n) OVER (PARTITION BY window_end ORDER BY first_seq) AS uv FROM news)
+SELECT pv.seq, pv.window_end, CAST(steps.uv AS BIGINT) AS uv
+FROM pv ASOF JOIN steps ON pv.window_end = steps.window_end AND pv.seq >= steps.first_seq"""
+
+UV_BITMAP_UNDERCOUNT_SQL = f"""
+SELECT to_timestamp((epoch_us(ts) // 3600000000 + 1) * 3600) AS window_end,
+       count(DISTINCT user_id) AS exact_uv, count(DISTINCT {OFFSET_SQL}) AS bitmap_uv,
+       count(DISTINCT user_id) - count(DISTINCT {OFFSET_SQL}) AS lost
+FROM behavior_events WHERE {PAGE_VIEWS_SQL} GROUP BY 1"""
+
+BITMAP_ROLLUP_DAILY_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day, count(DISTINCT {OFFSET_SQL}) AS uv
+FROM behavior_events WHERE {PAGE_VIEWS_SQL} GROUP BY 1"""
+
+
+def _lines_sql(body: str) -> str:
+    from eventlens.plans.logs import BEHAVIOR_LINES_CHECKED_SQL
+
+    return f"WITH {BEHAVIOR_LINES_CHECKED_SQL},\n{body}"
+
+
+HOURLY_UNIQUE_VISITORS_SQL = _lines_sql(f"""
+pv AS (SELECT * FROM parsed_behavior WHERE behavior IN ('P', 'p'))
+SELECT {HOUR_END_TEXT_SQL} AS window_end, count(DISTINCT user_id) AS uv FROM pv GROUP BY 1""")
+
+LIVE_UNIQUE_VISITORS_SQL = _lines_sql(f"""
+pv AS (
+  SELECT line_id, {HOUR_END_TEXT_SQL} AS window_end, {OFFSET_SQL} AS "offset"
+  FROM parsed_behavior WHERE behavior IN ('P', 'p')),
+firsts AS (SELECT window_end, "offset", min(line_id) AS first_id FROM pv GROUP BY ALL),
+steps AS (
+  SELECT window_end, first_id, count(*) OVER (PARTITION BY window_end ORDER BY first_id) AS uv FROM firsts)
+SELECT pv.line_id, pv.window_end, CAST(steps.uv AS BIGINT) AS uv
+FROM pv ASOF JOIN steps ON pv.window_end = steps.window_end AND pv.line_id >= steps.first_id""")

@@ -39,3 +39,22 @@ def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
     tokens = parse.tokenize(_words(spark, folder))
     out = ordered.running_sums(tokens, ["word"], ["seq", "pos"], {"cnt": F.lit(1).cast("bigint")})
     return out.select("seq", "pos", "word", "cnt")
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names).
+# Tokens: cut at commas, trailing empty tokens dropped, commas-only lines give none.
+TOKENS_SQL = """
+split AS (
+  SELECT seq, CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+                   ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS arr
+  FROM word_lines WHERE line IS NOT NULL),
+tokens AS (SELECT seq, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS pos, unnest(arr) AS word FROM split)"""
+
+TOKENIZE_SQL = f"WITH {TOKENS_SQL} SELECT seq, pos, word FROM tokens"
+
+WORD_COUNT_SQL = f"WITH {TOKENS_SQL} SELECT word, count(*) AS cnt FROM tokens GROUP BY word"
+
+WORD_COUNT_RUNNING_SQL = f"""WITH {TOKENS_SQL}
+SELECT seq, pos, word, count(*) OVER (PARTITION BY word ORDER BY seq, pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+  AS cnt
+FROM tokens"""
