@@ -1,0 +1,147 @@
+"""Per-key stateful processors for ``transformWithStateInPandas``.
+
+Each processor sorts the rows of its key within the micro-batch by ``seq`` (a key's rows
+may arrive in several Arrow chunks), continues from the key's checkpointed state and works
+on the whole chunk with numpy, not row by row.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+# Ship these classes to Python workers by value, so workers need no installed copy of
+# this package (only numpy, pandas and pyspark).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RUNNING_TOTAL_SCHEMA = "seq LONG, key LONG, value LONG, running_total LONG"
+BLOCK_AVERAGE_SCHEMA = "key LONG, block_no LONG, avg_value DOUBLE"
+ITEM_SCHEMA = "seq LONG, name STRING, value INT"
+
+
+def _rows(chunks: Iterator[pd.DataFrame], order: str = "seq") -> pd.DataFrame:
+    return pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable", ignore_index=True)
+
+
+class RunningTotal(StatefulProcessor):
+    """Every row with its key's running total; the total carries over between micro-batches."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "total LONG")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        base = self.total.get()[0] if self.total.exists() else 0
+        run = pdf["value"].astype("int64").cumsum() + base
+        self.total.update((int(run.iloc[-1]),))
+        yield pd.DataFrame(
+            {"seq": pdf["seq"], "key": pdf["key"], "value": pdf["value"].astype("int64"), "running_total": run}
+        )
+
+    def close(self) -> None:
+        pass
+
+
+class BlockAverages(StatefulProcessor):
+    """Average of every block of ``n`` consecutive values of a key.
+
+    State: the next block number and the count and exact sum of the incomplete block.
+    """
+
+    def __init__(self, n: int):
+        if n < 1:
+            raise ValueError("n must be at least 1")
+        self.n = n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.pending = handle.getValueState("pending", "block_no LONG, cnt LONG, total LONG")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        block0, cnt0, sum0 = self.pending.get() if self.pending.exists() else (0, 0, 0)
+        values = pdf["value"].to_numpy(dtype=np.int64)
+        rel = (cnt0 + np.arange(len(values))) // self.n
+        grouped = pd.Series(values).groupby(rel)
+        sums = grouped.sum().astype(object)
+        counts = grouped.count()
+        sums.iloc[0] = int(sums.iloc[0]) + int(sum0)
+        counts.iloc[0] = counts.iloc[0] + cnt0
+        complete = counts == self.n
+        last = int(counts.index[-1])
+        if complete.iloc[-1]:
+            self.pending.update((block0 + last + 1, 0, 0))
+        else:
+            self.pending.update((block0 + last, int(counts.iloc[-1]), int(sums.iloc[-1])))
+        done = sums[complete]
+        if len(done):
+            key_value = int(pdf["key"].iloc[0])
+            yield pd.DataFrame(
+                {
+                    "key": np.full(len(done), key_value, dtype=np.int64),
+                    "block_no": (block0 + done.index.to_numpy()).astype(np.int64),
+                    "avg_value": [int(s) / self.n for s in done],
+                }
+            )
+
+    def close(self) -> None:
+        pass
+
+
+def _native(v):
+    if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NA:
+        return None
+    if isinstance(v, np.integer | float):
+        return int(v)
+    return v
+
+
+class FixedBatches(StatefulProcessor):
+    """Records of a lane in batches of ``n``; the incomplete remainder waits in list state."""
+
+    def __init__(self, n: int, lane: str = "lane"):
+        if n < 1:
+            raise ValueError("n must be at least 1")
+        self.n = n
+        self.lane = lane
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.next_batch = handle.getValueState("next_batch", "batch_no LONG")
+        self.held = handle.getListState("held", ITEM_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        held = list(self.held.get()) if self.held.exists() else []
+        items = [tuple(r) for r in held]
+        items += [
+            (int(s), None if n is None or n is pd.NA or (isinstance(n, float) and np.isnan(n)) else n, _native(v))
+            for s, n, v in zip(pdf["seq"], pdf["name"].astype(object), pdf["value"].astype(object))
+        ]
+        batch0 = self.next_batch.get()[0] if self.next_batch.exists() else 0
+        full = len(items) // self.n
+        rest = items[full * self.n:]
+        if rest:
+            self.held.put(rest)
+        else:
+            self.held.clear()
+        self.next_batch.update((batch0 + full,))
+        if full:
+            lane_value = pdf[self.lane].iloc[0]
+            batches = [
+                [{"seq": s, "name": n, "value": v} for s, n, v in items[i * self.n:(i + 1) * self.n]]
+                for i in range(full)
+            ]
+            yield pd.DataFrame(
+                {
+                    self.lane: [int(lane_value)] * full,
+                    "batch_no": np.arange(batch0, batch0 + full, dtype=np.int64),
+                    "items": batches,
+                }
+            )
+
+    def close(self) -> None:
+        pass
