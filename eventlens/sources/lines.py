@@ -25,15 +25,18 @@ def _raw_lines(df: DataFrame, root: str) -> DataFrame:
     return df.select(
         _relative(F.col("_metadata.file_path"), root).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_pos"),
         F.regexp_replace("value", "\r$", "").alias("line"),
     )
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Give each line its 1-based position in its file from (split start, scan order)."""
+    """Give each line its 1-based position in its file from (split start, scan order).
+
+    ``raw`` must come straight from a scan (or a micro-batch of one), so that scan order
+    inside a split is file order.
+    """
     numbered = running_sums(
-        raw,
+        raw.withColumn("_pos", F.monotonically_increasing_id()),
         keys=["file_name"],
         order=["_split", "_pos"],
         values={"line_no": F.lit(1)},
@@ -56,7 +59,7 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "**") -> DataFra
 def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Lines of text files as they arrive in ``folder`` (before numbering).
 
-    Columns: file_name, _split, _pos, line. Numbering needs the whole file, which a
+    Columns: file_name, _split, line. Numbering needs the whole file, which a
     micro-batch always holds, so :func:`number_lines` runs per micro-batch in the sink.
     """
     df = (

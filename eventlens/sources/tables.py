@@ -8,23 +8,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+def _schema(*fields: tuple[str, DataType]) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
 
 # Typed user behaviour records, in arrival order ``seq``.
-BEHAVIOR_EVENTS = StructType.fromDDL(
-    "seq BIGINT, user_id BIGINT, product_id BIGINT, category_id BIGINT, "
-    "behavior STRING, ts TIMESTAMP, session_id STRING"
+BEHAVIOR_EVENTS = _schema(
+    ("seq", LongType()), ("user_id", LongType()), ("product_id", LongType()), ("category_id", LongType()),
+    ("behavior", StringType()), ("ts", TimestampType()), ("session_id", StringType()),
 )
 # Raw behaviour-log lines: user,product,category,behavior,epoch_seconds,session.
-BEHAVIOR_LINES = StructType.fromDDL("line_id BIGINT, file_name STRING, line STRING")
+BEHAVIOR_LINES = _schema(("line_id", LongType()), ("file_name", StringType()), ("line", StringType()))
 # Raw web access-log lines.
-ACCESS_LINES = StructType.fromDDL("line_id BIGINT, file_name STRING, line STRING")
+ACCESS_LINES = _schema(("line_id", LongType()), ("file_name", StringType()), ("line", StringType()))
 # Comma-separated word lines.
-WORD_LINES = StructType.fromDDL("seq BIGINT, line STRING")
+WORD_LINES = _schema(("seq", LongType()), ("line", StringType()))
 # Keyed numeric records.
-KEYED_VALUES = StructType.fromDDL("seq BIGINT, key BIGINT, value BIGINT")
+KEYED_VALUES = _schema(("seq", LongType()), ("key", LongType()), ("value", LongType()))
 # Named records delivered in lanes.
-NAMED_VALUES = StructType.fromDDL("seq BIGINT, lane INT, name STRING, value INT")
+NAMED_VALUES = _schema(("seq", LongType()), ("lane", IntegerType()), ("name", StringType()), ("value", IntegerType()))
 
 SCHEMAS = {
     "behavior_events": BEHAVIOR_EVENTS,
