@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.ordered import prior_max
+from eventlens.operators.ordered import DEFAULT_BUCKET_WIDTH, prior_max
 from eventlens.operators.windows import duration_seconds, window_end
 
 
@@ -21,11 +21,12 @@ def judge_lateness(
     order: str = "seq",
     size: str = "1 hour",
     delay: str = "10 seconds",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
     """Rows with a time, plus ``window_end`` and a boolean ``late``."""
     delay_s = duration_seconds(delay)
     timed = df.where(F.col(ts).isNotNull()).withColumn("window_end", window_end(ts, size))
-    marked = prior_max(timed, order, ts, "_seen")
+    marked = prior_max(timed, order, ts, "_seen", bucket_width)
     watermark = F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_s))
     late = F.coalesce(F.col("window_end") <= watermark, F.lit(False))
     return marked.withColumn("late", late).drop("_seen")
