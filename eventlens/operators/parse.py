@@ -26,118 +26,126 @@ def _field(fields: Column, i: int) -> Column:
     return trim_control(F.get(fields, i))
 
 
-def behavior_fields(line: Column | str) -> tuple[Column, dict[str, Column]]:
-    """(ok, typed fields) for a behaviour-log line.
+# Each parser works in stages of projections: split once, trim each used field once,
+# convert each field once, then judge. Every stage references the one before by column
+# name, and Catalyst does not merge projections where that would repeat a costly
+# expression, so nothing is computed twice per line.
+
+
+def _behavior_stages(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
+    split = df.select(*keep, split_keep_inner(line_col, ",").alias("_f"))
+    trimmed = split.select(
+        *keep, F.size("_f").alias("_n"), *[_field(F.col("_f"), i).alias(f"_f{i}") for i in range(6)]
+    )
+    typed = trimmed.select(
+        *keep,
+        "_n",
+        strict_long("_f0").alias("user_id"),
+        strict_long("_f1").alias("product_id"),
+        strict_long("_f2").alias("category_id"),
+        F.col("_f3").alias("behavior"),
+        strict_long("_f4").alias("_secs"),
+        F.col("_f5").alias("session_id"),
+    )
+    ok = F.coalesce(
+        (F.col("_n") >= 6)
+        & F.col("user_id").isNotNull()
+        & F.col("product_id").isNotNull()
+        & F.col("category_id").isNotNull()
+        & F.col("_secs").between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS),
+        F.lit(False),
+    )
+    judged = typed.select(*keep, ok.alias("ok"), *[c for c in typed.columns if c not in keep and c != "_n"])
+    return judged.select(
+        *keep,
+        "ok",
+        *[F.when(F.col("ok"), F.col(c)).alias(c) for c in ["user_id", "product_id", "category_id", "behavior"]],
+        F.when(F.col("ok"), F.timestamp_seconds("_secs")).alias("ts"),
+        F.when(F.col("ok"), F.col("session_id")).alias("session_id"),
+    )
+
+
+def _access_stages(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
+    split = df.select(*keep, split_keep_inner(line_col, " ").alias("_f"))
+    used = {0: "ip", 1: "user_id", 3: "_when", 5: "method", 6: "url"}
+    trimmed = split.select(*keep, F.size("_f").alias("_n"), *[_field(F.col("_f"), i).alias(n) for i, n in used.items()])
+    shaped = trimmed.select(
+        *keep, "_n", "ip", "user_id", "method", "url",
+        F.when(F.col("_when").rlike(_ACCESS_TIME), F.split("_when", "[/:]")).alias("_parts"),
+    )
+    parts = [F.get("_parts", i).cast("int") for i in range(6)]
+    day, month, year, hour, minute, second = parts
+    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
+    timed = shaped.select(
+        *keep, "_n", "ip", "user_id", "method", "url",
+        F.when(in_range, F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))).alias("ts"),
+    )
+    ok = F.coalesce((F.col("_n") >= 7) & F.col("ts").isNotNull(), F.lit(False))
+    judged = timed.select(*keep, ok.alias("ok"), "ip", "user_id", "ts", "method", "url")
+    return judged.select(*keep, "ok", *[F.when(F.col("ok"), F.col(c)).alias(c) for c in ACCESS_FIELDS])
+
+
+def parse_behavior_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """Every input line with ``ok`` and the behaviour fields (null where not ok).
 
     Format: ``user_id,product_id,category_id,behavior,epoch_seconds,session_id``. At least
     six fields after dropping empty trailing ones; further fields are ignored. The four
     numeric fields must be signed 64-bit integers; the time must be a representable
     timestamp.
     """
-    fields = split_keep_inner(line, ",")
-    user = strict_long(_field(fields, 0))
-    product = strict_long(_field(fields, 1))
-    category = strict_long(_field(fields, 2))
-    seconds = strict_long(_field(fields, 4))
-    representable = F.abs(seconds) <= F.lit(MAX_TIMESTAMP_SECONDS)
-    ok = (
-        (F.size(fields) >= 6)
-        & user.isNotNull()
-        & product.isNotNull()
-        & category.isNotNull()
-        & seconds.isNotNull()
-        & representable
-    )
-    ok = F.coalesce(ok, F.lit(False))
-    typed = {
-        "user_id": user,
-        "product_id": product,
-        "category_id": category,
-        "behavior": _field(fields, 3),
-        "ts": F.when(ok, F.timestamp_seconds(seconds)),
-        "session_id": _field(fields, 5),
-    }
-    return ok, typed
+    return _behavior_stages(lines, line_col, list(keep))
 
 
-def access_fields(line: Column | str) -> tuple[Column, dict[str, Column]]:
-    """(ok, typed fields) for a web access-log line.
+def parse_access_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """Every input line with ``ok`` and the access-log fields (null where not ok).
 
     Format: ``ip user - d/M/yyyy:H:m:s zone METHOD url [more]``, cut at every single space.
     At least seven fields; the time must be a real date and time, read as UTC.
     """
-    fields = split_keep_inner(line, " ")
-    when = _field(fields, 3)
-    parts = F.split(when, "[/:]")
-
-    def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
-
-    day, month, year, hour, minute, second = (part(i) for i in range(6))
-    shaped = when.rlike(_ACCESS_TIME)
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    ts = F.when(shaped & in_range, F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC")))
-    ok = F.coalesce((F.size(fields) >= 7) & ts.isNotNull(), F.lit(False))
-    typed = {
-        "ip": _field(fields, 0),
-        "user_id": _field(fields, 1),
-        "ts": ts,
-        "method": _field(fields, 5),
-        "url": _field(fields, 6),
-    }
-    return ok, typed
-
-
-def _parse(lines: DataFrame, fields, line_col: str, id_col: str, keep: list[str]) -> DataFrame:
-    ok, typed = fields(F.col(line_col))
-    return lines.select(
-        *[F.col(c) for c in keep],
-        ok.alias("ok"),
-        *[F.when(ok, expr).alias(name) for name, expr in typed.items()],
-    )
-
+    return _access_stages(lines, line_col, list(keep))
 
-def parse_behavior_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Every input line with ``ok`` and the behaviour fields (null where not ok)."""
-    return _parse(lines, behavior_fields, line_col, "line_id", list(keep))
 
+def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows where ``condition`` holds.
 
-def parse_access_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Every input line with ``ok`` and the access-log fields (null where not ok)."""
-    return _parse(lines, access_fields, line_col, "line_id", list(keep))
+    A plain filter on the judged parse would be pushed down through the parse stages and
+    inline the whole parse into the predicate several times over. Emitting the wanted rows
+    from a one-element array keeps the parse below a generator, which Catalyst does not
+    push predicates through, so each line is parsed once.
+    """
+    picked = df.select(F.explode(F.when(condition, F.array(F.struct(*columns)))).alias("_row"))
+    return picked.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
 def parse_behavior_log(lines: DataFrame) -> DataFrame:
     """Typed behaviour records of the well-formed lines, keyed by line_id."""
-    parsed = parse_behavior_lines(lines)
-    return parsed.where("ok").select("line_id", *BEHAVIOR_FIELDS)
+    return rows_where(parse_behavior_lines(lines), F.col("ok"), ["line_id", *BEHAVIOR_FIELDS])
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
     """Typed request records of the well-formed access-log lines, keyed by line_id."""
-    parsed = parse_access_lines(lines)
-    return parsed.where("ok").select("line_id", *ACCESS_FIELDS)
+    return rows_where(parse_access_lines(lines), F.col("ok"), ["line_id", *ACCESS_FIELDS])
 
 
 def malformed_behavior_lines(lines: DataFrame) -> DataFrame:
     """The lines that give no behaviour record: line_id, file_name, line."""
-    ok, _ = behavior_fields(F.col("line"))
-    return lines.where(~ok).select("line_id", "file_name", "line")
+    judged = parse_behavior_lines(lines, keep=("line_id", "file_name", "line"))
+    return rows_where(judged, ~F.col("ok"), ["line_id", "file_name", "line"])
 
 
 def malformed_access_lines(lines: DataFrame) -> DataFrame:
     """The lines that give no request record: line_id, file_name, line."""
-    ok, _ = access_fields(F.col("line"))
-    return lines.where(~ok).select("line_id", "file_name", "line")
+    judged = parse_access_lines(lines, keep=("line_id", "file_name", "line"))
+    return rows_where(judged, ~F.col("ok"), ["line_id", "file_name", "line"])
 
 
-def line_quality(lines: DataFrame, fields) -> DataFrame:
-    """Per file: lines, parsed and malformed counts."""
-    ok, _ = fields(F.col("line"))
-    return lines.groupBy("file_name").agg(
+def line_quality(lines: DataFrame, parser) -> DataFrame:
+    """Per file: lines, parsed and malformed counts; ``parser`` is a ``parse_*_lines``."""
+    judged = parser(lines, keep=("file_name",))
+    return judged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(ok, 1)).alias("parsed"),
-        F.count(F.when(~ok, 1)).alias("malformed"),
+        F.count(F.when(F.col("ok"), 1)).alias("parsed"),
+        F.count(F.when(~F.col("ok"), 1)).alias("malformed"),
     )
 
 

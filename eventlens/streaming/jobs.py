@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.hashing import bitmap_offset
 from eventlens.functions.text import ascii_case_equals
 from eventlens.functions.timefmt import epoch_millis, window_end_text
-from eventlens.operators.parse import behavior_fields, parse_behavior_lines
+from eventlens.operators.parse import malformed_behavior_lines, parse_behavior_log
 from eventlens.sinks.upsert import UpsertLog
 from eventlens.sources.lines import number_lines
 from eventlens.streaming.processors import (
@@ -180,14 +180,12 @@ def start_parse(
 
 def start_quarantine(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Malformed behaviour-log lines (line_id, file_name, line) appended to ``out``."""
-    ok, _ = behavior_fields(F.col("line"))
-    return _file_sink(lines.where(~ok).select("line_id", "file_name", "line"), out, checkpoint, trigger)
+    return _file_sink(malformed_behavior_lines(lines), out, checkpoint, trigger)
 
 
 def behavior_rows(lines: DataFrame) -> DataFrame:
     """Typed behaviour rows of the well-formed lines of a stream."""
-    parsed = parse_behavior_lines(lines)
-    return parsed.where("ok").drop("ok")
+    return parse_behavior_log(lines)
 
 
 # ---- text folders -------------------------------------------------------------------------
