@@ -169,3 +169,12 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY lane ORDER BY seq) AS i FRO
 SELECT lane, CAST((i - 1) // 2 AS BIGINT) AS batch_no,
        list({'seq': seq, 'name': name, 'value': value} ORDER BY seq) AS items
 FROM r GROUP BY ALL HAVING count(*) = 2"""
+
+
+def hot_pages_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three urls per 10-minute window sliding by 5 seconds from streaming access-log lines."""
+    base = run_dir(spark, "hot_pages_stream")
+    requests = parse.parse_access_log(_stream(spark, folder, "access_lines"))
+    ranking = jobs.top_n_sliding_stream(requests, "url", "10 minutes", "5 seconds", 3, "10 seconds")
+    _run(jobs.start_append(ranking, f"{base}/out", f"{base}/checkpoint"))
+    return spark.read.schema(ranking.schema).parquet(f"{base}/out")

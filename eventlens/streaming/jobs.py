@@ -226,3 +226,51 @@ def fixed_batches_stream(records: DataFrame, n: int, lane: str = "lane") -> Data
         statefulProcessor=FixedBatches(n, lane), outputStructType=schema, outputMode="Append", timeMode="None",
     )
 
+
+
+# ---- sliding-window rankings --------------------------------------------------------------
+
+def top_n_sliding_stream(
+    requests: DataFrame,
+    key: str = "url",
+    size: str = "10 minutes",
+    slide: str = "5 seconds",
+    n: int = 3,
+    delay: str = "10 seconds",
+    shards: int = 16,
+) -> DataFrame:
+    """Top ``n`` keys per sliding window, emitted once the watermark closes the window.
+
+    Three chained aggregations in append mode: counts per pane (``gcd(size, slide)``),
+    pane counts summed into sliding windows, and per window the ``n`` largest
+    (views desc, key asc). The last step first keeps the top ``n`` per (window, hash
+    shard of the key) and then merges the shards, so no state holds all keys of a window
+    in one list. Output: window_end_ms, rnk, key, views.
+    """
+    import math
+
+    from eventlens.operators.windows import duration_seconds
+
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
+    pane = f"{math.gcd(size_s, slide_s)} seconds"
+    marked = requests.withWatermark("ts", delay)
+    panes = marked.groupBy(F.window("ts", pane).alias("pane"), key).agg(F.count(F.lit(1)).alias("_c"))
+    windows = panes.groupBy(F.window(F.window_time("pane"), size, slide).alias("window"), key).agg(
+        F.sum("_c").alias("views")
+    )
+    ranked_struct = F.struct((-F.col("views")).alias("neg_views"), F.col(key).alias("key"))
+    shard_top = windows.groupBy("window", F.pmod(F.hash(key), F.lit(shards)).alias("_shard")).agg(
+        F.slice(F.sort_array(F.collect_list(ranked_struct)), 1, n).alias("_top")
+    )
+    merged = shard_top.groupBy("window").agg(
+        F.slice(F.sort_array(F.flatten(F.collect_list("_top"))), 1, n).alias("_top")
+    )
+    exploded = merged.select(
+        epoch_millis(F.col("window.end")).alias("window_end_ms"), F.posexplode("_top").alias("_pos", "_item")
+    )
+    return exploded.select(
+        "window_end_ms",
+        (F.col("_pos") + 1).cast("int").alias("rnk"),
+        F.col("_item.key").alias(key),
+        (-F.col("_item.neg_views")).alias("views"),
+    )

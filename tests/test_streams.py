@@ -171,3 +171,35 @@ def test_parse_stream_quarantines_each_line_once(spark, scratch):
     assert sorted(r.line_id for r in spark.read.parquet(f"{out}/typed").collect()) == [1, 3]
     assert sorted(r.line_id for r in spark.read.parquet(f"{out}/quarantine").collect()) == [2, 4]
 
+
+
+ACCESS = [
+    "192.0.2.1 - - 17/05/2015:10:05:00 +0000 GET /a",
+    "192.0.2.2 - - 17/05/2015:10:05:01 +0000 GET /b",
+    "192.0.2.3 - - 17/05/2015:10:05:04 +0000 POST /b",
+    "192.0.2.1 - - 17/05/2015:10:05:05 +0000 GET /c",
+    "192.0.2.2 - - 17/05/2015:10:05:07 +0000 GET /d",
+    "not a request line",
+    "192.0.2.3 - - 17/05/2015:10:05:09 +0000 GET /c",
+    "192.0.2.9 - - 17/05/2015:11:00:00 +0000 GET /z",
+]
+
+
+def test_sliding_top_pages_stream_equals_table_on_closed_windows(spark, scratch):
+    from eventlens.plans.logs import top_urls
+
+    table = pa.table({"line_id": pa.array(range(len(ACCESS)), pa.int64()),
+                      "file_name": pa.array(["f"] * len(ACCESS)), "line": pa.array(ACCESS)})
+    src = f"{scratch}/in"
+    _write(src, 0, table.slice(0, 4))
+    _write(src, 1, table.slice(4))
+    schema = "line_id long, file_name string, line string"
+    requests = parse.parse_access_log(_stream(spark, src, schema))
+    _run(jobs.start_append(jobs.top_n_sliding_stream(requests), f"{scratch}/out", f"{scratch}/ck"))
+    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    lines = spark.createDataFrame([(i, t) for i, t in enumerate(ACCESS)], "line_id long, line string")
+    closed = top_urls(parse.parse_access_log(lines), "10 minutes", "5 seconds", 3).where(
+        "window_end_ms <= unix_millis(timestamp'2015-05-17 10:59:50')"
+    )
+    assert streamed == sorted(tuple(r) for r in closed.collect())
+    assert len(streamed) == 361
