@@ -51,7 +51,7 @@ def deliver_batches(
     cut = fixed_size_batches(todo, n, order, item_cols, lane=lane_col, keep_remainder=True)
     if nxt is not None:
         cut = (
-            cut.join(F.broadcast(nxt), on=lane_col, how="left")
+            cut.join(nxt, on=lane_col, how="left")
             .withColumn("batch_no", F.col("batch_no") + F.coalesce(F.col("_base"), F.lit(0)))
             .drop("_base")
         )
