@@ -63,8 +63,19 @@ def sliding_counts(
     size: str,
     slide: str,
     count_name: str = "cnt",
+    span: str = "1 day",
 ) -> DataFrame:
-    """Rows per (sliding window, keys): window_end, keys, count, via pane counts."""
+    """Rows per (sliding window, keys): window_end, keys, count, via pane counts.
+
+    1. Count rows per (pane, keys); the partial aggregate combines map-side, so a hot key
+       leaves each task as at most one row per pane.
+    2. Tag every pane with the span(s) (``span`` long, at least the window size) in which
+       the windows holding it start: one span, or two near a span boundary.
+    3. Hash-partition the pane rows by (keys, span). Spreading a pane over its windows and
+       summing per (window, keys, span) then needs no further shuffle, because that
+       grouping is already co-located; the fan-out rows never cross the network. A hot key
+       is split by span, and a span holds at most ``span / pane`` rows per key.
+    """
     size_s = duration_seconds(size)
     slide_s = duration_seconds(slide)
     if slide_s > size_s:
@@ -79,7 +90,21 @@ def sliding_counts(
             *keys,
             F.col("_pane_cnt").alias(count_name),
         )
-    return (
-        panes.groupBy(F.window("_pane", _seconds_text(size_s), _seconds_text(slide_s)).end.alias("window_end"), *keys)
-        .agg(F.sum("_pane_cnt").alias(count_name))
+    span_s = max(size_s, duration_seconds(span))
+    pane_at = F.unix_seconds("_pane")
+    # starts of the windows that hold the pane: slide multiples in (pane - size, pane]
+    first_start = (F.floor((pane_at - size_s) / slide_s) + 1) * slide_s
+    last_start = F.floor(pane_at / slide_s) * slide_s
+    spans = F.array_distinct(F.array(F.floor(first_start / span_s), F.floor(last_start / span_s)))
+    tagged = panes.select("_pane", *keys, "_pane_cnt", F.explode(spans).alias("_span")).repartition(*keys, "_span")
+    # Window starts of this pane inside this span. Generate keeps the (keys, span)
+    # partitioning, so the aggregation below runs where the rows already are.
+    lo = F.greatest(first_start, F.ceil(F.col("_span") * span_s / slide_s) * slide_s)
+    hi = F.least(last_start, (F.floor((F.col("_span") + 1) * span_s / slide_s) * slide_s) - F.lit(1))
+    hi = F.floor(hi / slide_s) * slide_s
+    starts = tagged.select(
+        *keys, "_span", "_pane_cnt", F.explode(F.sequence(lo, hi, F.lit(slide_s).cast("bigint"))).alias("_start")
     )
+    summed = starts.groupBy("_start", *keys, "_span").agg(F.sum("_pane_cnt").alias(count_name))
+    summed = summed.withColumn("window_end", F.timestamp_seconds(F.col("_start") + size_s))
+    return summed.select("window_end", *keys, count_name)
