@@ -29,3 +29,8 @@ def page_views(
     for name in required:
         out = out.where(F.col(name).isNotNull())
     return out
+
+
+def project_visitors(df: DataFrame, order: str = "seq") -> DataFrame:
+    """The columns visitor counting needs: order, event time and visitor id."""
+    return df.select(order, "ts", "user_id")

@@ -108,3 +108,26 @@ def sliding_counts(
     summed = starts.groupBy("_start", *keys, "_span").agg(F.sum("_pane_cnt").alias(count_name))
     summed = summed.withColumn("window_end", F.timestamp_seconds(F.col("_start") + size_s))
     return summed.select("window_end", *keys, count_name)
+
+
+def with_event_time(
+    df: DataFrame,
+    column: str,
+    unit: str = "seconds",
+    name: str = "ts",
+    delay: str | None = None,
+) -> DataFrame:
+    """Add the event time ``name`` from an epoch ``column`` (``"seconds"``, ``"millis"``) or
+    a ``"timestamp"``; with ``delay``, also declare the watermark (largest time seen minus
+    ``delay``) that streams use to close windows and drop late rows."""
+    c = F.col(column)
+    if unit == "seconds":
+        ts = F.timestamp_seconds(c)
+    elif unit == "millis":
+        ts = F.timestamp_millis(c)
+    elif unit == "timestamp":
+        ts = c.cast("timestamp")
+    else:
+        raise ValueError("unit must be seconds, millis or timestamp")
+    out = df.withColumn(name, ts)
+    return out.withWatermark(name, delay) if delay else out

@@ -200,3 +200,14 @@ def test_rank_ties_break_by_key(spark):
     df = spark.createDataFrame([(1, "b", 2), (1, "a", 2), (1, "c", 1), (2, "z", 1)], "w long, k string, v long")
     got = sorted(tuple(r) for r in ranking.top_n_per_window(df, "w", "k", "v", 2).collect())
     assert got == [(1, "a", 2, 1), (1, "b", 2, 2), (2, "z", 1, 1)]
+
+
+def test_event_time_from_epoch_fields(spark):
+    df = spark.createDataFrame([(1511658000, 1511658000123)], "s long, ms long")
+    out = windows.with_event_time(windows.with_event_time(df, "s"), "ms", "millis", "ts_ms").collect()[0]
+    assert out.ts == dt.datetime(2017, 11, 26, 1, 0, 0)
+    assert out.ts_ms == dt.datetime(2017, 11, 26, 1, 0, 0, 123000)
+    visitors = filters.project_visitors(
+        spark.createDataFrame([(1, 5, dt.datetime(2020, 1, 1), "x")], "seq long, user_id long, ts timestamp, b string")
+    )
+    assert visitors.columns == ["seq", "ts", "user_id"]
