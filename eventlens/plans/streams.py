@@ -46,7 +46,7 @@ def _append_job(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts over streaming word lines, kept in a replay-safe table."""
     base = run_dir(spark, "word_count_stream")
-    log = UpsertLog(f"{base}/counts", ["word"])
+    log = UpsertLog(f"{base}/counts", ["word"], "word STRING, cnt BIGINT")
     tokens = parse.tokenize(_stream(spark, folder, "word_lines"))
     _run(jobs.start_word_count(tokens, log, f"{base}/checkpoint"))
     return log.read(spark)
@@ -55,7 +55,7 @@ def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 def keyed_sum_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-key totals over streaming keyed records, kept in a replay-safe table."""
     base = run_dir(spark, "keyed_sum_stream")
-    log = UpsertLog(f"{base}/totals", ["key"])
+    log = UpsertLog(f"{base}/totals", ["key"], "key BIGINT, total BIGINT, rows BIGINT")
     _run(jobs.start_keyed_sum(_stream(spark, folder, "keyed_values"), log, f"{base}/checkpoint"))
     return log.read(spark).select("key", "total", "rows")
 
@@ -130,7 +130,7 @@ def live_unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "live_unique_visitors_stream")
     lines = _stream(spark, folder, "behavior_lines")
     views = jobs.behavior_rows(lines).where(ascii_case_equals("behavior", "P"))
-    log = UpsertLog(f"{base}/window_counts", ["window_end"])
+    log = UpsertLog(f"{base}/window_counts", ["window_end"], "window_end STRING, uv BIGINT")
     _run(jobs.start_live_visitors(views, log, f"{base}/checkpoint"))
     return log.read(spark).select("window_end", "uv")
 

@@ -133,7 +133,8 @@ def upsert_counts(spark: SparkSession, log: UpsertLog, counts: DataFrame, versio
 
 def upsert_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The table of latest bitmap visitor counts per UTC hour after all page views."""
-    log = UpsertLog(f"{run_dir(spark, 'upsert_window_counts')}/window_counts", ["window_end"])
+    path = f"{run_dir(spark, 'upsert_window_counts')}/window_counts"
+    log = UpsertLog(path, ["window_end"], "window_end STRING, uv BIGINT")
     upsert_counts(spark, log, hourly_bitmap_visitors(_page_views(spark, folder)), 0)
     return log.read(spark)
 
@@ -172,7 +173,7 @@ def live_visitors(
     running = distinct.running_distinct(views, "window_end", "offset", "line_id", "uv")
     running.write.mode("overwrite").parquet(f"{out}/running")
     result = spark.read.parquet(f"{out}/running")
-    log = UpsertLog(f"{out}/window_counts", ["window_end"])
+    log = UpsertLog(f"{out}/window_counts", ["window_end"], "window_end STRING, uv BIGINT")
     upsert_counts(spark, log, result.groupBy("window_end").agg(F.max("uv").alias("uv")), 0)
     return result
 

@@ -17,9 +17,13 @@ from pyspark.sql.utils import AnalysisException
 
 
 class UpsertLog:
-    def __init__(self, path: str, keys: Sequence[str]):
+    """Latest row per key under ``path``; ``schema`` (DDL or StructType) shapes the empty
+    table returned before anything has been written."""
+
+    def __init__(self, path: str, keys: Sequence[str], schema=None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.schema = schema
 
     def write(self, df: DataFrame, version: int) -> None:
         """Store ``df`` (one row per key) as ``version``."""
@@ -30,7 +34,7 @@ class UpsertLog:
         try:
             log = spark.read.parquet(self.path)
         except AnalysisException:
-            return None
+            return None if self.schema is None else spark.createDataFrame([], self.schema)
         latest = Window.partitionBy(*self.keys).orderBy(F.col("version").desc())
         return log.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "version")
 
