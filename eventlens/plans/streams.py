@@ -16,6 +16,7 @@ from eventlens.functions.text import ascii_case_equals
 from eventlens.operators import parse
 from eventlens.plans import keyed as _keyed
 from eventlens.plans import logs as _logs
+from eventlens.plans import visitors as _visitors
 from eventlens.plans import words as _words
 from eventlens.session import run_dir, use_utc
 from eventlens.sinks.upsert import UpsertLog
@@ -135,6 +136,14 @@ def live_unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
     return log.read(spark).select("window_end", "uv")
 
 
+def running_distinct_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page view with its hour's running count of distinct bitmap positions, streamed."""
+    jobs.use_rocksdb_state(spark)
+    events = _stream(spark, folder, "behavior_events")
+    views = events.where(ascii_case_equals("behavior", "P") & F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    return _append_job(spark, jobs.running_distinct_stream(views, "seq"), "running_distinct_stream")
+
+
 def _parse_stream(spark: SparkSession, folder: str, table: str, kind: str, job: str) -> DataFrame:
     base = run_dir(spark, job)
     _run(jobs.start_parse(_stream(spark, folder, table), kind, base, f"{base}/checkpoint"))
@@ -162,6 +171,8 @@ COUNT_WINDOW_AVG_STREAM_SQL = _keyed.COUNT_WINDOW_AVG_SQL
 FIXED_SIZE_BATCHES_STREAM_SQL = _keyed.FIXED_SIZE_BATCHES_SQL
 PARSE_BEHAVIOR_LOG_STREAM_SQL = _logs.PARSE_BEHAVIOR_LOG_SQL
 PARSE_ACCESS_LOG_STREAM_SQL = _logs.PARSE_ACCESS_LOG_SQL
+# In one micro-batch nothing is behind the watermark, so every page view gets its count.
+RUNNING_DISTINCT_STREAM_SQL = _visitors.RUNNING_DISTINCT_SQL
 
 # Per lane, batches of two in seq order; an incomplete last batch is held back.
 BATCHED_DELIVERY_STREAM_SQL = """

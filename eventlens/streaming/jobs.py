@@ -24,6 +24,7 @@ from eventlens.streaming.processors import (
     RUNNING_TOTAL_SCHEMA,
     BlockAverages,
     FixedBatches,
+    RunningDistinct,
     RunningTotal,
 )
 
@@ -274,3 +275,39 @@ def top_n_sliding_stream(
         F.col("_item.key").alias(key),
         (-F.col("_item.neg_views")).alias("views"),
     )
+
+
+# ---- per-event running distinct counts ----------------------------------------------------
+
+def running_distinct_stream(
+    views: DataFrame,
+    order: str = "seq",
+    size: str = "1 hour",
+    delay: str = "10 seconds",
+    bits: int = 28,
+    seed: int = 77,
+) -> DataFrame:
+    """Every page view with its window's running count of distinct bitmap offsets.
+
+    Keyed by window; rows behind the watermark (largest time seen minus ``delay``) are
+    dropped by Spark's event-time mode, and a window's state is freed once the watermark
+    passes its end plus ``delay``. Output: order, window_end (text), uv.
+    """
+    from eventlens.operators.windows import duration_seconds
+
+    marked = views.withWatermark("ts", delay)
+    pairs = marked.select(
+        F.col(order).cast("bigint").alias(order),
+        "ts",
+        epoch_millis(F.window("ts", size).end).alias("window_end_ms"),
+        bitmap_offset("user_id", bits, seed).alias("offset"),
+    )
+    counted = pairs.groupBy("window_end_ms").transformWithStateInPandas(
+        statefulProcessor=RunningDistinct(order, duration_seconds(delay) * 1000),
+        outputStructType=f"{order} LONG, window_end_ms LONG, uv LONG",
+        outputMode="Append",
+        timeMode="EventTime",
+    )
+    return counted.select(
+        order, window_end_text(F.timestamp_millis("window_end_ms")).alias("window_end"), "uv"
+    )

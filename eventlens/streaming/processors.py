@@ -145,3 +145,46 @@ class FixedBatches(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class RunningDistinct(StatefulProcessor):
+    """Per window: every row with the number of distinct offsets seen so far in the window.
+
+    State is the window's sorted offsets, stored as one binary value; rows of a
+    micro-batch are taken in ``order`` and rows that share an order value get the same
+    count. An event-time timer at the window end plus the allowed delay frees the state.
+    """
+
+    def __init__(self, order: str, delay_ms: int):
+        self.order = order
+        self.delay_ms = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.seen = handle.getValueState("seen", "offsets BINARY")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows, self.order)
+        window_end_ms = int(key[0])
+        if self.seen.exists():
+            seen = np.frombuffer(bytes(self.seen.get()[0]), dtype=np.int64)
+        else:
+            seen = np.empty(0, dtype=np.int64)
+            self.handle.registerTimer(window_end_ms + self.delay_ms)
+        offsets = pdf["offset"].to_numpy(dtype=np.int64)
+        values, first = np.unique(offsets, return_index=True)
+        new = np.zeros(len(offsets), dtype=bool)
+        new[first] = ~np.isin(values, seen)
+        running = len(seen) + np.cumsum(new)
+        running = pd.Series(running).groupby(pdf[self.order].to_numpy()).transform("max").to_numpy()
+        self.seen.update((np.union1d(seen, offsets[new]).astype(np.int64).tobytes(),))
+        yield pd.DataFrame(
+            {self.order: pdf[self.order].astype("int64"), "window_end_ms": window_end_ms, "uv": running.astype("int64")}
+        )
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.seen.clear()
+        yield from ()
+
+    def close(self) -> None:
+        pass

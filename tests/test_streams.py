@@ -6,6 +6,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 
 from eventlens.operators import ordered, parse
@@ -203,3 +204,28 @@ def test_sliding_top_pages_stream_equals_table_on_closed_windows(spark, scratch)
     )
     assert streamed == sorted(tuple(r) for r in closed.collect())
     assert len(streamed) == 361
+
+
+def test_running_distinct_stream_survives_restart(spark, scratch):
+    from eventlens.functions import bitmap_offset
+    from eventlens.operators import distinct
+
+    jobs.use_rocksdb_state(spark)
+    # made-up page views in time order; users 104502 and 4250050 share a bitmap position
+    rows = [(100, 1), (110, 2), (120, 1), (130, 104502), (140, 4250050), (3700, 5), (3710, 6), (3720, 5)]
+    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    _write(src, 0, _events(rows[:3]))
+    _run(jobs.start_append(jobs.running_distinct_stream(_stream(spark, src, BEHAVIOR_EVENTS)), out, ck))
+    more = _events(rows[3:]).set_column(0, "seq", pa.array(range(3, len(rows)), pa.int64()))
+    _write(src, 1, more)
+    _run(jobs.start_append(jobs.running_distinct_stream(_stream(spark, src, BEHAVIOR_EVENTS)), out, ck))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    table = spark.createDataFrame(
+        [(i, u, 1, 1, "P", dt.datetime.fromtimestamp(t, dt.timezone.utc), "s") for i, (t, u) in enumerate(rows)],
+        BEHAVIOR_EVENTS,
+    ).select("seq", F.window("ts", "1 hour").end.alias("w"), bitmap_offset("user_id").alias("o"))
+    want = distinct.running_distinct(table, "w", "o", "seq").select(
+        "seq", F.date_format("w", "yyyy-MM-dd HH:mm:ss.S").alias("window_end"), "uv"
+    )
+    assert got == sorted(tuple(r) for r in want.collect())
+    assert [uv for _, _, uv in got] == [1, 2, 2, 3, 3, 1, 2, 2]
