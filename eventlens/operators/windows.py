@@ -13,7 +13,7 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNITS = {
@@ -102,10 +102,26 @@ def sliding_counts(
     lo = F.greatest(first_start, F.ceil(F.col("_span") * span_s / slide_s) * slide_s)
     hi = F.least(last_start, (F.floor((F.col("_span") + 1) * span_s / slide_s) * slide_s) - F.lit(1))
     hi = F.floor(hi / slide_s) * slide_s
-    starts = tagged.select(
-        *keys, "_span", "_pane_cnt", F.explode(F.sequence(lo, hi, F.lit(slide_s).cast("bigint"))).alias("_start")
+    # A pane whose neighbours (same keys and span) are at least a window length away shares
+    # no window with another pane: its windows need no aggregation. The neighbour test is
+    # a window over the (keys, span) partitions the rows are already in.
+    by_time = Window.partitionBy(*keys, "_span").orderBy("_pane")
+    gap_before = pane_at - F.unix_seconds(F.lag("_pane").over(by_time))
+    gap_after = F.unix_seconds(F.lead("_pane").over(by_time)) - pane_at
+    alone = F.coalesce(gap_before >= size_s, F.lit(True)) & F.coalesce(gap_after >= size_s, F.lit(True))
+    marked = tagged.withColumn("_alone", alone)
+    starts = marked.select(
+        *keys, "_span", "_pane_cnt", "_alone",
+        F.explode(F.sequence(lo, hi, F.lit(slide_s).cast("bigint"))).alias("_start"),
     )
-    summed = starts.groupBy("_start", *keys, "_span").agg(F.sum("_pane_cnt").alias(count_name))
+    single = starts.where("_alone").select("_start", *keys, F.col("_pane_cnt").alias(count_name))
+    shared = (
+        starts.where(~F.col("_alone"))
+        .groupBy("_start", *keys, "_span")
+        .agg(F.sum("_pane_cnt").alias(count_name))
+        .drop("_span")
+    )
+    summed = single.unionByName(shared)
     summed = summed.withColumn("window_end", F.timestamp_seconds(F.col("_start") + size_s))
     return summed.select("window_end", *keys, count_name)
 

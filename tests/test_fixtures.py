@@ -211,3 +211,15 @@ def test_event_time_from_epoch_fields(spark):
         spark.createDataFrame([(1, 5, dt.datetime(2020, 1, 1), "x")], "seq long, user_id long, ts timestamp, b string")
     )
     assert visitors.columns == ["seq", "ts", "user_id"]
+
+
+def test_sliding_counts_across_span_edges(spark):
+    # made-up times: dense bursts near hour boundaries and lone events far apart
+    base = 1_700_000_000 - 1_700_000_000 % 3600
+    times = [base + 3600 * h + d for h in range(3) for d in (-700, -590, -30, -5, 0, 4, 299, 601)]
+    times += [base + 20_000 + 1000 * i for i in range(5)]
+    rows = [(i, dt.datetime.fromtimestamp(t, dt.timezone.utc), f"k{i % 2}") for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "id long, ts timestamp, k string")
+    panes = windows.sliding_counts(df, "ts", ["k"], "10 minutes", "15 seconds", span="1 hour")
+    direct = df.groupBy(F.window("ts", "10 minutes", "15 seconds").end.alias("window_end"), "k").count()
+    assert sorted(map(tuple, panes.collect())) == sorted(map(tuple, direct.collect()))
