@@ -51,12 +51,8 @@ def running_distinct(df: DataFrame, window: str, value: str, order: str, name: s
     increments of its window, computed with bucketed prefix sums so a hot window is split.
     """
     rows = df.select(F.col(window), F.col(value), F.col(order))
-    firsts = (
-        rows.groupBy(window, value)
-        .agg(F.min(order).alias(order))
-        .groupBy(window, order)
-        .agg(F.count(F.lit(1)).alias("_inc"))
-        .withColumn("_kind", F.lit(0))
+    firsts = rows.groupBy(window, value).agg(F.min(order).alias(order)).select(
+        window, order, F.lit(1).cast("bigint").alias("_inc"), F.lit(0).alias("_kind")
     )
     probes = rows.select(window, order, F.lit(0).cast("bigint").alias("_inc"), F.lit(1).alias("_kind"))
     summed = running_sums(

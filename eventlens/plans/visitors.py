@@ -23,17 +23,16 @@ def _page_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_visitors(views: DataFrame, size: str = "1 hour") -> DataFrame:
     """Exact distinct user_id per tumbling window: window_end (text), uv."""
-    timed = views.select(window_end_text(window_end("ts", size)).alias("window_end"), "user_id")
-    return distinct.distinct_per_window(timed, "window_end", "user_id", "uv")
+    timed = views.select(window_end("ts", size).alias("window_end"), "user_id")
+    counts = distinct.distinct_per_window(timed, "window_end", "user_id", "uv")
+    return counts.select(window_end_text("window_end").alias("window_end"), "uv")
 
 
 def hourly_bitmap_visitors(views: DataFrame, size: str = "1 hour", bits: int = 28, seed: int = 77) -> DataFrame:
     """Distinct bitmap offsets per tumbling window: window_end (text), uv."""
-    timed = views.select(
-        window_end_text(window_end("ts", size)).alias("window_end"),
-        offset_of("user_id", bits, seed).alias("offset"),
-    )
-    return distinct.distinct_per_window(timed, "window_end", "offset", "uv")
+    timed = views.select(window_end("ts", size).alias("window_end"), offset_of("user_id", bits, seed).alias("offset"))
+    counts = distinct.distinct_per_window(timed, "window_end", "offset", "uv")
+    return counts.select(window_end_text("window_end").alias("window_end"), "uv")
 
 
 def windowed_distinct(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,11 +69,10 @@ def bitmap_distinct(spark: SparkSession, folder: str) -> DataFrame:
 def running_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """For every page view in seq order, its hour's running count of distinct positions."""
     views = _page_views(spark, folder).select(
-        "seq",
-        window_end_text(window_end("ts")).alias("window_end"),
-        offset_of("user_id").alias("offset"),
+        "seq", window_end("ts").alias("window_end"), offset_of("user_id").alias("offset")
     )
-    return distinct.running_distinct(views, "window_end", "offset", "seq", "uv")
+    running = distinct.running_distinct(views, "window_end", "offset", "seq", "uv")
+    return running.select("seq", window_end_text("window_end").alias("window_end"), "uv")
 
 
 def uv_bitmap_undercount(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,8 +112,9 @@ def bitmap_rollup_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_hourly_visitors(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of page-viewing users per UTC hour (about 1% standard error)."""
-    views = _page_views(spark, folder).select(window_end_text(window_end("ts")).alias("window_end"), "user_id")
-    return views.groupBy("window_end").agg(F.approx_count_distinct("user_id", rsd).alias("uv_estimate"))
+    views = _page_views(spark, folder).select(window_end("ts").alias("window_end"), "user_id")
+    counts = views.groupBy("window_end").agg(F.approx_count_distinct("user_id", rsd).alias("uv_estimate"))
+    return counts.select(window_end_text("window_end").alias("window_end"), "uv_estimate")
 
 
 def upsert_counts(spark: SparkSession, log: UpsertLog, counts: DataFrame, version: int) -> None:
@@ -167,10 +166,12 @@ def live_visitors(
     """Running bitmap visitor count per page view in line order, plus the latest-count table."""
     views = filters.filter_behavior(parse_behavior_log(lines), behavior).select(
         "line_id",
-        window_end_text(window_end("ts", size)).alias("window_end"),
+        window_end("ts", size).alias("window_end"),
         offset_of("user_id", bits, seed).alias("offset"),
     )
-    running = distinct.running_distinct(views, "window_end", "offset", "line_id", "uv")
+    running = distinct.running_distinct(views, "window_end", "offset", "line_id", "uv").select(
+        "line_id", window_end_text("window_end").alias("window_end"), "uv"
+    )
     running.write.mode("overwrite").parquet(f"{out}/running")
     result = spark.read.parquet(f"{out}/running")
     log = UpsertLog(f"{out}/window_counts", ["window_end"], "window_end STRING, uv BIGINT")
