@@ -10,7 +10,7 @@ from eventlens.functions.timefmt import window_end_text
 from eventlens.operators import distinct, filters
 from eventlens.operators.parse import malformed_behavior_lines, parse_behavior_log
 from eventlens.operators.windows import window_end
-from eventlens.session import run_dir, use_utc
+from eventlens.session import run_dir, shared_dir, use_utc
 from eventlens.sinks.upsert import UpsertLog
 from eventlens.sources.tables import read_table
 
@@ -163,12 +163,18 @@ def live_visitors(
     spark: SparkSession, lines: DataFrame, out: str, behavior: str = "P", size: str = "1 hour",
     bits: int = 28, seed: int = 77,
 ) -> DataFrame:
-    """Running bitmap visitor count per page view in line order, plus the latest-count table."""
+    """Running bitmap visitor count per page view in line order, plus the latest-count table.
+
+    The parsed page views are checkpointed once (to the shared checkpoint folder): the
+    running count reads them four times, and parsing is the costly part.
+    """
     views = filters.filter_behavior(parse_behavior_log(lines), behavior).select(
         "line_id",
         window_end("ts", size).alias("window_end"),
         offset_of("user_id", bits, seed).alias("offset"),
     )
+    shared_dir(spark)
+    views = views.checkpoint()
     running = distinct.running_distinct(views, "window_end", "offset", "line_id", "uv").select(
         "line_id", window_end_text("window_end").alias("window_end"), "uv"
     )
