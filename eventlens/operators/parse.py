@@ -1,8 +1,9 @@
 """Raw text lines to typed tables.
 
-Each parser returns the input rows with an ``ok`` flag and the typed fields, so one pass
-both types the good lines and identifies the malformed ones; :func:`split_parsed` turns
-that into the typed table and the quarantine.
+``parse_*_lines`` return every input line with an ``ok`` flag and the typed fields, so one
+pass both types the good lines and identifies the malformed ones. ``parse_*_log`` keep the
+typed rows of the good lines and ``malformed_*_lines`` the rest, for a quarantine;
+``line_quality`` counts both per file. Word lines are cut into tokens by :func:`tokenize`.
 """
 
 from __future__ import annotations

@@ -45,12 +45,13 @@ def number_lines(raw: DataFrame) -> DataFrame:
     return numbered.select("file_name", "line_no", "line")
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "**") -> DataFrame:
-    """Every line of every text file under ``folder``: file_name, line_no, line."""
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Every line of every text file under ``folder`` (and its subfolders) whose name
+    matches ``pattern``: file_name, line_no, line."""
     df = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*" if pattern == "**" else pattern)
+        .option("pathGlobFilter", pattern)
         .text(folder)
     )
     return number_lines(_raw_lines(df, folder))
