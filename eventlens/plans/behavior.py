@@ -88,7 +88,7 @@ def late_rows_per_window(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_rows_per_window(_events(spark, folder), "ts", "seq", "1 hour", "10 seconds")
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names).
+# SQL stating the expected result (DuckDB, input tables registered as views under their names).
 # Page views: behaviour 'P' ignoring ASCII case, compared whole.
 PAGE_VIEW_SQL = "behavior IN ('P', 'p')"
 

@@ -65,7 +65,7 @@ def batched_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("batch_no", "items")
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names).
+# SQL stating the expected result (DuckDB, input tables registered as views under their names).
 COUNTED_SQL = "key IS NOT NULL AND value IS NOT NULL"
 
 KEYED_SUM_SQL = f"""

@@ -161,7 +161,7 @@ def parse_access_log_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _parse_stream(spark, folder, "access_lines", "access", "parse_access_log_stream")
 
 
-# Reference SQL (DuckDB) for the final tables of the streams whose result is exact: they
+# SQL stating the expected final tables (DuckDB) of the streams whose result is exact: they
 # equal the table forms of the same jobs.
 WORD_COUNT_STREAM_SQL = _words.WORD_COUNT_SQL
 KEYED_SUM_STREAM_SQL = _keyed.KEYED_SUM_SQL

@@ -192,7 +192,7 @@ def live_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return live_visitors(spark, lines, run_dir(spark, "live_unique_visitors"))
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names).
+# SQL stating the expected result (DuckDB, input tables registered as views under their names).
 # Page views with a user and a time.
 PAGE_VIEWS_SQL = "behavior IN ('P', 'p') AND user_id IS NOT NULL AND ts IS NOT NULL"
 

@@ -41,7 +41,7 @@ def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("seq", "pos", "word", "cnt")
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names).
+# SQL stating the expected result (DuckDB, input tables registered as views under their names).
 # Tokens: cut at commas, trailing empty tokens dropped, commas-only lines give none.
 TOKENS_SQL = """
 split AS (

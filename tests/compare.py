@@ -1,4 +1,4 @@
-"""Comparison of a Spark DataFrame with the result of reference SQL run in DuckDB."""
+"""Comparison of a Spark DataFrame with the result of expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

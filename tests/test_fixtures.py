@@ -32,13 +32,13 @@ def test_keyed_average_skips_nulls_and_counts_copies(spark):
 
 
 def test_batches_of_two_and_three(spark):
-    rows = [(1, 0, "Spark", 3), (2, 0, "Flink", 5), (3, 0, "Hadoop", 7), (4, 0, "Spark", 4)]
+    rows = [(1, 0, "Kestrel", 3), (2, 0, "Heron", 5), (3, 0, "Wren", 7), (4, 0, "Kestrel", 4)]
     df = spark.createDataFrame(rows, NAMED_VALUES)
     two = ordered.fixed_size_batches(df, 2).orderBy("batch_no").collect()
     assert [r.batch_no for r in two] == [0, 1]
     assert [[i.seq for i in r["items"]] for r in two] == [[1, 2], [3, 4]]
     three = ordered.fixed_size_batches(df, 3).collect()
-    assert [[i.name for i in r["items"]] for r in three] == [["Spark", "Flink", "Hadoop"]]
+    assert [[i.name for i in r["items"]] for r in three] == [["Kestrel", "Heron", "Wren"]]
 
 
 BEHAVIOR_LINES = [
