@@ -311,3 +311,13 @@ def running_distinct_stream(
     return counted.select(
         order, window_end_text(F.timestamp_millis("window_end_ms")).alias("window_end"), "uv"
     )
+
+
+# ---- text output --------------------------------------------------------------------------
+
+def start_text_lines(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Render behaviour records as readable lines and append them as UTF-8 text files."""
+    from eventlens.sinks.text import render_behavior_lines
+
+    lines = render_behavior_lines(records).select(F.col("line").alias("value"))
+    return _start(lines.writeStream.format("text").option("path", out).outputMode("append"), checkpoint, trigger)

@@ -229,3 +229,13 @@ def test_running_distinct_stream_survives_restart(spark, scratch):
     )
     assert got == sorted(tuple(r) for r in want.collect())
     assert [uv for _, _, uv in got] == [1, 2, 2, 3, 3, 1, 2, 2]
+
+
+def test_rendered_lines_stream_to_text_files(spark, scratch):
+    src = f"{scratch}/in"
+    _write(src, 0, _events(LATE_BATCHES[0]))
+    _write(src, 1, _events(LATE_BATCHES[1]))
+    _run(jobs.start_text_lines(_stream(spark, src, BEHAVIOR_EVENTS), f"{scratch}/text", f"{scratch}/ck"))
+    lines = sorted(r.value for r in spark.read.text(f"{scratch}/text").collect())
+    assert len(lines) == 4
+    assert lines[0].startswith("UserBehavior{userId=1, productId=1, categoryId=1, behavior='P', timeStamp=")
