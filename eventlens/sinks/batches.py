@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from eventlens.operators.ordered import fixed_size_batches
+from eventlens.session import shared_dir
 
 _ALL = "_all"
 
@@ -55,7 +56,9 @@ def deliver_batches(
             .withColumn("batch_no", F.col("batch_no") + F.coalesce(F.col("_base"), F.lit(0)))
             .drop("_base")
         )
-    cut = cut.checkpoint() if spark.sparkContext.getCheckpointDir() else cut
+    # written three times below: materialise once in the shared checkpoint folder
+    shared_dir(spark)
+    cut = cut.checkpoint()
     done = cut.where("complete").drop("complete")
     done.write.mode("overwrite").parquet(f"{out_dir}/run={run}")
     held = cut.where(~F.col("complete")).select(lane_col, F.explode("items").alias("_i")).select(
