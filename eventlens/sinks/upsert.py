@@ -1,10 +1,15 @@
 """A replay-safe table of the latest value per key.
 
-Each write is stored whole under its own version, ``<path>/version=<n>``, and overwrites
-that version only, so writing the same version again (a replayed micro-batch) leaves the
-table as it was. Readers take, per key, the row of the highest version. Nothing is
-rewritten in place, so a write costs only the rows it changes; :meth:`UpsertLog.compact`
-folds old versions into one when the log grows long.
+Each write is stored whole under its own version folder and overwrites that folder only,
+so writing the same version again (a replayed micro-batch) leaves the table as it was.
+Readers take, per key, the row of the highest version. Nothing is rewritten in place, so a
+write costs only the rows it changes.
+
+:meth:`UpsertLog.compact` stores the current view as a snapshot and records it in the
+``_base`` marker; readers then prune every older version folder from the scan. Writes of
+version ``v`` go to folder ``2v + 1`` and the snapshot taken after ``v`` to ``2v + 2``, so a
+snapshot never shares a folder with a write, and a write replayed after a snapshot lands
+below the base, where its rows are already part of the snapshot.
 """
 
 from __future__ import annotations
@@ -27,7 +32,13 @@ class UpsertLog:
 
     def write(self, df: DataFrame, version: int) -> None:
         """Store ``df`` (one row per key) as ``version``."""
-        df.write.mode("overwrite").parquet(f"{self.path}/version={int(version)}")
+        df.write.mode("overwrite").parquet(f"{self.path}/version={2 * int(version) + 1}")
+
+    def _base(self, spark: SparkSession) -> int:
+        try:
+            return int(spark.read.parquet(f"{self.path}/_base").first()["base"])
+        except (AnalysisException, TypeError):
+            return 0
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The latest row of every key."""
@@ -35,12 +46,17 @@ class UpsertLog:
             log = spark.read.parquet(self.path)
         except AnalysisException:
             return None if self.schema is None else spark.createDataFrame([], self.schema)
+        base = self._base(spark)
+        if base:
+            log = log.where(F.col("version") >= base)
         latest = Window.partitionBy(*self.keys).orderBy(F.col("version").desc())
         return log.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "version")
 
     def compact(self, spark: SparkSession, version: int) -> None:
-        """Write the current view as ``version`` (higher than all before it)."""
+        """Snapshot the current view after ``version`` and prune older versions from reads."""
         current = self.read(spark)
-        if current is not None:
-            # Materialise first: the new version is written under the folder being read.
-            self.write(current.checkpoint(), version)
+        if current is None:
+            return
+        snapshot = 2 * int(version) + 2
+        current.write.mode("overwrite").parquet(f"{self.path}/version={snapshot}")
+        spark.createDataFrame([(snapshot,)], "base BIGINT").write.mode("overwrite").parquet(f"{self.path}/_base")

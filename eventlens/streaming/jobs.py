@@ -62,9 +62,18 @@ def read_batch_folders(spark: SparkSession, out: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _upsert(log: UpsertLog):
+
+
+COMPACT_EVERY = 100
+
+
+def _upsert(log: UpsertLog, compact_every: int = COMPACT_EVERY):
+    """foreachBatch writer into ``log``, compacting it every ``compact_every`` batches."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            log.compact(batch.sparkSession, batch_id)
 
     return write
 
@@ -80,17 +89,21 @@ def _views_after_watermark(df: DataFrame, predicate: Column, ts: str = "ts") ->
 
 # ---- tables of latest values per key ----------------------------------------------------
 
-def start_keyed_sum(df: DataFrame, log: UpsertLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_keyed_sum(df: DataFrame, log: UpsertLog, checkpoint: str, trigger: dict | None = None,
+                    compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Per-key totals and counted rows, updated after each micro-batch."""
     kept = df.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     totals = kept.groupBy("key").agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("rows"))
-    return _start(totals.writeStream.outputMode("update").foreachBatch(_upsert(log)), checkpoint, trigger)
+    return _start(totals.writeStream.outputMode("update").foreachBatch(_upsert(log, compact_every)), checkpoint,
+                  trigger)
 
 
-def start_word_count(tokens: DataFrame, log: UpsertLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_word_count(tokens: DataFrame, log: UpsertLog, checkpoint: str, trigger: dict | None = None,
+                     compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Running word counts, updated after each micro-batch."""
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return _start(counts.writeStream.outputMode("update").foreachBatch(_upsert(log)), checkpoint, trigger)
+    return _start(counts.writeStream.outputMode("update").foreachBatch(_upsert(log, compact_every)), checkpoint,
+                  trigger)
 
 
 def start_live_visitors(

@@ -43,8 +43,16 @@ def test_upsert_log_keeps_latest_and_compacts(spark, scratch):
     log.write(spark.createDataFrame([("a", 5)], "k string, v long"), 1)
     log.write(spark.createDataFrame([("a", 5)], "k string, v long"), 1)
     assert sorted(map(tuple, log.read(spark).collect())) == [("a", 5), ("b", 1)]
-    log.compact(spark, 2)
+    log.compact(spark, 1)
     assert sorted(map(tuple, log.read(spark).collect())) == [("a", 5), ("b", 1)]
+    log.write(spark.createDataFrame([("b", 7)], "k string, v long"), 2)
+    # a replay of version 1 after the snapshot changes nothing
+    log.write(spark.createDataFrame([("a", 5)], "k string, v long"), 1)
+    assert sorted(map(tuple, log.read(spark).collect())) == [("a", 5), ("b", 7)]
+    log.compact(spark, 2)
+    assert sorted(map(tuple, log.read(spark).collect())) == [("a", 5), ("b", 7)]
+    versions = spark.read.parquet(f"{scratch}/log").where(f"version >= {log._base(spark)}")
+    assert versions.count() == 2
 
 
 def test_rendered_lines_are_written_as_text(spark, scratch):

@@ -98,9 +98,11 @@ def test_word_counts_survive_restart(spark, scratch):
     src, ck = f"{scratch}/in", f"{scratch}/ck"
     log = UpsertLog(f"{scratch}/counts", ["word"])
     _write(src, 0, table.slice(0, 2))
-    _run(jobs.start_word_count(parse.tokenize(_stream(spark, src, WORD_LINES)), log, ck))
-    _write(src, 1, table.slice(2))
-    _run(jobs.start_word_count(parse.tokenize(_stream(spark, src, WORD_LINES)), log, ck))
+    _run(jobs.start_word_count(parse.tokenize(_stream(spark, src, WORD_LINES)), log, ck, compact_every=2))
+    _write(src, 1, table.slice(2, 2))
+    _write(src, 2, table.slice(4))
+    _run(jobs.start_word_count(parse.tokenize(_stream(spark, src, WORD_LINES)), log, ck, compact_every=2))
+    assert log._base(spark) > 0
     got = {r.word: r.cnt for r in log.read(spark).collect()}
     assert got == {"a": 3, "b": 3, "": 2, " b": 1}
 
