@@ -11,7 +11,9 @@ of every group is cut into buckets:
    (group, bucket), which holds at most one bucket of rows.
 
 A bucket holds at most ``bucket_width`` consecutive order values, so the largest window
-partition is bounded however skewed the keys are.
+partition is bounded however skewed the keys are. The default of 65,536 keeps the small
+tables small too: a global order over 10^12 rows has about 1.5 * 10^7 bucket rows, and
+the join back becomes a broadcast only when adaptive execution measures it small enough.
 """
 
 from __future__ import annotations
