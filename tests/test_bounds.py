@@ -54,3 +54,22 @@ def test_stream_counts_between_bounds(spark, scale):
     live = {r.window_end: r.uv for r in streams.live_unique_visitors_stream(spark, folder).collect()}
     exact = {r.window_end: r.uv for r in visitors.hourly_unique_visitors(spark, folder).collect()}
     assert live and all(uv <= exact[w] for w, uv in live.items())
+
+
+def test_hourly_visitors_stream_from_lines_between_bounds(spark):
+    folder = data_dir("sf0.001")
+    upper = {r.window_end: r.uv for r in visitors.hourly_unique_visitors(spark, folder).collect()}
+    got = {r.window_end: r.uv for r in streams.hourly_unique_visitors_stream(spark, folder).collect()}
+    assert got and all(1 <= uv <= upper[w] for w, uv in got.items())
+    assert len(upper) - len(got) <= 1
+
+
+def test_streamed_hot_pages_equal_table_on_closed_windows(spark):
+    from eventlens.plans import logs
+
+    folder = data_dir("sf0.001")
+    streamed = {(r.window_end_ms, r.rnk): (r.url, r.views) for r in streams.hot_pages_stream(spark, folder).collect()}
+    table = {(r.window_end_ms, r.rnk): (r.url, r.views) for r in logs.hot_pages(spark, folder).collect()}
+    assert streamed and all(table[k] == v for k, v in streamed.items())
+    last_emitted = max(end for end, _ in streamed)
+    assert all(k in streamed for k in table if k[0] <= last_emitted)
