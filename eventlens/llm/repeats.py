@@ -63,7 +63,7 @@ def prefixes(docs: DataFrame, size: int) -> DataFrame:
 
 def branches(docs: DataFrame, size: int) -> DataFrame:
     """The branches below the prefixes that each document lists in `shared`: doc_id, text_id,
-    prefix, branch, start (first word) and nodes (the hash of each suffix at full depth)."""
+    prefix, branch, start (first word), n and nodes (the hash of each of its n suffixes at full depth)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,14 +83,14 @@ def branches(docs: DataFrame, size: int) -> DataFrame:
                     [
                         batch.column(0).take(rows), batch.column(2).take(rows), pa.array(keys[chosen].view(np.int64)),
                         pa.array(words.run_hashes(deep, begins, ends).view(np.int64)),
-                        pa.array(starts[begins] - block.bounds[owner]),
+                        pa.array(starts[begins] - block.bounds[owner]), pa.array(counts.astype(np.int32)),
                         pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), pa.array(nodes.view(np.int64))),
                     ],
-                    ["doc_id", "text_id", "prefix", "branch", "start", "nodes"],
+                    ["doc_id", "text_id", "prefix", "branch", "start", "n", "nodes"],
                 )
 
     return docs.select("doc_id", "text", "text_id", "shared").mapInArrow(
-        run, "doc_id long, text_id long, prefix long, branch long, start long, nodes array<long>"
+        run, "doc_id long, text_id long, prefix long, branch long, start long, n int, nodes array<long>"
     )
 
 
@@ -103,16 +103,16 @@ def repeated_suffixes(docs: DataFrame, size: int) -> DataFrame:
     shared = found.join(shared, "prefix").groupBy("doc_id").agg(F.collect_set("prefix").alias("shared"))
     rows = stored(branches(docs.join(shared, "doc_id"), size), "branches")
 
-    first = rows.groupBy("branch").agg(F.min("doc_id").alias("first"))
-    rows = rows.join(first, "branch")
-    whole = rows.where("first < doc_id").select("doc_id", "text_id", "start", F.size("nodes").alias("n"))
+    # The first document of a branch stands for all; only its suffixes are ever split.
+    heads = stored(rows.groupBy("prefix", "branch").agg(F.min("doc_id").alias("first")), "heads")
+    whole = rows.select("doc_id", "text_id", "branch", "start", "n").join(heads, "branch").where("first < doc_id")
+    whole = whole.select("doc_id", "text_id", "start", "n")
 
-    split = rows.groupBy("prefix").agg(several("branch", "split")).where("split").drop("split")
-    suffixes = (
-        rows.where("first = doc_id").join(split, "prefix")
-        .select("doc_id", "text_id", "start", F.posexplode("nodes").alias("nth", "node"))
-        .select("doc_id", "text_id", (F.col("start") + F.col("nth")).alias("start"), "node")
-    )
+    split = heads.groupBy("prefix").agg(several("branch", "split")).where("split").drop("split")
+    split = heads.join(split, "prefix").select("branch", F.col("first").alias("doc_id"))
+    suffixes = rows.select("doc_id", "text_id", "branch", "start", "nodes").join(split, ["branch", "doc_id"]).select(
+        "doc_id", "text_id", "start", F.posexplode("nodes").alias("nth", "node")
+    ).select("doc_id", "text_id", (F.col("start") + F.col("nth")).alias("start"), "node")
     nodes = suffixes.groupBy("node").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     single = suffixes.join(nodes, "node").where("first < doc_id").select("doc_id", "text_id", "start", F.lit(1).alias("n"))
     return whole.unionByName(single)

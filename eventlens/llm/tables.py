@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from eventlens.session import run_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, step: str) -> DataFrame:
     """`df` written as Parquet to the shared folder and read again: what follows neither works
-    it out twice nor depends on the executors that made it."""
-    path = f"{run_dir(df.sparkSession, step)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    it out twice nor depends on the executors that made it. The shuffle files behind it have
+    then served their purpose and are cleaned up."""
+    spark = df.sparkSession
+    path, before = f"{run_dir(spark, step)}/rows", spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def components(links: DataFrame) -> DataFrame:
