@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = found.join(copies, "set_id").where("doc_id = first").select("doc_id", "buckets").distinct()
     pairs = stored(shared_buckets(nodes), "pairs")
     near = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.join(near, "doc_id"), "candidates")
+    texts = stored(docs.join(near.hint("merge"), "doc_id"), "candidates")  # one plan at every size
 
     links = stored(verified(pairs, texts, shingle_words, percent), "links")
     groups = components(links)
