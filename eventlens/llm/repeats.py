@@ -134,7 +134,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, keep_layout: bool = True) ->
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     keyed = keyed.withColumn("text_id", F.xxhash64("text"))
     found = repeated_suffixes(keyed.where("doc_id IS NOT NULL"), size)
-    found = found.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("start", "n")).alias("_runs"))
+    found = stored(found.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("start", "n")).alias("_runs")), "runs")
     found = found.select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), "_runs")
 
     others = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
