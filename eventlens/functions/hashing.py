@@ -25,7 +25,7 @@ def bitmap_offset(user_id: Column | str, bits: int = 28, seed: int = 77) -> Colu
         raise ValueError("bits must be between 1 and 32")
     cap = 1 << bits
     mult = seed + 1
-    text = (F.col(user_id) if isinstance(user_id, str) else user_id).cast("string")
+    text = (F.col(user_id) if isinstance(user_id, str) else user_id).cast("bigint").cast("string")
     backwards = F.reverse(text)
     total = None
     for j in range(MAX_DIGITS):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Characters removed by field trimming: every code point from U+0000 to U+0020.
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -32,7 +32,7 @@ def split_keep_inner(line: Column | str, sep: str) -> Column:
     empty field. A null line gives null.
     """
     line = _col(line)
-    stripped = F.regexp_replace(line, f"(?:{re.escape(sep)})+$", "")
+    stripped = F.regexp_replace(line, f"(?:{re.escape(sep)})+\\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

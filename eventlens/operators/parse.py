@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_keep_inner, strict_long, trim_control
 
-# Largest epoch-second count whose microseconds fit in a 64-bit timestamp.
-MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
+# Largest epoch-second count whose microseconds fit in a 64-bit timestamp, less a year, so that
+# the ends of windows around it fit too.
+MAX_TIMESTAMP_SECONDS = 9_223_372_036_854 - 366 * 86_400
 
 BEHAVIOR_FIELDS = ["user_id", "product_id", "category_id", "behavior", "ts", "session_id"]
 ACCESS_FIELDS = ["ip", "user_id", "ts", "method", "url"]
 
 # d/M/yyyy:H:m:s with one or two digits per field and a four-digit year.
-_ACCESS_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+_ACCESS_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -74,7 +75,7 @@ def _access_stages(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
         *keep, "_n", "ip", "user_id", "method", "url",
         F.when(F.col("_when").rlike(_ACCESS_TIME), F.split("_when", "[/:]")).alias("_parts"),
     )
-    parts = [F.get("_parts", i).cast("int") for i in range(6)]
+    parts = [F.get("_parts", i).try_cast("int") for i in range(6)]
     day, month, year, hour, minute, second = parts
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
     timed = shaped.select(

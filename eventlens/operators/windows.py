@@ -100,8 +100,7 @@ def sliding_counts(
     # Window starts of this pane inside this span. Generate keeps the (keys, span)
     # partitioning, so the aggregation below runs where the rows already are.
     lo = F.greatest(first_start, F.ceil(F.col("_span") * span_s / slide_s) * slide_s)
-    hi = F.least(last_start, (F.floor((F.col("_span") + 1) * span_s / slide_s) * slide_s) - F.lit(1))
-    hi = F.floor(hi / slide_s) * slide_s
+    hi = F.least(last_start, F.ceil((F.col("_span") + 1) * span_s / slide_s) * slide_s - slide_s)
     # A pane whose neighbours (same keys and span) are at least a window length away shares
     # no window with another pane: its windows need no aggregation. The neighbour test is
     # a window over the (keys, span) partitions the rows are already in.
@@ -112,7 +111,7 @@ def sliding_counts(
     marked = tagged.withColumn("_alone", alone)
     starts = marked.select(
         *keys, "_span", "_pane_cnt", "_alone",
-        F.explode(F.sequence(lo, hi, F.lit(slide_s).cast("bigint"))).alias("_start"),
+        F.explode(F.when(lo <= hi, F.sequence(lo, F.greatest(lo, hi), F.lit(slide_s).cast("bigint")))).alias("_start"),
     )
     single = starts.where("_alone").select("_start", *keys, F.col("_pane_cnt").alias(count_name))
     shared = (

@@ -24,13 +24,15 @@ from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming import jobs
 
 
-def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream of the table ``name`` of ``folder``: its own Parquet file(s) only."""
+def _stream(spark: SparkSession, folder: str, name: str, max_files: int = 1000) -> DataFrame:
+    """Stream of the table ``name`` of ``folder``, whether it is one Parquet file or a folder of
+    part files; a micro-batch takes at most ``max_files`` of them."""
     use_utc(spark)
+    # A stream's source must be a folder or a pattern, so the name's last letter is a pattern.
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(folder)
+        .option("maxFilesPerTrigger", max_files)
+        .parquet(f"{folder}/{name}.parque[t]")
     )
 
 

@@ -23,13 +23,17 @@ _ALL = "_all"
 
 
 def read_pending(spark: SparkSession, state_dir: str, run: int) -> tuple[DataFrame | None, DataFrame | None]:
-    """Held records and next batch numbers left by ``run`` (None, None if there is none)."""
+    """Held records and next batch numbers left by the latest run up to ``run`` (None, None if
+    there is none). A run that left only one of the two is an error, not a fresh start."""
     try:
-        pending = spark.read.parquet(f"{state_dir}/run={run}/pending")
-        nxt = spark.read.parquet(f"{state_dir}/run={run}/next")
+        runs = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(state_dir)
+        names = runs.select(F.regexp_extract("path", r"/run=(\d+)/(pending|next)/", 1).alias("run")).where("run <> ''")
+        latest = names.where(F.col("run").cast("int") <= run).agg(F.max(F.col("run").cast("int"))).first()[0]
     except AnalysisException:
         return None, None
-    return pending, nxt
+    if latest is None:
+        return None, None
+    return spark.read.parquet(f"{state_dir}/run={latest}/pending"), spark.read.parquet(f"{state_dir}/run={latest}/next")
 
 
 def deliver_batches(
@@ -43,7 +47,7 @@ def deliver_batches(
     lane: str | None = None,
     order: str = "seq",
 ) -> DataFrame:
-    """Deliver ``records`` plus the remainder of run ``run - 1``; returns this run's batches."""
+    """Deliver ``records`` plus the remainder of the latest earlier run; returns this run's batches."""
     lane_col = lane or _ALL
     cols = [lane_col, *item_cols] if lane else list(item_cols)
     new = records.select(*cols) if lane else records.select(*item_cols).withColumn(_ALL, F.lit(0))

@@ -40,8 +40,8 @@ class UpsertLog:
         except (AnalysisException, TypeError):
             return 0
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The latest row of every key."""
+    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame:
+        """The latest row of every key, from version folders below ``below`` if given."""
         try:
             log = spark.read.parquet(self.path)
         except AnalysisException:
@@ -49,14 +49,21 @@ class UpsertLog:
         base = self._base(spark)
         if base:
             log = log.where(F.col("version") >= base)
+        if below is not None:
+            log = log.where(F.col("version") < below)
         latest = Window.partitionBy(*self.keys).orderBy(F.col("version").desc())
         return log.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "version")
 
     def compact(self, spark: SparkSession, version: int) -> None:
-        """Snapshot the current view after ``version`` and prune older versions from reads."""
-        current = self.read(spark)
+        """Snapshot the current view after ``version`` and prune older versions from reads.
+
+        A replay finds its snapshot done, or writes it anew from the versions below it: it
+        never reads the folder that it overwrites."""
+        snapshot = 2 * int(version) + 2
+        if self._base(spark) >= snapshot:
+            return
+        current = self.read(spark, below=snapshot)
         if current is None:
             return
-        snapshot = 2 * int(version) + 2
         current.write.mode("overwrite").parquet(f"{self.path}/version={snapshot}")
         spark.createDataFrame([(snapshot,)], "base BIGINT").write.mode("overwrite").parquet(f"{self.path}/_base")

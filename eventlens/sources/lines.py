@@ -8,6 +8,8 @@ rank inside its split (see :func:`eventlens.operators.ordered.running_sums`).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,21 @@ from eventlens.operators.ordered import running_sums
 
 
 def _relative(path_col, root: str):
-    """Path of a file relative to the folder ``root`` that was read."""
-    marker = root.split("://", 1)[-1].rstrip("/")
-    # File paths come back as URIs; keep what follows the folder.
-    return F.regexp_extract(path_col, r"^.*?\Q" + marker + r"/\E(.*)$", 1)
+    """Path of a file relative to the folder ``root`` that was read, without URI escapes."""
+    marker = root.removeprefix("file:") if "://" not in root else "/" + root.split("://", 1)[1].lstrip("/")
+    marker = re.sub("/+", "/", marker).rstrip("/") + "/"
+    # A plus sign is itself in a path, but url_decode would make it a space.
+    path = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
+    at = F.instr(path, marker)
+    outside = F.raise_error(F.concat(F.lit(f"not below {marker}: "), path)).cast("string")
+    return F.when(at > 0, F.substring(path, at + len(marker), F.length(path))).otherwise(outside)
 
 
 def _raw_lines(df: DataFrame, root: str) -> DataFrame:
     return df.select(
         _relative(F.col("_metadata.file_path"), root).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.regexp_replace("value", "\r$", "").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 

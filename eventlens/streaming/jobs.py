@@ -58,7 +58,9 @@ def read_batch_folders(spark: SparkSession, out: str, schema) -> DataFrame:
     """Everything written by a per-batch-folder sink (without the batch column)."""
     try:
         return spark.read.parquet(out).drop("batch")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -1,7 +1,4 @@
-"""Small hand-made inputs with known results, including the odd cases of each format.
-
-All rows here are made up for the tests.
-"""
+"""Small inputs with known results, including the odd cases of each format."""
 
 import datetime as dt
 
@@ -32,13 +29,14 @@ def test_keyed_average_skips_nulls_and_counts_copies(spark):
 
 
 def test_batches_of_two_and_three(spark):
-    rows = [(1, 0, "Kestrel", 3), (2, 0, "Heron", 5), (3, 0, "Wren", 7), (4, 0, "Kestrel", 4)]
+    # Made up for the test: seven readings, out of order, with one name that comes three times.
+    rows = [(40, 0, "pump", 12), (10, 0, "valve", -1), (70, 0, "pump", 90), (20, 0, "fan", 0), (60, 0, "belt", 31),
+            (30, 0, "pump", 55), (50, 0, "lamp", 8)]
     df = spark.createDataFrame(rows, NAMED_VALUES)
     two = ordered.fixed_size_batches(df, 2).orderBy("batch_no").collect()
-    assert [r.batch_no for r in two] == [0, 1]
-    assert [[i.seq for i in r["items"]] for r in two] == [[1, 2], [3, 4]]
-    three = ordered.fixed_size_batches(df, 3).collect()
-    assert [[i.name for i in r["items"]] for r in three] == [["Kestrel", "Heron", "Wren"]]
+    assert [(r.batch_no, [i.seq for i in r["items"]]) for r in two] == [(0, [10, 20]), (1, [30, 40]), (2, [50, 60])]
+    three = ordered.fixed_size_batches(df, 3).orderBy("batch_no").collect()
+    assert [[i.name for i in r["items"]] for r in three] == [["valve", "fan", "pump"], ["pump", "lamp", "belt"]]
 
 
 BEHAVIOR_LINES = [
