@@ -16,10 +16,10 @@ from eventlens.llm.tables import stored
 
 #: Features are the first letters of a word, so many each: that joins forms of a word, and
 #: compounds of one stem.
-PREFIXES = 4, 5, 6, 8
-#: Features that mark labelled documents, at most; and the evidence that one needs (twice the
-#: log-likelihood ratio).
-FEATURES, EVIDENCE = 4096, 10.0
+PREFIXES = 4, 6, 8, 9, 10
+#: Features of the index, at most. Each must come with evidence (twice the log-likelihood ratio)
+#: that it marks toxic documents, and so large a share of the documents with it must be toxic.
+FEATURES, EVIDENCE, SHARE = 2048, 30.0, 0.7
 #: Labelled documents that scores compare with, at most: those with the least hashes.
 EXAMPLES = 8192
 #: Examples that vote on a document, and examples in a block of the index.
@@ -116,7 +116,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
     part = lambda seen, share: F.when(seen > 0, seen * F.log(seen / (F.col("n") * share))).otherwise(0.0)
     rate = n_toxic / max(1, n)
     evidence = 2 * (part(F.col("n_toxic"), max(rate, 1e-9)) + part(F.col("n") - F.col("n_toxic"), max(1 - rate, 1e-9)))
-    chosen = counts.where((F.col("n_toxic") > F.col("n") * rate) & (evidence >= EVIDENCE)).orderBy(evidence.desc(), "feature")
+    marks = F.col("n_toxic") >= F.col("n") * max(rate, SHARE)
+    chosen = counts.where(marks & (evidence >= EVIDENCE)).orderBy(evidence.desc(), "feature")
     chosen = chosen.limit(FEATURES).select("feature", "n").toPandas().sort_values("feature")
     known, weights = chosen["feature"].to_numpy(np.int64), np.log(1 + n / chosen["n"].to_numpy(float))
 
