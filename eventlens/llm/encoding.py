@@ -20,8 +20,8 @@ import pyarrow as pa
 from eventlens.llm import words
 
 #: Parts that a worker remembers at a time.
-CACHE_SIZE = 1_500_000
-BLOCK_BYTES = 4 << 20
+CACHE_SIZE = 600_000
+BLOCK_BYTES = 2 << 20
 
 #: White space outside ASCII in UTF-8. Texts that hold any are encoded in one piece.
 _WIDE_SPACE = re.compile(
