@@ -26,26 +26,31 @@ EXAMPLES = 8192
 NEIGHBOURS, BLOCK = 15, 64
 
 
-def features(docs: DataFrame, known: np.ndarray | None = None) -> DataFrame:
-    """(doc_id, features, counts) of each document; `known`, sorted, limits them to those."""
+def _distinct(block: words.Block, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(feature, text, times) of the distinct features of each text, in order of texts."""
+    hashes = block.prefix_hashes(PREFIXES).view(np.int64)
+    owners = np.tile(block.owners(), len(PREFIXES))
+    if known is not None:
+        chosen = np.isin(hashes, known)
+        hashes, owners = hashes[chosen], owners[chosen]
+    order = np.lexsort((hashes, owners))
+    hashes, owners = hashes[order], owners[order]
+    new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])])[: len(hashes)])
+    return hashes[new], owners[new], np.diff(np.append(new, len(hashes))).astype(np.int32)
+
+
+def features(docs: DataFrame, known: np.ndarray) -> DataFrame:
+    """(doc_id, features, counts) of each document, limited to the features in `known`."""
     held = docs.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in words.blocks(batch.column(1)):
-                hashes = block.prefix_hashes(PREFIXES).view(np.int64)
-                owners = np.tile(block.owners(), len(PREFIXES))
-                if held.value is not None:
-                    chosen = np.isin(hashes, held.value)
-                    hashes, owners = hashes[chosen], owners[chosen]
-                order = np.lexsort((hashes, owners))
-                hashes, owners = hashes[order], owners[order]
-                new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])])[: len(hashes)])
-                counts = np.diff(np.append(new, len(hashes))).astype(np.int32)
-                limits = pa.array(np.searchsorted(owners[new], np.arange(len(block) + 1)).astype(np.int32))
+                found, owners, counts = _distinct(block, held.value)
+                limits = pa.array(np.searchsorted(owners, np.arange(len(block) + 1)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)),
-                     pa.ListArray.from_arrays(limits, pa.array(hashes[new])), pa.ListArray.from_arrays(limits, pa.array(counts))],
+                     pa.ListArray.from_arrays(limits, pa.array(found)), pa.ListArray.from_arrays(limits, pa.array(counts))],
                     ["doc_id", "features", "counts"],
                 )
 
@@ -54,6 +59,23 @@ def features(docs: DataFrame, known: np.ndarray | None = None) -> DataFrame:
     )
 
 
+def feature_counts(texts: DataFrame) -> DataFrame:
+    """(feature, n, n_toxic): how many of the texts (toxic, text) have a feature, and how many of
+    those are toxic. Texts are counted where they are read, so only sums are shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch.column(0).to_numpy()
+            for block in words.blocks(batch.column(1)):
+                found, owners, _ = _distinct(block)
+                found, place, n = np.unique(found, return_inverse=True, return_counts=True)
+                n_toxic = np.bincount(place, toxic[block.first + owners], len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(n_toxic)], ["feature", "n", "n_toxic"])
+
+    counts = texts.select(F.col("toxic").cast("long"), "text").mapInArrow(run, "feature long, n long, n_toxic long")
+    return counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+
+
 @dataclass
 class Index:
     """Examples as unit TF-IDF vectors, in an inverted index whose blocks know their largest weights."""
@@ -107,33 +129,34 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
     Features are counted over all labelled documents. The examples are a bounded sample.
     Scores are calibrated on the examples, each judged without itself.
     """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     labels = labels.where("toxic IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").alias("toxic"))
-    found = stored(features(docs.join(labels.select("doc_id"), "doc_id", "left_semi")).join(labels, "doc_id"), "labelled")
-    n, n_toxic = found.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    counts = found.select(F.explode("features").alias("feature"), "toxic").groupBy("feature").agg(
-        F.count("*").alias("n"), F.sum("toxic").alias("n_toxic")
-    )
+    labels = stored(labels, "labels")
+    labelled = stored(texts.select("doc_id").join(labels, "doc_id"), "labelled")
+    n, n_toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    counts = feature_counts(texts.join(labels.hint("shuffle_hash"), "doc_id"))  # one plan at every size, and no sort of texts
     part = lambda seen, share: F.when(seen > 0, seen * F.log(seen / (F.col("n") * share))).otherwise(0.0)
     rate = n_toxic / max(1, n)
     evidence = 2 * (part(F.col("n_toxic"), max(rate, 1e-9)) + part(F.col("n") - F.col("n_toxic"), max(1 - rate, 1e-9)))
     marks = F.col("n_toxic") >= F.col("n") * max(rate, SHARE)
-    chosen = counts.where(marks & (evidence >= EVIDENCE)).orderBy(evidence.desc(), "feature")
-    chosen = chosen.limit(FEATURES).select("feature", "n").toPandas().sort_values("feature")
+    chosen = stored(counts.where(marks & (evidence >= EVIDENCE)).withColumn("evidence", evidence), "features")
+    chosen = chosen.orderBy(F.desc("evidence"), "feature").limit(FEATURES).select("feature", "n").toPandas().sort_values("feature")
     known, weights = chosen["feature"].to_numpy(np.int64), np.log(1 + n / chosen["n"].to_numpy(float))
 
-    keep = F.filter(F.arrays_zip("features", "counts"), lambda x: x["features"].isin(known.tolist())) if len(known) else F.array()
-    sample = found.select("doc_id", "toxic", keep.alias("kept")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES).toPandas()
-    return _index(sample, known, weights)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    examples = F.broadcast(stored(labelled.distinct().orderBy(*order).limit(EXAMPLES), "examples"))  # EXAMPLES rows at most
+    found = features(texts.join(examples, "doc_id", "left_semi"), known).join(examples, "doc_id")
+    return _index(found.orderBy(*order).limit(EXAMPLES).toPandas(), known, weights)
 
 
 def _index(sample: pd.DataFrame, known: np.ndarray, weights: np.ndarray) -> Index:
-    empty = sample["kept"].map(len) == 0
+    empty = sample["features"].map(len) == 0
     base = (sample["toxic"][empty].sum() + 0.5) / (empty.sum() + 10)
     sample = sample[~empty]
     blocks = -(-len(sample) // BLOCK)
     index = Index(known, weights, np.zeros((len(known), blocks * BLOCK)), np.zeros((len(known), blocks)),
                   sample["doc_id"].to_numpy(np.int64), sample["toxic"].to_numpy(float), float(base), (1.0, 0.0))
-    vectors = [index.vector(np.array([x["features"] for x in k]), np.array([x["counts"] for x in k])) for k in sample["kept"]]
+    vectors = [index.vector(found, times) for found, times in zip(sample["features"], sample["counts"])]
     # Examples with the same strongest feature stand together, so that blocks differ in their peaks.
     order = sorted(range(len(vectors)), key=lambda i: (vectors[i][0][np.argmax(vectors[i][1])], i))
     index.ids, index.toxic = index.ids[order], index.toxic[order]
