@@ -192,7 +192,9 @@ def license_statements(docs: DataFrame) -> DataFrame:
     other columns are left out.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    lines = texts.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.substring_index("text", "\n", 1).alias("line"))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = texts.select("doc_id").orderBy(*order).limit(BACKGROUND)  # ids alone, as every task offers so many rows
+    lines = texts.join(F.broadcast(chosen), "doc_id", "left_semi").orderBy(*order).select(F.substring_index("text", "\n", 1).alias("line"))
     background = tuple(r.line or "" for r in lines.limit(BACKGROUND).collect())
     held = docs.sparkSession.sparkContext.broadcast(_classifier(background))
     kind = pa.list_(pa.struct([("line", pa.int64()), ("license", pa.string()), ("probability", pa.float64()), ("similarity", pa.float64())]))
