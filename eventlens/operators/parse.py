@@ -75,12 +75,15 @@ def _access_stages(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
         *keep, "_n", "ip", "user_id", "method", "url",
         F.when(F.col("_when").rlike(_ACCESS_TIME), F.split("_when", "[/:]")).alias("_parts"),
     )
-    parts = [F.get("_parts", i).try_cast("int") for i in range(6)]
-    day, month, year, hour, minute, second = parts
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    timed = shaped.select(
+    units = ["_day", "_month", "_year", "_hour", "_minute", "_second"]
+    numbers = shaped.select(
         *keep, "_n", "ip", "user_id", "method", "url",
-        F.when(in_range, F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))).alias("ts"),
+        *[F.get("_parts", i).try_cast("int").alias(unit) for i, unit in enumerate(units)],
+    )
+    time = F.try_make_timestamp("_year", "_month", "_day", "_hour", "_minute", "_second", F.lit("UTC"))
+    timed = numbers.select(
+        *keep, "_n", "ip", "user_id", "method", "url",
+        F.when(F.expr("_hour <= 23 AND _minute <= 59 AND _second <= 59"), time).alias("ts"),
     )
     ok = F.coalesce((F.col("_n") >= 7) & F.col("ts").isNotNull(), F.lit(False))
     judged = timed.select(*keep, ok.alias("ok"), "ip", "user_id", "ts", "method", "url")

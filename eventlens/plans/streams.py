@@ -11,16 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from eventlens.functions.text import ascii_case_equals
 from eventlens.operators import parse
+from eventlens.plans import behavior as _behavior
 from eventlens.plans import keyed as _keyed
 from eventlens.plans import logs as _logs
 from eventlens.plans import visitors as _visitors
 from eventlens.plans import words as _words
 from eventlens.session import run_dir, use_utc
 from eventlens.sinks.upsert import UpsertLog
-from eventlens.sources.tables import SCHEMAS
+from eventlens.sources.tables import SCHEMAS, FileCheck, table_path
 from eventlens.streaming import jobs
 
 
@@ -115,6 +117,27 @@ def bitmap_distinct_stream(spark: SparkSession, folder: str) -> DataFrame:
                        "bitmap_distinct_stream")
 
 
+def uv_bitmap_small_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly visitors by a 6-bit bitmap beside the exact count: what frequent collisions cost."""
+    return _append_job(spark, jobs.exact_and_bitmap_stream(_stream(spark, folder, "behavior_events"), bits=6),
+                       "uv_bitmap_small_stream")
+
+
+def unique_events_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every behaviour record once, however often it is delivered."""
+    jobs.use_rocksdb_state(spark)
+    return _append_job(spark, jobs.unique_stream(_stream(spark, folder, "behavior_events")), "unique_events_stream")
+
+
+def read_records_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed behaviour records as they arrive; those without user_id or ts are set aside."""
+    out, schema = run_dir(spark, "read_records_stream"), SCHEMAS["behavior_events"]
+    check = FileCheck(table_path(folder, "behavior_events"), schema)
+    _run(jobs.start_records(_stream(spark, folder, "behavior_events"), check, f"{out}/records", f"{out}/checkpoint"))
+    records = jobs.read_batch_folders(spark, f"{out}/records", StructType([*schema.fields, StructField("record", StringType())]))
+    return records.where("record = 'valid'").select(schema.names)
+
+
 def hourly_unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly distinct visitors from streaming behaviour-log lines; malformed lines quarantined."""
     base = run_dir(spark, "hourly_unique_visitors_stream")
@@ -173,6 +196,8 @@ COUNT_WINDOW_AVG_STREAM_SQL = _keyed.COUNT_WINDOW_AVG_SQL
 FIXED_SIZE_BATCHES_STREAM_SQL = _keyed.FIXED_SIZE_BATCHES_SQL
 PARSE_BEHAVIOR_LOG_STREAM_SQL = _logs.PARSE_BEHAVIOR_LOG_SQL
 PARSE_ACCESS_LOG_STREAM_SQL = _logs.PARSE_ACCESS_LOG_SQL
+READ_RECORDS_STREAM_SQL = _behavior.READ_RECORDS_SQL
+UNIQUE_EVENTS_STREAM_SQL = "SELECT DISTINCT ON (seq) * FROM behavior_events"
 # In one micro-batch nothing is behind the watermark, so every page view gets its count.
 RUNNING_DISTINCT_STREAM_SQL = _visitors.RUNNING_DISTINCT_SQL
 

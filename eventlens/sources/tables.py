@@ -6,6 +6,9 @@ so nothing is inferred from data and a stream can be started on the same folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -76,6 +79,24 @@ def check_schema(actual: StructType, declared: StructType, where: str) -> None:
         raise ValueError(f"{where}: columns {got} do not match the declared schema {want}")
 
 
+class FileCheck:
+    """Holds each file of the table at ``path`` to the declared schema, once.
+
+    Only footers are read, several at a time; a stream calls this for the files that have
+    arrived since its last micro-batch.
+    """
+
+    def __init__(self, path: str, schema: StructType):
+        self.path, self.schema, self.checked = path, schema, set()
+
+    def __call__(self, spark: SparkSession) -> None:
+        files = set(spark.read.schema(self.schema).parquet(self.path).inputFiles()) - self.checked
+        with ThreadPoolExecutor(16) as pool:
+            for file, found in zip(files, pool.map(lambda f: spark.read.parquet(unquote(f)).schema, files)):
+                check_schema(found, self.schema, file)
+        self.checked |= files
+
+
 def read_records(
     spark: SparkSession,
     path: str,

@@ -9,6 +9,9 @@ lives in the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,8 +67,6 @@ def read_batch_folders(spark: SparkSession, out: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-
-
 COMPACT_EVERY = 100
 
 
@@ -166,11 +167,53 @@ def bitmap_distinct_stream(events: DataFrame, behavior: str = "P", size: str = "
     )
 
 
+def exact_and_bitmap_stream(events: DataFrame, behavior: str = "P", size: str = "1 hour", delay: str = "10 seconds",
+                            bits: int = 6, seed: int = 77) -> DataFrame:
+    """Distinct users and distinct bitmap offsets per window, over the same admitted page views.
+
+    Users are counted per (window, user), then per (window, offset), then per window.
+    """
+    kept = _views_after_watermark(events.withWatermark("ts", delay), page_view_predicate(behavior))
+    users = kept.groupBy(F.window("ts", size).alias("window"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = users.groupBy("window", bitmap_offset("user_id", bits, seed).alias("offset")).agg(
+        F.count(F.lit(1)).alias("_users")
+    )
+    per_window = offsets.groupBy("window").agg(F.sum("_users").alias("exact_uv"), F.count(F.lit(1)).alias("uv"))
+    return per_window.select(window_end_text(F.col("window.end")).alias("window_end"), "exact_uv", "uv")
+
+
 def start_append(df: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append closed windows (or any append-mode result) to Parquet files at ``out``."""
     return _file_sink(df, out, checkpoint, trigger)
 
 
+# ---- typed records ------------------------------------------------------------------------
+
+def start_records(
+    records: DataFrame, check: Callable[[SparkSession], None], out: str, checkpoint: str,
+    required: tuple[str, ...] = ("user_id", "ts"), trigger: dict | None = None,
+) -> StreamingQuery:
+    """Records to ``out``, those that lack a ``required`` field set aside under ``record=invalid``.
+
+    ``check`` runs before each micro-batch and raises if a file breaks the declared schema.
+    """
+    complete = F.lit(True)
+    for name in required:
+        complete = complete & F.col(name).isNotNull()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        check(batch.sparkSession)
+        judged = batch.withColumn("record", F.when(complete, "valid").otherwise("invalid"))
+        judged.write.mode("overwrite").partitionBy("record").parquet(f"{out}/batch={batch_id}")
+
+    return _start(records.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def unique_stream(records: DataFrame, key: str = "seq") -> DataFrame:
+    """Each record once, however late it is delivered again: the keys seen stay in the state."""
+    return records.dropDuplicates([key])
+
+
 # ---- parsing with quarantine --------------------------------------------------------------
 
 def start_parse(

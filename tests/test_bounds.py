@@ -42,6 +42,17 @@ def test_stream_distinct_between_bounds(spark, scale):
     assert set(upper) - set(got) <= {last}
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_small_bitmap_stream_between_bounds(spark, scale):
+    folder = data_dir(scale)
+    lower, upper = _lower_and_upper(spark, folder)
+    got = {r.window_end: r for r in streams.uv_bitmap_small_stream(spark, folder).collect()}
+    assert got and set(upper) - set(got) <= {max(upper)}
+    for w, r in got.items():
+        assert lower.get(w, 0) <= r.exact_uv <= upper[w]
+        assert 1 <= r.uv <= min(r.exact_uv, 64)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001"])
 def test_stream_counts_between_bounds(spark, scale):
     folder = data_dir(scale)
