@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -66,23 +67,67 @@ BACKGROUND = 2000
 CONFIRMED = 0.6
 #: How likely a paragraph may still be ordinary text to count as an unknown licence.
 DOUBT = 0.1
+#: Words on either side of a line break in which a notice that crosses it is looked for.
+REACH = 40
+#: Passages judged at a time.
+SLICE = 1 << 15
 
+_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
 
-def paragraph_grams(block: words.Block, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, is a pair, first word of the paragraph) of the distinct runs of two and three words in
-    each line; `known`, sorted, limits them to those."""
-    hashes, line = block.bare_hashes(), np.concatenate([[0], np.cumsum(block.data == 10)])[block.starts] + block.owners()
-    opening, found = np.searchsorted(line, line), []
-    for n in (2, 3):
-        grams = words.window_hashes(hashes, n)
-        inside = line[: len(grams)] == line[n - 1 :] if len(grams) else np.empty(0, bool)
-        if known is not None and len(grams):
-            inside &= known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams
-        at = np.flatnonzero(inside)
-        found.append((grams[at], np.full(len(at), n == 2), opening[at]))
-    grams, pairs, opening = (np.concatenate(c) for c in zip(*found))
-    _, first = np.unique(words.mix(grams + opening.astype(np.uint64) * words.BASE), return_index=True)
-    return grams[first], pairs[first], opening[first]
+
+class Passages:
+    """The words of a block of texts, by line and paragraph, and their runs of two and three words.
+
+    Marks without a letter or digit, as before the lines of a comment, are no words. A paragraph is
+    a run of lines with words. `known`, sorted, limits the runs to those.
+    """
+
+    def __init__(self, block: words.Block, known: np.ndarray | None = None):
+        letters = np.concatenate([[0], np.cumsum(~_MARK[block.data])])
+        real = letters[block.ends] > letters[block.starts]
+        hashes, self.text = block.bare_hashes()[real], block.owners()[real]
+        newlines = np.concatenate([[0], np.cumsum(block.data == 10)])
+        row = newlines[block.starts[real]]
+        self.number = row - newlines[block.offsets[self.text]]  # the line of each word in its text
+        step = np.diff(row + 2 * self.text, prepend=-2)
+        self.lines = np.append(np.flatnonzero(step), len(row))  # the first word of each line
+        self.paragraphs = np.append(np.flatnonzero(step > 1), len(row))
+        self.runs = {}
+        for n in (2, 3):
+            grams = words.window_hashes(hashes, n)
+            inside = np.ones(len(grams), bool)
+            if known is not None and len(grams):
+                inside = known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams
+            at = np.flatnonzero(inside)
+            self.runs[n] = at, grams[at]
+
+    def grams(self, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(hash, is a pair, passage) of the distinct runs in each passage from word `begin` up to `end`."""
+        found = []
+        for n, (at, grams) in self.runs.items():
+            low = np.searchsorted(at, begin)
+            count = np.maximum(np.searchsorted(at, end - n + 1) - low, 0)
+            index = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+            found.append((grams[index], np.full(len(index), n == 2), np.repeat(np.arange(len(begin)), count)))
+        grams, pairs, passage = (np.concatenate(c) for c in zip(*found))
+        _, first = np.unique(words.mix(grams + passage.astype(np.uint64) * words.BASE), return_index=True)
+        return grams[first], pairs[first], passage[first]
+
+    def joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """(begin, end) of a passage around each line break within a paragraph: the end of one line
+        and what follows, as far as a notice reaches."""
+        begin, end = self.lines[:-1], self.lines[1:]
+        closing = self.paragraphs[np.searchsorted(self.paragraphs, begin, "right")] if len(begin) else end
+        wrapped = closing > end
+        begin, end, closing = begin[wrapped], end[wrapped], closing[wrapped]
+        return np.maximum(begin, end - REACH), np.minimum(end + REACH, closing)
+
+    def shorter(self, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passages of two lines or more with which those given begin, each up to a line's end."""
+        low = np.searchsorted(self.lines, begin, "right") + 1
+        count = np.searchsorted(self.lines, end) - low + 1
+        stop = self.lines[np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)]
+        return np.repeat(begin, count), np.minimum(stop, np.repeat(end, count))
 
 
 @dataclass
@@ -111,6 +156,42 @@ class Classifier:
         family = np.where(stated, np.where(known, family, len(self.families)), -1)
         return family, np.where(known, sure, 1 - chance[:, -1]), alike
 
+    def stated(self, passages: Passages, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(begin, end, family, probability, similarity) of those passages that state a licence."""
+        found = [(begin[:0], end[:0], begin[:0], np.empty(0), np.empty(0))]
+        for i in range(0, len(begin), SLICE):
+            grams, _, passage = passages.grams(begin[i : i + SLICE], end[i : i + SLICE])
+            some, passage = np.unique(passage, return_inverse=True)
+            if len(some):
+                judged = self.judge(grams, passage, len(some))
+                kept = judged[0] >= 0
+                found.append((begin[i + some[kept]], end[i + some[kept]], *(x[kept] for x in judged)))
+        return tuple(np.concatenate(c) for c in zip(*found))
+
+    def statements(self, passages: Passages) -> list[tuple[int, int, float, float]]:
+        """(first word, family, probability, similarity) of the statements in a block, in order.
+
+        Lines are judged alone and joined with those after them. Where passages overlap, known
+        families go before unknown licences, single lines before joined ones, and then the most
+        similar and shortest passage. Joined lines state an unknown licence only in a paragraph
+        that states nothing else.
+        """
+        alone = self.stated(passages, passages.lines[:-1], passages.lines[1:])
+        begin, end = self.stated(passages, *passages.joined())[:2]
+        joined = self.stated(passages, *passages.shorter(begin, end))
+        begin, end, family, sure, alike = (np.concatenate(c) for c in zip(alone, joined))
+        several, unknown = np.arange(len(begin)) >= len(alone[0]), family == len(self.families)
+        taken, found = np.zeros(passages.lines[-1], bool), []
+        for i in np.lexsort((begin, end - begin, -alike.round(9), several, unknown)):
+            a, b = begin[i], end[i]
+            if several[i] and unknown[i]:
+                after = np.searchsorted(passages.paragraphs, a, "right")
+                a, b = passages.paragraphs[after - 1], passages.paragraphs[after]
+            if not taken[a:b].any():
+                taken[begin[i] : end[i]] = True
+                found.append((int(begin[i]), int(family[i]), float(sure[i]), float(alike[i])))
+        return sorted(found)
+
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     scores = np.exp(scores - scores.max(1, keepdims=True))
@@ -134,7 +215,8 @@ def _grams_of(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     found = []
     for text in texts:
         (block,) = words.blocks(pa.array([text.replace("\n", " ")]))
-        found.append(paragraph_grams(block)[:2])
+        passages = Passages(block)
+        found.append(passages.grams(np.zeros(1, np.int64), passages.lines[-1:])[:2])
     return found
 
 
@@ -184,8 +266,9 @@ def _classifier(background: tuple[str, ...]) -> Classifier:
 
 def license_statements(docs: DataFrame) -> DataFrame:
     """The licences that each document (doc_id, text) states: doc_id, license (that of the surest
-    paragraph, "unknown" for a licence of no known family, null for none) and paragraphs (number
-    of the line, license, probability, similarity to the nearest notice of that family).
+    statement, "unknown" for a licence of no known family, null for none) and paragraphs (number
+    of the line where a statement begins, license, probability, similarity to the nearest notice
+    of that family). A notice may be wrapped over lines and stand in a comment.
 
     The classifier names a family, and the family's notices must confirm it. A null or empty
     text states none. Each row is judged by its text alone. An empty table gives no rows;
@@ -205,16 +288,9 @@ def license_statements(docs: DataFrame) -> DataFrame:
         for batch in batches:
             stated = [[] for _ in range(len(batch))]
             for block in words.blocks(batch.column(1)):
-                grams, _, opening = paragraph_grams(block, classifier.grams)
-                some, paragraph = np.unique(opening, return_inverse=True)
-                if not len(some):
-                    continue
-                text = np.searchsorted(block.bounds, some, "right") - 1
-                lines = np.concatenate([[0], np.cumsum(block.data == 10)])
-                number = lines[block.starts[some]] - lines[block.offsets[text]]
-                family, sure, alike = classifier.judge(grams, paragraph, len(some))
-                for i in np.flatnonzero(family >= 0):
-                    stated[block.first + text[i]].append((int(number[i]), names[family[i]], float(sure[i]), float(alike[i])))
+                passages = Passages(block, classifier.grams)
+                for at, family, sure, alike in classifier.statements(passages):
+                    stated[block.first + passages.text[at]].append((int(passages.number[at]), names[family], sure, alike))
             best = [max(s, key=lambda x: (x[1] != "unknown", x[2], -x[0]))[1] if s else None for s in stated]
             rows = [[dict(zip(("line", "license", "probability", "similarity"), x)) for x in s] for s in stated]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best, pa.string()), pa.array(rows, kind)], ["doc_id", "license", "paragraphs"])

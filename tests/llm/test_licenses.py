@@ -17,6 +17,27 @@ def test_families_unknown_licences_and_plain_text(spark):
     assert license_statements(docs.limit(0)).count() == 0
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+
+
+def test_notices_wrapped_over_lines(spark):
+    both = BSD + MIT[MIT.index("\nPermission") :]
+    texts = [MIT, BSD, both, *("\n".join(mark + line for line in MIT.split("\n")) for mark in ("# ", " * ", "// "))]
+    texts.append("This work is licensed\nunder the Sunflower General\nSharing License, version 7.")
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [(p.line, p.license) for p in r.paragraphs] for r in license_statements(docs).collect()}
+    assert found == {0: [(4, "mit")], 1: [(0, "bsd")], 2: [(0, "bsd"), (2, "mit")], 3: [(4, "mit")], 4: [(4, "mit")], 5: [(4, "mit")], 6: [(0, "unknown")]}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_licences_of_a_corpus(spark, scale):
     docs = spark.read.parquet(f"{data_dir(scale)}/documents.parquet").select("text")
