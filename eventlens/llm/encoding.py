@@ -62,10 +62,17 @@ class PartEncoder:
                 ids, bounds = np.insert(ids, bounds[1:], np.uint32(end_id)), bounds + np.arange(len(bounds))
             yield block.first, ids, bounds
 
-    def _marks(self, block: words.Block, cuts: np.ndarray, seeds: np.ndarray | None) -> np.ndarray | None:
-        """What else than its bytes decides on the ids of each part."""
+    def _marks(self, block: words.Block, cuts: np.ndarray) -> np.ndarray | None:
+        """What else than its bytes decides on what is remembered of each part."""
         return None
 
+    def _vary(
+        self, parts: np.ndarray, block: words.Block, cuts: np.ndarray, seeds: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, starts, lengths): the part at cuts[i], which is number parts[i] in the cache, has
+        lengths[i] ids from starts[i] on."""
+        return self._ids, self._ends[parts], self._ends[parts + 1] - self._ends[parts]
+
     def _encode_parts(self, texts: list[str], marks: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some parts in a row, and how many each has."""
         raise NotImplementedError
@@ -77,14 +84,14 @@ class PartEncoder:
         size = len(block.data)
         values = words.BYTE_VALUES[block.data] * words.powers(words.BASE, size)
         hashes = words.mix(np.add.reduceat(values, cuts) * words.powers(words.INVERSE, size)[cuts])
-        marks = self._marks(block, cuts, seeds)
+        marks = self._marks(block, cuts)
         if marks is not None:
             hashes = words.mix(hashes + marks.astype(np.uint64) * words.BASE)
         parts = self._look_up(block.data, np.append(cuts, size), hashes, marks)
 
-        starts, lengths = self._ends[parts], self._ends[parts + 1] - self._ends[parts]
+        ids, starts, lengths = self._vary(parts, block, cuts, seeds)
         before = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self._ids[np.arange(before[-1]) + np.repeat(starts - before[:-1], lengths)]
+        ids = ids[np.arange(before[-1]) + np.repeat(starts - before[:-1], lengths)]
         return ids, before[np.searchsorted(cuts, block.offsets)]
 
     @staticmethod
@@ -119,8 +126,8 @@ class PartEncoder:
     def _add(self, hashes: list[int], ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         known = len(self._index)
         ends = self._ends[known] + np.cumsum(lengths)
-        self._ends = _room(self._ends, known + len(hashes) + 1)
-        self._ids = _room(self._ids, int(ends[-1]))
+        self._ends = room(self._ends, known + len(hashes) + 1)
+        self._ids = room(self._ids, int(ends[-1]))
         self._ids[self._ends[known] : ends[-1]] = ids
         self._ends[known + 1 : known + 1 + len(hashes)] = ends
         numbers = np.arange(known, known + len(hashes))
@@ -143,7 +150,7 @@ class Encoder(PartEncoder):
         return np.fromiter((i for x in lists for i in x), np.uint32), np.array([len(x) for x in lists])
 
 
-def _room(array: np.ndarray, size: int) -> np.ndarray:
+def room(array: np.ndarray, size: int) -> np.ndarray:
     if size <= len(array):
         return array
     return np.concatenate([array, np.empty(max(size - len(array), len(array)), array.dtype)])

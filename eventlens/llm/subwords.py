@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import words
-from eventlens.llm.encoding import CACHE_SIZE, PartEncoder
+from eventlens.llm.encoding import CACHE_SIZE, PartEncoder, room
 
 SPACE = "▁"  # stands for a space in pieces
+#: Words whose merges are looked at together; more take more memory.
+SLICE = 1 << 15
 
 
 class Pieces:
@@ -60,19 +62,44 @@ class Pieces:
         return pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(limits.astype(np.int32)), pa.py_buffer(data)])
 
 
+class Lists:
+    """Lists of numbers in one array, to which more can be added."""
+
+    def __init__(self, kind: type):
+        self.values, self.ends, self.count = np.empty(1 << 14, kind), np.zeros(1 << 14, np.int64), 0
+
+    def add(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        ends = self.ends[self.count] + np.cumsum(lengths)
+        self.values, self.ends = room(self.values, int(ends[-1])), room(self.ends, self.count + len(lengths) + 1)
+        self.values[self.ends[self.count] : ends[-1]] = values
+        self.ends[self.count + 1 : self.count + 1 + len(lengths)] = ends
+        self.count += len(lengths)
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of some lists in a row, and how many each has."""
+        starts, lengths = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
+        return self.values[np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)], lengths
+
+
 class DropoutEncoder(PartEncoder):
     """Merges characters to pieces, best pair first, but skips some merges.
 
-    Whether a merge is skipped is read off a hash of the seed, the word's variant, the piece
-    and its place, so a text is always segmented alike, whatever the machine or the order of
-    work. A word has `variants` segmentations, and its place in its text picks one.
+    Whether a merge is skipped is read off a hash of the seed, the text's own seed, the word's
+    place in the text, the place in the word and the piece. So each occurrence of a word varies by
+    itself, and a text is always segmented alike, whatever the machine or the order of work.
+
+    What is remembered of a word is its segmentation with no merge skipped and the merges that
+    lead there. An occurrence that skips none of those has that segmentation; others are merged anew.
     """
 
-    def __init__(self, path: str, dropout: float, seed: int, variants: int = 4, cache_size: int = CACHE_SIZE):
+    def __init__(self, path: str, dropout: float, seed: int, cache_size: int = CACHE_SIZE):
         super().__init__(cache_size)
-        self.pieces, self.seed = Pieces(path), np.uint64(seed * int(words.BASE) % (1 << 64))
+        self.pieces, self.seed = Pieces(path), words.mix(np.array([seed % (1 << 64)], np.uint64))
         self.limit = np.uint64(int(dropout * (1 << 32)))
-        self.variants = np.uint64(variants if dropout else 1)
+
+    def _forget(self) -> None:
+        super()._forget()
+        self._characters, self._merges = Lists(np.uint32), Lists(np.uint32)
 
     @staticmethod
     def _cuts(block: words.Block) -> np.ndarray:
@@ -80,51 +107,87 @@ class DropoutEncoder(PartEncoder):
         cuts = PartEncoder._cuts(block)
         return cuts[(block.data[cuts] != 13) | np.isin(cuts, block.offsets)]
 
-    def _marks(self, block: words.Block, cuts: np.ndarray, seeds: np.ndarray | None) -> np.ndarray:
-        text = np.searchsorted(block.offsets, cuts, "right") - 1
-        place = cuts - block.offsets[text]
-        variant = words.mix(seeds[text].astype(np.uint64) * words.BASE + place.astype(np.uint64) + self.seed) % self.variants
-        return variant * np.uint64(2) + (place == 0)
+    def _marks(self, block: words.Block, cuts: np.ndarray) -> np.ndarray:
+        return np.isin(cuts, block.offsets).astype(np.uint64)
 
     def _encode_parts(self, texts: list[str], marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = [" " + t if first else t for t, first in zip(texts, marks.tolist())]
+        codes, sizes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), np.array([len(t) for t in texts])
+        ids, lengths, part, merges = self._merge(codes, sizes)
+        if self.limit:
+            self._characters.add(codes, sizes)
+            self._merges.add(merges[np.argsort(part, kind="stable")], np.bincount(part, minlength=len(texts)))
+        return ids, lengths
+
+    def _vary(
+        self, parts: np.ndarray, block: words.Block, cuts: np.ndarray, seeds: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, starts, lengths = super()._vary(parts, block, cuts, seeds)
+        if not self.limit:
+            return ids, starts, lengths
+        text = np.searchsorted(block.offsets, cuts, "right") - 1
+        keys = words.mix(words.mix(seeds.astype(np.uint64) + self.seed)[text] + (cuts - block.offsets[text]).astype(np.uint64))
+        end = self._ends[len(self._index)]
+        found = [ids[:end]]
+        for i in range(0, len(parts), SLICE):
+            merges, count = self._merges.take(parts[i : i + SLICE])
+            occurrence = np.repeat(np.arange(i, i + len(count)), count)
+            varied = np.unique(occurrence[self._skipped(keys[occurrence], merges)])
+            if len(varied):
+                new, sizes = self._merge(*self._characters.take(parts[varied]), keys[varied])[:2]
+                starts[varied], lengths[varied] = end + np.cumsum(sizes) - sizes, sizes
+                found.append(new)
+                end += len(new)
+        return np.concatenate(found), starts, lengths
+
+    def _skipped(self, keys: np.ndarray, merges: np.ndarray) -> np.ndarray:
+        return (words.mix(keys + merges * words.BASE) >> np.uint64(32)) < self.limit
+
+    def _merge(
+        self, codes: np.ndarray, sizes: np.ndarray, keys: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Segment words of `sizes` characters: their ids in a row, how many each has, and the word
+        and number of each merge. With `keys`, one for each word, some merges are skipped."""
+        part = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        ids = self.pieces.characters[codes]
+        piece = np.full(len(ids), -1, np.int64)  # what each symbol and the next make up
+        self._join(piece, np.arange(len(ids) - 1), part, place, ids, keys)
+        done, merges = [], [(part[:0], np.empty(0, np.uint32))]
+        while len(part):
+            first = np.flatnonzero(np.diff(part, prepend=-1))
+            score = np.where(piece >= 0, self.pieces.priority[piece], 0)
+            best = np.repeat(np.maximum.reduceat(score, first), np.diff(first, append=len(part)))
+            at = np.flatnonzero((score == best) & (best > 0))
+            at = at[np.diff(part[at], prepend=-1) > 0]
+            merges.append((part[at], _number(place[at], piece[at])))
+            ids[at] = piece[at]
+            keep = best > 0
+            done.append([x[~keep] for x in (part, place, ids, codes)])
+            keep[at + 1] = False
+            part, place, ids, codes, piece = (x[keep] for x in (part, place, ids, codes, piece))
+            at = np.cumsum(keep)[at] - 1
+            self._join(piece, np.concatenate([at, at[at > 0] - 1]), part, place, ids, keys)
+        part, place, ids, codes = (np.concatenate(c) for c in zip(*done)) if done else (part, place, ids, codes)
+        order = np.argsort(part, kind="stable")
+        return *self._with_bytes(part[order], ids[order], codes[order], len(sizes)), *(np.concatenate(c) for c in zip(*merges))
+
+    def _join(
+        self, piece: np.ndarray, at: np.ndarray, part: np.ndarray, place: np.ndarray, ids: np.ndarray, keys: np.ndarray | None
+    ) -> None:
+        """Set the piece that each symbol in `at` can be merged to with the next, or -1."""
         pieces = self.pieces
-        texts = [" " + t if first else t for t, first in zip(texts, (marks & np.uint64(1)).tolist())]
-        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-        part = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        place = np.arange(len(codes)) - np.searchsorted(part, part)
-        found = [(part, place, pieces.characters[codes], codes)]
-        done = []
-        while len(found[0][0]):
-            part, place, ids, codes = found.pop()
-            best = self._best_pairs(part, place, ids, marks)
-            active = np.isin(part, part[best])
-            merged, keep = ids.copy(), np.ones(len(ids), bool)
-            pair = ids[best].astype(np.int64) * pieces.size + ids[best + 1]
-            merged[best] = pieces.merged[np.searchsorted(pieces.pairs, pair)]
-            keep[best + 1] = False
-            done.append((part[~active], place[~active], ids[~active], codes[~active]))
-            keep &= active
-            found.append((part[keep], place[keep], merged[keep], codes[keep]))
-        part, place, ids, codes = (np.concatenate(c) for c in zip(*done)) if done else found[0]
-        order = np.lexsort((place, part))
-        return self._with_bytes(part[order], ids[order], codes[order], len(texts))
-
-    def _best_pairs(self, part: np.ndarray, place: np.ndarray, ids: np.ndarray, marks: np.ndarray) -> np.ndarray:
-        """The first symbol of the next merge of each part that has one left."""
-        pieces = self.pieces
-        at = np.flatnonzero((part[1:] == part[:-1]) & (ids[1:] >= 0) & (ids[:-1] >= 0))
+        piece[at] = -1
+        at = at[at < len(ids) - 1]
+        at = at[(part[at] == part[at + 1]) & (ids[at] >= 0) & (ids[at + 1] >= 0)]
         pair = ids[at].astype(np.int64) * pieces.size + ids[at + 1]
         entry = np.minimum(np.searchsorted(pieces.pairs, pair), len(pieces.pairs) - 1)
         hit = pieces.pairs[entry] == pair
-        at, piece = at[hit], pieces.merged[entry[hit]]
-        if self.limit:
-            key = (marks[part[at]] >> np.uint64(1)) + self.seed
-            key = words.mix(words.mix(key + place[at].astype(np.uint64)) + piece.astype(np.uint64))
-            taken = (key >> np.uint64(32)) >= self.limit
-            at, piece = at[taken], piece[taken]
-        order = np.lexsort((place[at], -pieces.priority[piece], part[at]))
-        at = at[order]
-        return at[np.concatenate([[True], part[at][1:] != part[at][:-1]])[: len(at)]]
+        at, merged = at[hit], pieces.merged[entry[hit]]
+        if keys is not None:
+            taken = ~self._skipped(keys[part[at]], _number(place[at], merged))
+            at, merged = at[taken], merged[taken]
+        piece[at] = merged
 
     def _with_bytes(self, part: np.ndarray, ids: np.ndarray, codes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Characters without a piece as the pieces of their bytes."""
@@ -137,6 +200,11 @@ class DropoutEncoder(PartEncoder):
         return out.astype(np.uint32), np.bincount(part, counts, n).astype(np.int64)
 
 
+def _number(place: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    """A 32-bit hash for the merge to a piece at a place in a word."""
+    return (words.mix(place.astype(np.uint64) << np.uint64(32) | piece.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+
+
 @functools.lru_cache(maxsize=2)
 def dropout_encoder(path: str, dropout: float, seed: int) -> DropoutEncoder:
     return DropoutEncoder(path, dropout, seed)

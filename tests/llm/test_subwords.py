@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -35,6 +37,14 @@ def test_dropout_varies_by_seed_and_place_and_decodes(spark):
     assert model.id_to_piece(everything) == list("▁all▁single")
 
 
+def test_each_occurrence_of_a_word_varies_by_itself():
+    model = SentencePieceProcessor(model_file=piece_model())
+    (ids,) = split(DropoutEncoder(piece_model(), 0.1, 0), [" ordinary" * 5000])
+    found = Counter(" ".join(model.id_to_piece(ids)).replace(" ▁", "\n▁").split("\n"))
+    assert len(found) > 20
+    assert found.most_common(1)[0][0] == "▁ordinary"
+
+
 @pytest.mark.parametrize("dropout", [0.0, 0.1, 0.9])
 def test_round_trip(spark, dropout):
     docs = spark.createDataFrame([*enumerate(ODD), (None, "no id"), (3, ODD[3])], "doc_id long, text string").selectExpr("*", "1 AS ids")
