@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from eventlens.llm import words
 from eventlens.llm.tables import stored
@@ -71,6 +71,17 @@ def _unpacked(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(kind) if data and offsets[-1] > offsets[0] else np.empty(0, kind)
 
 
+def _places(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(row, start) of all suffixes in a column of lists; each list item holds ascending starts, packed
+    as the steps between them."""
+    items = lists.flatten()
+    counts = pa.compute.binary_length(items).to_numpy() // 4
+    steps = _unpacked(items, np.int32).astype(np.int64)
+    sums = np.concatenate([[0], np.cumsum(steps)])
+    starts = sums[1:] - np.repeat(sums[np.cumsum(counts) - counts], counts)
+    return np.repeat(lists.value_parent_indices().to_numpy(), counts), starts
+
+
 def _dealt(texts: DataFrame, choose: Callable, length: int, buckets: int, low: int, high: int) -> DataFrame:
     """The suffixes that start where `choose` says, dealt out by their first `length` bytes to the
     buckets `low` to `high` - 1: (bucket, keys, texts, starts), the last three packed."""
@@ -111,8 +122,11 @@ def _sorted(suffixes: DataFrame, buckets: int) -> DataFrame:
             fresh = order[np.repeat(tied, np.diff(np.append(heads, len(keys)))) & ~told[order]]
             known, new = (keys[heads], texts[order[heads]], starts[order[heads]], tied | told[order[heads]]), []
             if len(fresh):
-                fresh = fresh[np.argsort(texts[fresh], kind="stable")]
-                found, (column,) = _packed(texts[fresh], starts[fresh])
+                fresh = fresh[np.lexsort((starts[fresh], texts[fresh]))]
+                steps = np.diff(starts[fresh], prepend=np.int32(0))
+                new_text = np.diff(texts[fresh], prepend=texts[fresh[:1]] - 1) != 0
+                steps[new_text] = starts[fresh][new_text]
+                found, (column,) = _packed(texts[fresh], steps)
                 yield pa.RecordBatch.from_arrays([pa.array(found), column], ["text_id", "starts"])
 
         for batch in batches:
@@ -158,9 +172,8 @@ def _before_ties(size: int) -> Callable:
     period = _period(size)
 
     def choose(offsets: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        ties = batch.column(2)
-        owner = np.repeat(ties.value_parent_indices().to_numpy(), pa.compute.binary_length(ties.flatten()).to_numpy() // 4)
-        places = offsets[owner] + _unpacked(ties.flatten(), np.int32)
+        owner, starts = _places(batch.column(2))
+        places = offsets[owner] + starts
         marks = np.zeros(offsets[-1] + 1, np.int32)
         np.add.at(marks, np.maximum(places - period + 1, offsets[owner]), 1)
         np.add.at(marks, places + 1, -1)
@@ -176,7 +189,7 @@ def _buckets(spark: SparkSession, suffixes: int) -> int:
 
 def repeated_strings(texts: DataFrame, size: int) -> DataFrame:
     """(text_id, starts): where strings of `size` bytes start in the distinct `texts` (text_id, text)
-    that also start anywhere else in them; starts is a list of packed 32-bit integers."""
+    that also start anywhere else in them, packed."""
     spark = texts.sparkSession
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     period = _period(size)
@@ -210,26 +223,27 @@ def cut_repeated_strings(docs: DataFrame, size: int = 400) -> DataFrame:
         raise ValueError(f"size must be at least {3 * min(COVERS)}")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     long = docs.select(text.alias("text")).where(F.octet_length("text") >= size)
-    texts = long.groupBy(F.xxhash64("text").alias("text_id")).agg(F.first("text").alias("text"), (F.count("*") > 1).alias("copied"))
+    texts = long.groupBy(F.xxhash64("text").alias("text_id")).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     texts = stored(texts, "distinct_texts")
-    starts = repeated_strings(texts.select("text_id", "text"), size)
-    found = texts.select("text_id", "copied").join(starts, "text_id", "left").where("copied OR starts IS NOT NULL")
-    found = found.select(F.col("text_id").alias("_id"), "copied", "starts")
-    found = stored(found, "cuts")
+    copies = texts.where("copies > 1").select("text_id", F.array(F.lit(0)).alias("begins"), F.array(F.octet_length("text")).alias("ends"))
+    inner = _spans(repeated_strings(texts.select("text_id", "text"), size), size).join(copies, "text_id", "left_anti")
+    cuts = stored(copies.unionByName(inner), "cuts").withColumnRenamed("text_id", "_id")
 
     made = ("text", "kept", "n_bytes", "n_removed", "n_spans")
     others = [c for c in docs.columns if c not in made]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), text.alias("text"))
-    rows = rows.join(found, F.xxhash64("text") == F.col("_id"), "left")
-    rows = rows.select("row", "text", F.coalesce("copied", F.lit(False)).alias("copied"), F.coalesce("starts", F.array().cast(ArrayType(BinaryType()))).alias("starts"))
+    rows = rows.join(cuts, F.xxhash64("text") == F.col("_id"), "left").select(
+        "row", "text", *[F.coalesce(c, F.array().cast("array<int>")).alias(c) for c in ("begins", "ends")]
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in _blocks(batch.column(1)):
                 part = batch.slice(first, len(offsets) - 1)
-                kept, removed, spans = _without(data, offsets, part.column(2), part.column(3), size)
+                kept, removed = _without(data, offsets, part.column(2), part.column(3))
+                spans = pa.compute.list_value_length(part.column(2)).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), kept, pa.array(np.diff(offsets)), pa.array(removed), pa.array(spans)],
+                    [part.column(0), kept, pa.array(np.diff(offsets)), pa.array(removed), spans],
                     ["row", "kept", "n_bytes", "n_removed", "n_spans"],
                 )
 
@@ -238,25 +252,36 @@ def cut_repeated_strings(docs: DataFrame, size: int = 400) -> DataFrame:
     return result.select(*[F.col("row")[c].alias(c) for c in others], *made[1:])
 
 
-def _without(
-    data: np.ndarray, offsets: np.ndarray, copied: pa.Array, starts: pa.Array, size: int
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """(bytes left, number removed, removed runs) of each text of a block."""
-    owner = np.repeat(starts.value_parent_indices().to_numpy(), pa.compute.binary_length(starts.flatten()).to_numpy() // 4)
-    places = offsets[owner] + _unpacked(starts.flatten(), np.int32)
-    whole = np.flatnonzero(copied.to_numpy(zero_copy_only=False))
-    edges = np.zeros(len(data) + 1, np.int32)
-    np.add.at(edges, np.concatenate([places, offsets[whole]]), 1)
-    np.add.at(edges, np.concatenate([places + size, offsets[whole + 1]]), -1)
-    gone = np.cumsum(edges[:-1]) > 0
+def _spans(found: DataFrame, size: int) -> DataFrame:
+    """The runs of bytes that strings of `size` bytes from the given starts cover: (text_id, begins, ends)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, starts = _places(batch.column(1))
+            order = np.lexsort((starts, owner))
+            owner, starts = owner[order], starts[order]
+            heads = np.ones(len(starts), bool)
+            heads[1:] = (np.diff(owner) != 0) | (np.diff(starts) > size)
+            limits = pa.array(np.searchsorted(owner[heads], np.arange(len(batch) + 1)).astype(np.int32))
+            ends = starts[np.append(heads[1:], True)] + size if len(starts) else starts
+            spans = [pa.ListArray.from_arrays(limits, pa.array(x.astype(np.int32))) for x in (starts[heads], ends)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *spans], ["text_id", "begins", "ends"])
+
+    return found.select("text_id", "starts").mapInArrow(run, "text_id long, begins array<int>, ends array<int>")
+
+
+def _without(data: np.ndarray, offsets: np.ndarray, begins: pa.Array, ends: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """(bytes left, number removed) of each text of a block."""
+    base = offsets[begins.value_parent_indices().to_numpy()]
+    edges = np.zeros(len(data) + 1, np.int8)
+    np.add.at(edges, base + begins.flatten().to_numpy(), 1)
+    np.add.at(edges, base + ends.flatten().to_numpy(), -1)
+    gone = np.cumsum(edges[:-1], dtype=np.int8) > 0
     before = np.concatenate([[0], np.cumsum(gone)])[offsets]
-    begins = gone & ~np.concatenate([[False], gone[:-1]])
-    begins[offsets[:-1][np.diff(offsets) > 0]] = gone[offsets[:-1][np.diff(offsets) > 0]]
-    spans = np.diff(np.concatenate([[0], np.cumsum(begins)])[offsets])
     kept = pa.Array.from_buffers(
         pa.binary(), len(offsets) - 1, [None, pa.py_buffer((offsets - before).astype(np.int32)), pa.py_buffer(data[~gone])]
     )
-    return kept, np.diff(before), spans
+    return kept, np.diff(before)
 
 
 def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
