@@ -20,8 +20,10 @@ import pyarrow as pa
 from eventlens.llm import words
 
 #: Parts that a worker remembers at a time.
-CACHE_SIZE = 600_000
+CACHE_SIZE = 1_500_000
 BLOCK_BYTES = 2 << 20
+#: Parts that are encoded at a time.
+SLICE = 1 << 15
 
 #: White space outside ASCII in UTF-8. Texts that hold any are encoded in one piece.
 _WIDE_SPACE = re.compile(
@@ -40,12 +42,23 @@ class PartEncoder:
 
     def __init__(self, cache_size: int = CACHE_SIZE):
         self.cache_size = cache_size
-        self._forget()
-
-    def _forget(self) -> None:
-        self._index: dict[int, int] = {}
+        self._hashes = np.empty(0, np.uint64)  # of all parts, in order
+        self._numbers = np.empty(0, np.int32)  # the part of each hash
+        self._used = np.empty(1 << 14, np.int32)  # the block that last had part i
         self._ids = np.empty(1 << 16, np.uint32)
         self._ends = np.zeros(1 << 14, np.int64)  # part i has the ids _ends[i] to _ends[i + 1]
+        self._count = self._block = 0
+
+    def _keep(self, parts: np.ndarray) -> None:
+        """Forget all other parts; those that stay are numbered anew in order."""
+        starts, lengths = self._ends[parts], self._ends[parts + 1] - self._ends[parts]
+        ends = np.cumsum(lengths)
+        self._ids = self._ids[np.arange(lengths.sum()) + np.repeat(starts - ends + lengths, lengths)]
+        self._ends, self._used, self._count = np.concatenate([[0], ends]), self._used[parts], len(parts)
+        numbers = np.full(len(self._numbers), -1, np.int32)
+        numbers[parts] = np.arange(len(parts))
+        numbers = numbers[self._numbers]
+        self._hashes, self._numbers = self._hashes[numbers >= 0], numbers[numbers >= 0]
 
     def encode(
         self, column: pa.Array, end_id: int | None = None, seeds: np.ndarray | None = None
@@ -109,30 +122,49 @@ class PartEncoder:
     def _look_up(self, data: np.ndarray, cuts: np.ndarray, hashes: np.ndarray, marks: np.ndarray | None) -> np.ndarray:
         """The number of each part in the cache, after encoding those that are new."""
         codes, distinct = pd.factorize(hashes)
-        if len(self._index) + len(distinct) > self.cache_size:
-            self._forget()
-        numbers = [self._index.get(h, -1) for h in distinct.tolist()]
-        numbers = np.array(numbers, np.int64)
+        self._block += 1
+        numbers = self._find(distinct)
+        known, new = len(self._hashes), np.count_nonzero(numbers < 0)
+        if known and known + new > self.cache_size:
+            # Keep the half that was used last, and all that this block has.
+            last = np.partition(self._used[:known], known // 2)[known // 2]
+            self._keep(np.flatnonzero(self._used[:known] >= last))
+            numbers = self._find(distinct)
         new = np.flatnonzero(numbers < 0)
         if len(new):
             first = np.empty(len(distinct), np.int64)
             first[codes[::-1]] = np.arange(len(codes))[::-1]
             raw = data.tobytes()
-            at = first[new]
-            texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts[at].tolist(), cuts[at + 1].tolist())]
-            numbers[new] = self._add(distinct[new].tolist(), *self._encode_parts(texts, None if marks is None else marks[at]))
+            for i in range(0, len(new), SLICE):
+                part = new[i : i + SLICE]
+                at = first[part]
+                texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts[at].tolist(), cuts[at + 1].tolist())]
+                numbers[part] = self._add(*self._encode_parts(texts, None if marks is None else marks[at]))
+            order = new[np.argsort(distinct[new])]
+            at = np.searchsorted(self._hashes, distinct[order])
+            self._hashes, self._numbers = (np.insert(x, at, y[order]) for x, y in ((self._hashes, distinct), (self._numbers, numbers)))
         return numbers[codes]
 
-    def _add(self, hashes: list[int], ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        known = len(self._index)
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each part that is known, else -1."""
+        numbers = np.full(len(hashes), -1, np.int64)
+        if len(self._hashes):
+            order = np.argsort(hashes)  # neighbours are looked up in neighbouring memory
+            at = np.minimum(np.searchsorted(self._hashes, hashes[order]), len(self._hashes) - 1)
+            hit = self._hashes[at] == hashes[order]
+            numbers[order[hit]] = self._numbers[at[hit]]
+            self._used[numbers[order[hit]]] = self._block
+        return numbers
+
+    def _add(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        known, self._count = self._count, self._count + len(lengths)
         ends = self._ends[known] + np.cumsum(lengths)
-        self._ends = room(self._ends, known + len(hashes) + 1)
+        self._ends, self._used = room(self._ends, self._count + 1), room(self._used, self._count)
         self._ids = room(self._ids, int(ends[-1]))
         self._ids[self._ends[known] : ends[-1]] = ids
-        self._ends[known + 1 : known + 1 + len(hashes)] = ends
-        numbers = np.arange(known, known + len(hashes))
-        self._index.update(zip(hashes, numbers.tolist()))
-        return numbers
+        self._ends[known + 1 : self._count + 1] = ends
+        self._used[known : self._count] = self._block
+        return np.arange(known, self._count)
 
 
 class Encoder(PartEncoder):

@@ -75,6 +75,11 @@ class Lists:
         self.ends[self.count + 1 : self.count + 1 + len(lengths)] = ends
         self.count += len(lengths)
 
+    def keep(self, rows: np.ndarray) -> None:
+        """Forget all other lists; those that stay are numbered anew in order."""
+        values, lengths = self.take(rows)
+        self.values, self.ends, self.count = values, np.concatenate([[0], np.cumsum(lengths)]), len(rows)
+
     def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of some lists in a row, and how many each has."""
         starts, lengths = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
@@ -94,12 +99,15 @@ class DropoutEncoder(PartEncoder):
 
     def __init__(self, path: str, dropout: float, seed: int, cache_size: int = CACHE_SIZE):
         super().__init__(cache_size)
+        self._characters, self._merges = Lists(np.uint32), Lists(np.uint32)
         self.pieces, self.seed = Pieces(path), words.mix(np.array([seed % (1 << 64)], np.uint64))
         self.limit = np.uint64(int(dropout * (1 << 32)))
 
-    def _forget(self) -> None:
-        super()._forget()
-        self._characters, self._merges = Lists(np.uint32), Lists(np.uint32)
+    def _keep(self, parts: np.ndarray) -> None:
+        super()._keep(parts)
+        if self.limit:
+            for lists in (self._characters, self._merges):
+                lists.keep(parts)
 
     @staticmethod
     def _cuts(block: words.Block) -> np.ndarray:
@@ -127,7 +135,7 @@ class DropoutEncoder(PartEncoder):
             return ids, starts, lengths
         text = np.searchsorted(block.offsets, cuts, "right") - 1
         keys = words.mix(words.mix(seeds.astype(np.uint64) + self.seed)[text] + (cuts - block.offsets[text]).astype(np.uint64))
-        end = self._ends[len(self._index)]
+        end = self._ends[self._count]
         found = [ids[:end]]
         for i in range(0, len(parts), SLICE):
             merges, count = self._merges.take(parts[i : i + SLICE])
@@ -221,37 +229,56 @@ def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) ->
     null doc_id counts as 0. An empty table gives no rows; other columns are left out.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = dropout_encoder(model, dropout, seed)
-        for batch in batches:
-            seeds = pa.compute.fill_null(batch.column(0), 0).to_numpy()
-            for first, ids, bounds in encoder.encode(batch.column(1), seeds=seeds):
-                n = len(bounds) - 1
-                limits = (bounds * 4).astype(np.int32)
-                column = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(limits), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([*(c.slice(first, n) for c in batch.columns), column], ["doc_id", "text", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, text string, ids binary")
+    run = lambda batches: _encoded(batches, dropout_encoder(model, dropout, seed))
+    return _texts(docs).mapInArrow(run, ENCODED)
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """All columns of `encoded`, with `decoded`: the text that `ids` stand for."""
+    encoded = encoded.drop("decoded")
+    run = lambda batches: _decoded(batches, dropout_encoder(model, 0.0, 0).pieces)
+    return encoded.mapInArrow(run, encoded.withColumn("decoded", F.lit("")).schema)
+
+
+def encode_and_decode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+    """What :func:`decode` makes of the result of :func:`encode`, by workers that load the model once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = dropout_encoder(model, 0.0, 0).pieces
-        for batch in batches:
-            column = pa.compute.fill_null(batch.column("ids"), b"")
-            sizes = pa.compute.binary_length(column).to_numpy().astype(np.int64)
-            for rows in np.array_split(np.arange(len(batch)), max(1, int(sizes.sum() >> 22))):
-                if not len(rows):
-                    continue
-                part = column.slice(rows[0], len(rows))
-                ids = np.frombuffer(b"".join(x.as_buffer() for x in part), "<u4")
-                texts = pieces.decode(ids, np.concatenate([[0], np.cumsum(sizes[rows] // 4)]))
-                kept = batch.slice(rows[0], len(rows))
-                yield pa.RecordBatch.from_arrays([*kept.columns, texts], [*batch.schema.names, "decoded"])
-
-    return encoded.drop("decoded").mapInArrow(run, encoded.drop("decoded").withColumn("decoded", F.lit("")).schema)
+        encoder = dropout_encoder(model, dropout, seed)
+        return _decoded(_encoded(batches, encoder), encoder.pieces)
+
+    return _texts(docs).mapInArrow(run, f"{ENCODED}, decoded string")
+
+
+ENCODED = "doc_id long, text string, ids binary"
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: DropoutEncoder) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        seeds = pa.compute.fill_null(batch.column(0), 0).to_numpy()
+        for first, ids, bounds in encoder.encode(batch.column(1), seeds=seeds):
+            n = len(bounds) - 1
+            limits = (bounds * 4).astype(np.int32)
+            column = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(limits), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([*(c.slice(first, n) for c in batch.columns), column], ["doc_id", "text", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        column = pa.compute.fill_null(batch.column("ids"), b"")
+        sizes = pa.compute.binary_length(column).to_numpy().astype(np.int64)
+        for rows in np.array_split(np.arange(len(batch)), max(1, int(sizes.sum() >> 22))):
+            if not len(rows):
+                continue
+            part = column.slice(rows[0], len(rows))
+            ids = np.frombuffer(b"".join(x.as_buffer() for x in part), "<u4")
+            texts = pieces.decode(ids, np.concatenate([[0], np.cumsum(sizes[rows] // 4)]))
+            kept = batch.slice(rows[0], len(rows))
+            yield pa.RecordBatch.from_arrays([*kept.columns, texts], [*batch.schema.names, "decoded"])
 
 
 def piece_model() -> str:
@@ -261,6 +288,6 @@ def piece_model() -> str:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Segment all `documents` with a tenth of the merges skipped, and decode them again."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = decode(encode(docs, piece_model()), piece_model())
+    found = encode_and_decode(docs, piece_model())
     same = F.coalesce("text", F.lit("")) == F.col("decoded")
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), same.alias("lossless"))
