@@ -9,9 +9,11 @@ and restarts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
 from eventlens.functions.text import ascii_case_equals
 from eventlens.operators import parse
@@ -23,19 +25,19 @@ from eventlens.plans import words as _words
 from eventlens.session import run_dir, use_utc
 from eventlens.sinks.upsert import UpsertLog
 from eventlens.sources.tables import SCHEMAS, FileCheck, table_path
-from eventlens.streaming import jobs
+from eventlens.streaming import jobs, ordered
+
+
+def _pattern(folder: str, name: str) -> str:
+    """The table, whether it is one Parquet file or a folder of part files. A stream's source must be a
+    folder or a pattern, so the name's last letter is a pattern."""
+    return f"{folder}/{name}.parque[t]"
 
 
 def _stream(spark: SparkSession, folder: str, name: str, max_files: int = 1000) -> DataFrame:
-    """Stream of the table ``name`` of ``folder``, whether it is one Parquet file or a folder of
-    part files; a micro-batch takes at most ``max_files`` of them."""
+    """Stream of the table ``name`` of ``folder``; a micro-batch takes at most ``max_files`` of its files."""
     use_utc(spark)
-    # A stream's source must be a folder or a pattern, so the name's last letter is a pattern.
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(f"{folder}/{name}.parque[t]")
-    )
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(_pattern(folder, name))
 
 
 def _run(query) -> None:
@@ -65,38 +67,76 @@ def keyed_sum_stream(spark: SparkSession, folder: str) -> DataFrame:
     return log.read(spark).select("key", "total", "rows")
 
 
-def running_sum_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Every keyed record with its key's running total, from checkpointed per-key state."""
-    jobs.use_rocksdb_state(spark)
-    return _append_job(spark, jobs.running_total_stream(_stream(spark, folder, "keyed_values")), "running_sum_stream")
+def _in_order(spark: SparkSession, folder: str, name: str, make_step: Callable[[str, str], ordered.Step], max_files: int = 1000) -> str:
+    """Stream a table in the order of ``seq`` through ``make_step(out, state)``; returns the run's folder."""
+    base = run_dir(spark, f"{name}_in_order")
+    starts = ordered.file_starts(spark.read.schema(SCHEMAS[name]).parquet(_pattern(folder, name)), "seq")
+    records = ordered.with_file(_stream(spark, folder, name, max_files))
+    step = make_step(f"{base}/out", f"{base}/state")
+    _run(ordered.start_in_order(records, "seq", starts, step, f"{base}/state", f"{base}/checkpoint"))
+    return base
+
+
+def running_sum_stream(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
+    """Every keyed record with its key's running total."""
+    base = _in_order(spark, folder, "keyed_values", ordered.running_totals, max_files)
+    return jobs.read_batch_folders(spark, f"{base}/out", "seq LONG, key LONG, value LONG, running_total LONG")
 
 
-def keyed_average_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _averages(spark: SparkSession, folder: str, n: int, max_files: int) -> DataFrame:
+    def counted(out: str, state: str) -> ordered.Step:
+        step = ordered.blocks("key", n, ["value"], "seq", out, state)
+        return lambda ready, number: step(ready.where("value IS NOT NULL"), number)
+
+    base = _in_order(spark, folder, "keyed_values", counted, max_files)
+    blocks = ordered.full_blocks(spark, f"{base}/out", "key LONG, block_no LONG, items ARRAY<STRUCT<seq: LONG, value: LONG>>")
+    total = F.aggregate("items.value", F.lit(0).cast("long"), lambda sum, value: sum + value)
+    return blocks.select("key", "block_no", (total.cast("double") / n).alias("avg_value"))
+
+
+def keyed_average_stream(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
     """Averages of every three consecutive values per key as records stream in."""
-    jobs.use_rocksdb_state(spark)
-    return _append_job(spark, jobs.block_average_stream(_stream(spark, folder, "keyed_values"), 3),
-                       "keyed_average_stream")
+    return _averages(spark, folder, 3, max_files)
 
 
-def count_window_avg_stream(spark: SparkSession, folder: str) -> DataFrame:
+def count_window_avg_stream(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
     """Averages of every fifty consecutive values per key as records stream in."""
-    jobs.use_rocksdb_state(spark)
-    return _append_job(spark, jobs.block_average_stream(_stream(spark, folder, "keyed_values"), 50),
-                       "count_window_avg_stream")
+    return _averages(spark, folder, 50, max_files)
 
 
-def fixed_size_batches_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _batches(spark: SparkSession, folder: str, n: int, max_files: int) -> DataFrame:
+    step = lambda out, state: ordered.blocks("lane", n, ["name", "value"], "seq", out, state)
+    base = _in_order(spark, folder, "named_values", step, max_files)
+    schema = "lane INT, block_no LONG, items ARRAY<STRUCT<seq: LONG, name: STRING, value: INT>>"
+    return ordered.full_blocks(spark, f"{base}/out", schema).withColumnRenamed("block_no", "batch_no")
+
+
+def fixed_size_batches_stream(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
     """Per lane, batches of one hundred named records as they stream in."""
-    jobs.use_rocksdb_state(spark)
-    return _append_job(spark, jobs.fixed_batches_stream(_stream(spark, folder, "named_values"), 100),
-                       "fixed_size_batches_stream")
+    return _batches(spark, folder, 100, max_files)
 
 
-def batched_delivery_stream(spark: SparkSession, folder: str) -> DataFrame:
+def batched_delivery_stream(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
     """Per lane, batches of two named records as they stream in."""
-    jobs.use_rocksdb_state(spark)
-    return _append_job(spark, jobs.fixed_batches_stream(_stream(spark, folder, "named_values"), 2),
-                       "batched_delivery_stream")
+    return _batches(spark, folder, 2, max_files)
+
+
+def late_events_stream(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
+    """Every behaviour record with its hour and whether it came after that hour was closed by a
+    10-second watermark; late records go to a table of their own."""
+    step = lambda out, state: ordered.late_rows(f"{out}/in_time", f"{out}/late", state)
+    base = _in_order(spark, folder, "behavior_events", step, max_files)
+    schema = StructType([*SCHEMAS["behavior_events"], StructField("window_end", TimestampType()), StructField("late", BooleanType())])
+    parts = [jobs.read_batch_folders(spark, f"{base}/out/{part}", schema) for part in ("in_time", "late")]
+    return parts[0].unionByName(parts[1])
+
+
+def running_distinct_stream(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
+    """Every page view that is not late, with its hour's running count of distinct bitmap positions."""
+    view = ascii_case_equals("behavior", "P") & F.col("user_id").isNotNull()
+    step = lambda out, state: ordered.running_distinct(view, out, state)
+    base = _in_order(spark, folder, "behavior_events", step, max_files)
+    return jobs.read_batch_folders(spark, f"{base}/out", "seq LONG, window_end STRING, uv LONG")
 
 
 def windowed_count_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,14 +201,6 @@ def live_unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
     return log.read(spark).select("window_end", "uv")
 
 
-def running_distinct_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page view with its hour's running count of distinct bitmap positions, streamed."""
-    jobs.use_rocksdb_state(spark)
-    events = _stream(spark, folder, "behavior_events")
-    views = events.where(ascii_case_equals("behavior", "P") & F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    return _append_job(spark, jobs.running_distinct_stream(views, "seq"), "running_distinct_stream")
-
-
 def _parse_stream(spark: SparkSession, folder: str, table: str, kind: str, job: str) -> DataFrame:
     base = run_dir(spark, job)
     _run(jobs.start_parse(_stream(spark, folder, table), kind, base, f"{base}/checkpoint"))
@@ -198,8 +230,14 @@ PARSE_BEHAVIOR_LOG_STREAM_SQL = _logs.PARSE_BEHAVIOR_LOG_SQL
 PARSE_ACCESS_LOG_STREAM_SQL = _logs.PARSE_ACCESS_LOG_SQL
 READ_RECORDS_STREAM_SQL = _behavior.READ_RECORDS_SQL
 UNIQUE_EVENTS_STREAM_SQL = "SELECT DISTINCT ON (seq) * FROM behavior_events"
-# In one micro-batch nothing is behind the watermark, so every page view gets its count.
-RUNNING_DISTINCT_STREAM_SQL = _visitors.RUNNING_DISTINCT_SQL
+# Records with a time as the table form judges them, and all others.
+LATE_EVENTS_STREAM_SQL = f"""WITH {_behavior.JUDGED_ROWS_SQL}
+SELECT seq, user_id, product_id, category_id, behavior, ts, session_id, window_end, late FROM judged
+UNION ALL SELECT *, NULL, NULL FROM behavior_events WHERE ts IS NULL"""
+# The running counts of the table form, over records that are not late.
+RUNNING_DISTINCT_STREAM_SQL = _visitors.RUNNING_DISTINCT_SQL.replace(
+    "FROM behavior_events WHERE", "FROM judged WHERE NOT late AND", 1
+).replace("WITH ", f"WITH {_behavior.JUDGED_ROWS_SQL}, ", 1)
 
 # Per lane, batches of two in seq order; an incomplete last batch is held back.
 BATCHED_DELIVERY_STREAM_SQL = """
@@ -213,6 +251,6 @@ def hot_pages_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Top three urls per 10-minute window sliding by 5 seconds from streaming access-log lines."""
     base = run_dir(spark, "hot_pages_stream")
     requests = parse.parse_access_log(_stream(spark, folder, "access_lines"))
-    ranking = jobs.top_n_sliding_stream(requests, "url", "10 minutes", "5 seconds", 3, "10 seconds")
-    _run(jobs.start_append(ranking, f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.schema(ranking.schema).parquet(f"{base}/out")
+    counts = jobs.sliding_counts_stream(requests, "url", "10 minutes", "5 seconds", "10 seconds")
+    _run(jobs.start_top_n(counts, "url", 3, f"{base}/out", f"{base}/checkpoint"))
+    return jobs.read_batch_folders(spark, f"{base}/out", "window_end_ms LONG, rnk INT, url STRING, views LONG")

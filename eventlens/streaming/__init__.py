@@ -1,10 +1,9 @@
 """Structured Streaming forms of the jobs.
 
 Windowed counts and distinct counts use Spark's own stateful aggregation with event-time
-watermarks (append mode, chained aggregations for distinct counts). Per-key order-dependent
-work (running totals, count blocks, fixed-size batches) uses ``transformWithStateInPandas``
-with checkpointed value and list state. Tables of latest values per key are kept with
+watermarks (append mode, chained aggregations for distinct counts). Results that depend on the
+order of rows (running totals, blocks, batches, lateness) are worked out per micro-batch by the
+table operators, with what earlier batches came to in small versioned tables
+(:mod:`eventlens.streaming.ordered`). Tables of latest values per key are kept with
 ``foreachBatch`` into a replay-safe :class:`eventlens.sinks.upsert.UpsertLog`.
-
-Order inside a key is: micro-batch first, then the order column inside the micro-batch.
 """

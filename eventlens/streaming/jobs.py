@@ -9,6 +9,7 @@ lives in the checkpoint.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -20,23 +21,17 @@ from eventlens.functions.hashing import bitmap_offset
 from eventlens.functions.text import ascii_case_equals
 from eventlens.functions.timefmt import epoch_millis, window_end_text
 from eventlens.operators.parse import malformed_behavior_lines, parse_behavior_log
+from eventlens.operators.ranking import top_n_per_window
+from eventlens.operators.windows import duration_seconds
 from eventlens.sinks.upsert import UpsertLog
 from eventlens.sources.lines import number_lines
-from eventlens.streaming.processors import (
-    BLOCK_AVERAGE_SCHEMA,
-    RUNNING_TOTAL_SCHEMA,
-    BlockAverages,
-    FixedBatches,
-    RunningDistinct,
-    RunningTotal,
-)
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed state in RocksDB: needed by ``transformWithStateInPandas``, and it spills."""
+    """Keyed state in RocksDB, which spills to disk instead of holding all keys on the heap."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
@@ -258,117 +253,32 @@ def start_lines(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None
     return _start(raw.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-# ---- per-key ordered state ----------------------------------------------------------------
-
-def running_total_stream(records: DataFrame) -> DataFrame:
-    """Every counted record with its key's running total (state carries the total)."""
-    kept = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    return kept.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=RunningTotal(), outputStructType=RUNNING_TOTAL_SCHEMA, outputMode="Append",
-        timeMode="None",
-    )
-
-
-def block_average_stream(records: DataFrame, n: int) -> DataFrame:
-    """Averages of every ``n`` consecutive values per key, emitted when a block completes."""
-    kept = records.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("seq", "key", "value")
-    return kept.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=BlockAverages(n), outputStructType=BLOCK_AVERAGE_SCHEMA, outputMode="Append",
-        timeMode="None",
-    )
-
-
-def fixed_batches_stream(records: DataFrame, n: int, lane: str = "lane") -> DataFrame:
-    """Per lane, batches of ``n`` records delivered when their last record arrives."""
-    schema = f"{lane} INT, batch_no LONG, items ARRAY<STRUCT<seq: BIGINT, name: STRING, value: INT>>"
-    return records.select(lane, "seq", "name", "value").groupBy(lane).transformWithStateInPandas(
-        statefulProcessor=FixedBatches(n, lane), outputStructType=schema, outputMode="Append", timeMode="None",
-    )
-
-
-
 # ---- sliding-window rankings --------------------------------------------------------------
 
-def top_n_sliding_stream(
-    requests: DataFrame,
-    key: str = "url",
-    size: str = "10 minutes",
-    slide: str = "5 seconds",
-    n: int = 3,
-    delay: str = "10 seconds",
-    shards: int = 16,
+def sliding_counts_stream(
+    requests: DataFrame, key: str = "url", size: str = "10 minutes", slide: str = "5 seconds", delay: str = "10 seconds"
 ) -> DataFrame:
-    """Top ``n`` keys per sliding window, emitted once the watermark closes the window.
-
-    Three chained aggregations in append mode: counts per pane (``gcd(size, slide)``),
-    pane counts summed into sliding windows, and per window the ``n`` largest
-    (views desc, key asc). The last step first keeps the top ``n`` per (window, hash
-    shard of the key) and then merges the shards, so no state holds all keys of a window
-    in one list. Output: window_end_ms, rnk, key, views.
-    """
-    import math
+    """Rows per (sliding window, key) once the watermark closes the window: window_end_ms, key, views.
 
-    from eventlens.operators.windows import duration_seconds
-
-    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
-    pane = f"{math.gcd(size_s, slide_s)} seconds"
-    marked = requests.withWatermark("ts", delay)
-    panes = marked.groupBy(F.window("ts", pane).alias("pane"), key).agg(F.count(F.lit(1)).alias("_c"))
-    windows = panes.groupBy(F.window(F.window_time("pane"), size, slide).alias("window"), key).agg(
-        F.sum("_c").alias("views")
-    )
-    ranked_struct = F.struct((-F.col("views")).alias("neg_views"), F.col(key).alias("key"))
-    shard_top = windows.groupBy("window", F.pmod(F.hash(key), F.lit(shards)).alias("_shard")).agg(
-        F.slice(F.sort_array(F.collect_list(ranked_struct)), 1, n).alias("_top")
-    )
-    merged = shard_top.groupBy("window").agg(
-        F.slice(F.sort_array(F.flatten(F.collect_list("_top"))), 1, n).alias("_top")
-    )
-    exploded = merged.select(
-        epoch_millis(F.col("window.end")).alias("window_end_ms"), F.posexplode("_top").alias("_pos", "_item")
-    )
-    return exploded.select(
-        "window_end_ms",
-        (F.col("_pos") + 1).cast("int").alias("rnk"),
-        F.col("_item.key").alias(key),
-        (-F.col("_item.neg_views")).alias("views"),
-    )
+    Rows are counted per pane (``gcd(size, slide)``) and panes summed into windows, in two
+    chained aggregations."""
+    pane = f"{math.gcd(duration_seconds(size), duration_seconds(slide))} seconds"
+    panes = requests.withWatermark("ts", delay).groupBy(F.window("ts", pane).alias("pane"), key).agg(F.count(F.lit(1)).alias("_c"))
+    windows = panes.groupBy(F.window(F.window_time("pane"), size, slide).alias("window"), key).agg(F.sum("_c").alias("views"))
+    return windows.select(epoch_millis(F.col("window.end")).alias("window_end_ms"), key, "views")
 
 
-# ---- per-event running distinct counts ----------------------------------------------------
+def start_top_n(counts: DataFrame, key: str, n: int, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The ``n`` largest ``views`` of each closed window, to ``out``: window_end_ms, rnk, key, views.
 
-def running_distinct_stream(
-    views: DataFrame,
-    order: str = "seq",
-    size: str = "1 hour",
-    delay: str = "10 seconds",
-    bits: int = 28,
-    seed: int = 77,
-) -> DataFrame:
-    """Every page view with its window's running count of distinct bitmap offsets.
+    A window's counts all come in the micro-batch in which the watermark closes it, so each
+    micro-batch is ranked by itself, like a table, and no list of a window's keys is ever built."""
 
-    Keyed by window; rows behind the watermark (largest time seen minus ``delay``) are
-    dropped by Spark's event-time mode, and a window's state is freed once the watermark
-    passes its end plus ``delay``. Output: order, window_end (text), uv.
-    """
-    from eventlens.operators.windows import duration_seconds
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ranked = top_n_per_window(batch, "window_end_ms", key, "views", n)
+        ranked.select("window_end_ms", "rnk", key, "views").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    marked = views.withWatermark("ts", delay)
-    pairs = marked.select(
-        F.col(order).cast("bigint").alias(order),
-        "ts",
-        epoch_millis(F.window("ts", size).end).alias("window_end_ms"),
-        bitmap_offset("user_id", bits, seed).alias("offset"),
-    )
-    counted = pairs.groupBy("window_end_ms").transformWithStateInPandas(
-        statefulProcessor=RunningDistinct(order, duration_seconds(delay) * 1000),
-        outputStructType=f"{order} LONG, window_end_ms LONG, uv LONG",
-        outputMode="Append",
-        timeMode="EventTime",
-    )
-    return counted.select(
-        order, window_end_text(F.timestamp_millis("window_end_ms")).alias("window_end"), "uv"
-    )
+    return _start(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
 
 
 # ---- text output --------------------------------------------------------------------------

@@ -6,12 +6,10 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
-
-from eventlens.operators import ordered, parse
+from eventlens.operators import parse
 from eventlens.sinks.upsert import UpsertLog
-from eventlens.sources.tables import BEHAVIOR_EVENTS, KEYED_VALUES, NAMED_VALUES, WORD_LINES
+from eventlens.sources.tables import BEHAVIOR_EVENTS, WORD_LINES
 from eventlens.streaming import jobs
 
 _T0 = 1_700_000_000
@@ -28,69 +26,10 @@ def _stream(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-def _keyed(rows):
-    cols = list(zip(*rows)) if rows else [[], [], []]
-    return pa.table({"seq": pa.array(cols[0], pa.int64()), "key": pa.array(cols[1], pa.int64()),
-                     "value": pa.array(cols[2], pa.int64())})
-
-
-KEYED = [(1, 1, 3), (2, 1, 7), (3, 2, 4), (4, 1, 5), (5, 2, 2), (6, 2, 6), (7, 1, 9), (8, 2, None),
-         (9, None, 1), (10, 1, 4), (10, 1, 4), (11, 3, 1)]
-
-
 def _run(query):
     query.awaitTermination()
 
 
-def test_block_averages_survive_restart(spark, scratch):
-    jobs.use_rocksdb_state(spark)
-    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
-    _write(src, 0, _keyed(KEYED[:2]))
-    _write(src, 1, _keyed(KEYED[2:5]))
-    _run(jobs.start_append(jobs.block_average_stream(_stream(spark, src, KEYED_VALUES), 3), out, ck))
-    _write(src, 2, _keyed(KEYED[5:]))
-    _run(jobs.start_append(jobs.block_average_stream(_stream(spark, src, KEYED_VALUES), 3), out, ck))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    table = spark.createDataFrame(KEYED, KEYED_VALUES)
-    assert got == sorted(tuple(r) for r in ordered.count_blocks(table, n=3).collect())
-    assert got == [(1, 0, 5.0), (1, 1, 17 / 3), (2, 0, 4.0)]
-
-
-def test_running_totals_survive_restart(spark, scratch):
-    jobs.use_rocksdb_state(spark)
-    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
-    _write(src, 0, _keyed(KEYED[:4]))
-    _run(jobs.start_append(jobs.running_total_stream(_stream(spark, src, KEYED_VALUES)), out, ck))
-    _write(src, 1, _keyed(KEYED[4:]))
-    _run(jobs.start_append(jobs.running_total_stream(_stream(spark, src, KEYED_VALUES)), out, ck))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    table = spark.createDataFrame(KEYED, KEYED_VALUES)
-    want = ordered.running_total(table).select("seq", "key", "value", "running_total")
-    assert got == sorted(tuple(r) for r in want.collect())
-
-
-def _named(rows):
-    cols = list(zip(*rows))
-    return pa.table({"seq": pa.array(cols[0], pa.int64()), "lane": pa.array(cols[1], pa.int32()),
-                     "name": pa.array(cols[2], pa.string()), "value": pa.array(cols[3], pa.int32())})
-
-
-def test_fixed_batches_survive_restart(spark, scratch):
-    jobs.use_rocksdb_state(spark)
-    rows = [(i, i % 3, None if i == 4 else f"n{i}", None if i == 5 else i) for i in range(1, 30)]
-    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
-    _write(src, 0, _named(rows[:7]))
-    _run(jobs.start_append(jobs.fixed_batches_stream(_stream(spark, src, NAMED_VALUES), 4), out, ck))
-    _write(src, 1, _named(rows[7:19]))
-    _write(src, 2, _named(rows[19:]))
-    _run(jobs.start_append(jobs.fixed_batches_stream(_stream(spark, src, NAMED_VALUES), 4), out, ck))
-    got = sorted((r.lane, r.batch_no, [tuple(i) for i in r["items"]]) for r in spark.read.parquet(out).collect())
-    table = spark.createDataFrame(rows, NAMED_VALUES)
-    want = ordered.fixed_size_batches(table, 4, lane="lane")
-    assert got == sorted((r.lane, r.batch_no, [tuple(i) for i in r["items"]]) for r in want.collect())
-    assert len(got) == 6
-
-
 def test_word_counts_survive_restart(spark, scratch):
     lines = [(1, "a,b,a"), (2, "a,,b,,"), (3, None), (4, ",,"), (5, ""), (6, "b, b")]
     table = pa.table({"seq": pa.array([s for s, _ in lines], pa.int64()),
@@ -198,8 +137,8 @@ def test_sliding_top_pages_stream_equals_table_on_closed_windows(spark, scratch)
     _write(src, 1, table.slice(4))
     schema = "line_id long, file_name string, line string"
     requests = parse.parse_access_log(_stream(spark, src, schema))
-    _run(jobs.start_append(jobs.top_n_sliding_stream(requests), f"{scratch}/out", f"{scratch}/ck"))
-    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    _run(jobs.start_top_n(jobs.sliding_counts_stream(requests), "url", 3, f"{scratch}/out", f"{scratch}/ck"))
+    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").drop("batch").collect())
     lines = spark.createDataFrame([(i, t) for i, t in enumerate(ACCESS)], "line_id long, line string")
     closed = top_urls(parse.parse_access_log(lines), "10 minutes", "5 seconds", 3).where(
         "window_end_ms <= unix_millis(timestamp'2015-05-17 10:59:50')"
@@ -208,31 +147,6 @@ def test_sliding_top_pages_stream_equals_table_on_closed_windows(spark, scratch)
     assert len(streamed) == 361
 
 
-def test_running_distinct_stream_survives_restart(spark, scratch):
-    from eventlens.functions import bitmap_offset
-    from eventlens.operators import distinct
-
-    jobs.use_rocksdb_state(spark)
-    # made-up page views in time order; users 104502 and 4250050 share a bitmap position
-    rows = [(100, 1), (110, 2), (120, 1), (130, 104502), (140, 4250050), (3700, 5), (3710, 6), (3720, 5)]
-    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
-    _write(src, 0, _events(rows[:3]))
-    _run(jobs.start_append(jobs.running_distinct_stream(_stream(spark, src, BEHAVIOR_EVENTS)), out, ck))
-    more = _events(rows[3:]).set_column(0, "seq", pa.array(range(3, len(rows)), pa.int64()))
-    _write(src, 1, more)
-    _run(jobs.start_append(jobs.running_distinct_stream(_stream(spark, src, BEHAVIOR_EVENTS)), out, ck))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    table = spark.createDataFrame(
-        [(i, u, 1, 1, "P", dt.datetime.fromtimestamp(t, dt.timezone.utc), "s") for i, (t, u) in enumerate(rows)],
-        BEHAVIOR_EVENTS,
-    ).select("seq", F.window("ts", "1 hour").end.alias("w"), bitmap_offset("user_id").alias("o"))
-    want = distinct.running_distinct(table, "w", "o", "seq").select(
-        "seq", F.date_format("w", "yyyy-MM-dd HH:mm:ss.S").alias("window_end"), "uv"
-    )
-    assert got == sorted(tuple(r) for r in want.collect())
-    assert [uv for _, _, uv in got] == [1, 2, 2, 3, 3, 1, 2, 2]
-
-
 def test_rendered_lines_stream_to_text_files(spark, scratch):
     src = f"{scratch}/in"
     _write(src, 0, _events(LATE_BATCHES[0]))
