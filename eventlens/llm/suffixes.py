@@ -71,17 +71,6 @@ def _unpacked(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(kind) if data and offsets[-1] > offsets[0] else np.empty(0, kind)
 
 
-def _places(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(row, start) of all suffixes in a column of lists; each list item holds ascending starts, packed
-    as the steps between them."""
-    items = lists.flatten()
-    counts = pa.compute.binary_length(items).to_numpy() // 4
-    steps = _unpacked(items, np.int32).astype(np.int64)
-    sums = np.concatenate([[0], np.cumsum(steps)])
-    starts = sums[1:] - np.repeat(sums[np.cumsum(counts) - counts], counts)
-    return np.repeat(lists.value_parent_indices().to_numpy(), counts), starts
-
-
 def _dealt(texts: DataFrame, choose: Callable, length: int, buckets: int, low: int, high: int) -> DataFrame:
     """The suffixes that start where `choose` says, dealt out by their first `length` bytes to the
     buckets `low` to `high` - 1: (bucket, keys, texts, starts), the last three packed."""
@@ -105,7 +94,8 @@ def _dealt(texts: DataFrame, choose: Callable, length: int, buckets: int, low: i
 
 
 def _sorted(suffixes: DataFrame, buckets: int) -> DataFrame:
-    """Sort each bucket, and return the suffixes that tie with another one: (text_id, starts)."""
+    """Sort each bucket, and return the suffixes that tie with another one: (shelf, texts, starts), the
+    last two packed. A shelf holds texts with neighbouring ids; there are as many as buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, new, at = None, [], None
@@ -123,11 +113,9 @@ def _sorted(suffixes: DataFrame, buckets: int) -> DataFrame:
             known, new = (keys[heads], texts[order[heads]], starts[order[heads]], tied | told[order[heads]]), []
             if len(fresh):
                 fresh = fresh[np.lexsort((starts[fresh], texts[fresh]))]
-                steps = np.diff(starts[fresh], prepend=np.int32(0))
-                new_text = np.diff(texts[fresh], prepend=texts[fresh[:1]] - 1) != 0
-                steps[new_text] = starts[fresh][new_text]
-                found, (column,) = _packed(texts[fresh], steps)
-                yield pa.RecordBatch.from_arrays([pa.array(found), column], ["text_id", "starts"])
+                shelf = ((texts[fresh] >> 32) + (1 << 31)) * buckets >> 32
+                found, columns = _packed(shelf.astype(np.int32), texts[fresh], starts[fresh])
+                yield pa.RecordBatch.from_arrays([pa.array(found), *columns], ["shelf", "texts", "starts"])
 
         for batch in batches:
             numbers = batch.column(0).to_numpy()
@@ -148,7 +136,7 @@ def _sorted(suffixes: DataFrame, buckets: int) -> DataFrame:
             yield from merge()
 
     dealt = suffixes.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(run, "text_id long, starts binary")
+    return dealt.mapInArrow(run, "shelf int, texts binary, starts binary")
 
 
 def _cover_sample(size: int) -> Callable:
@@ -169,43 +157,63 @@ def _cover_sample(size: int) -> Callable:
 
 
 def _before_ties(size: int) -> Callable:
-    period = _period(size)
-
     def choose(offsets: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        owner, starts = _places(batch.column(2))
-        places = offsets[owner] + starts
-        marks = np.zeros(offsets[-1] + 1, np.int32)
-        np.add.at(marks, np.maximum(places - period + 1, offsets[owner]), 1)
-        np.add.at(marks, places + 1, -1)
-        places = np.flatnonzero(np.cumsum(marks[:-1]) > 0)
+        places = np.flatnonzero(_inside(offsets, batch.column(2), batch.column(3)))
         return places[places + size <= offsets[np.searchsorted(offsets, places, "right")]]
 
     return choose
 
 
+def _inside(offsets: np.ndarray, begins: pa.Array, ends: pa.Array) -> np.ndarray:
+    """Which bytes of a block of texts are inside the texts' spans."""
+    base = offsets[begins.value_parent_indices().to_numpy()]
+    edges = np.zeros(offsets[-1] + 1, np.int8)
+    np.add.at(edges, base + begins.flatten().to_numpy(), 1)
+    np.add.at(edges, base + ends.flatten().to_numpy(), -1)
+    return np.cumsum(edges[:-1], dtype=np.int8) > 0
+
+
+def _spans(tied: DataFrame, before: int, after: int) -> DataFrame:
+    """The runs of bytes from `before` bytes before tied suffixes to `after` bytes after their start:
+    (text_id, begins, ends)."""
+
+    def run(shelf: pa.Table) -> pa.Table:
+        texts, starts = (np.concatenate([_unpacked(c, kind) for c in shelf.column(name).chunks]) for name, kind in (("texts", np.int64), ("starts", np.int32)))
+        order = np.lexsort((starts, texts))
+        texts, starts = texts[order], starts[order]
+        new_text = np.diff(texts, prepend=texts[:1] - 1) != 0
+        heads = np.flatnonzero(new_text | (np.diff(starts, prepend=0) > before + after))
+        begins, ends = np.maximum(starts[heads] - before, 0), starts[np.append(heads[1:], len(starts)) - 1] + after
+        limits = pa.array(np.append(np.flatnonzero(new_text[heads]), len(heads)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(limits, pa.array(x.astype(np.int32))) for x in (begins, ends)]
+        return pa.Table.from_arrays([pa.array(texts[new_text]), *lists], ["text_id", "begins", "ends"])
+
+    return tied.groupBy("shelf").applyInArrow(run, "text_id long, begins array<int>, ends array<int>")
+
+
 def _buckets(spark: SparkSession, suffixes: int) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), suffixes // BUCKET)
+    return max(spark.sparkContext.defaultParallelism, suffixes // BUCKET)
 
 
 def repeated_strings(texts: DataFrame, size: int) -> DataFrame:
-    """(text_id, starts): where strings of `size` bytes start in the distinct `texts` (text_id, text)
-    that also start anywhere else in them, packed."""
+    """(text_id, begins, ends): the bytes of the distinct `texts` (text_id, text) inside a string of `size`
+    bytes that also starts anywhere else in them."""
     spark = texts.sparkSession
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     period = _period(size)
     buckets = _buckets(spark, total * len(COVERS[period]) // period)
     ties = _sorted(_dealt(texts, _cover_sample(size), size - period + 1, buckets, 0, buckets), buckets)
-    ties = stored(ties.groupBy("text_id").agg(F.collect_list("starts").alias("ties")), "cover_ties")
-    tied = stored(texts.join(ties, "text_id").select("text_id", "text", "ties"), "tied_texts")
+    ties = stored(_spans(ties, period - 1, 1), "cover_ties")
+    tied = stored(texts.join(ties, "text_id").select("text_id", "text", "begins", "ends"), "tied_texts")
 
     total = tied.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = ROUNDS * _buckets(spark, total // ROUNDS)
+    share = _buckets(spark, total // ROUNDS)
     found = None
-    for turn in range(ROUNDS):
-        low, high = (buckets * i // ROUNDS for i in (turn, turn + 1))
-        part = stored(_sorted(_dealt(tied, _before_ties(size), size, buckets, low, high), high - low), "repeated_strings")
+    for low in range(0, ROUNDS * share, share):
+        dealt = _dealt(tied, _before_ties(size), size, ROUNDS * share, low, low + share)
+        part = stored(_sorted(dealt, share), "repeated_strings")
         found = part if found is None else found.unionByName(part)
-    return found.groupBy("text_id").agg(F.collect_list("starts").alias("starts"))
+    return _spans(found, 0, size)
 
 
 def cut_repeated_strings(docs: DataFrame, size: int = 400) -> DataFrame:
@@ -226,7 +234,7 @@ def cut_repeated_strings(docs: DataFrame, size: int = 400) -> DataFrame:
     texts = long.groupBy(F.xxhash64("text").alias("text_id")).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     texts = stored(texts, "distinct_texts")
     copies = texts.where("copies > 1").select("text_id", F.array(F.lit(0)).alias("begins"), F.array(F.octet_length("text")).alias("ends"))
-    inner = _spans(repeated_strings(texts.select("text_id", "text"), size), size).join(copies, "text_id", "left_anti")
+    inner = repeated_strings(texts.select("text_id", "text"), size).join(copies, "text_id", "left_anti")
     cuts = stored(copies.unionByName(inner), "cuts").withColumnRenamed("text_id", "_id")
 
     made = ("text", "kept", "n_bytes", "n_removed", "n_spans")
@@ -252,31 +260,9 @@ def cut_repeated_strings(docs: DataFrame, size: int = 400) -> DataFrame:
     return result.select(*[F.col("row")[c].alias(c) for c in others], *made[1:])
 
 
-def _spans(found: DataFrame, size: int) -> DataFrame:
-    """The runs of bytes that strings of `size` bytes from the given starts cover: (text_id, begins, ends)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owner, starts = _places(batch.column(1))
-            order = np.lexsort((starts, owner))
-            owner, starts = owner[order], starts[order]
-            heads = np.ones(len(starts), bool)
-            heads[1:] = (np.diff(owner) != 0) | (np.diff(starts) > size)
-            limits = pa.array(np.searchsorted(owner[heads], np.arange(len(batch) + 1)).astype(np.int32))
-            ends = starts[np.append(heads[1:], True)] + size if len(starts) else starts
-            spans = [pa.ListArray.from_arrays(limits, pa.array(x.astype(np.int32))) for x in (starts[heads], ends)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *spans], ["text_id", "begins", "ends"])
-
-    return found.select("text_id", "starts").mapInArrow(run, "text_id long, begins array<int>, ends array<int>")
-
-
 def _without(data: np.ndarray, offsets: np.ndarray, begins: pa.Array, ends: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """(bytes left, number removed) of each text of a block."""
-    base = offsets[begins.value_parent_indices().to_numpy()]
-    edges = np.zeros(len(data) + 1, np.int8)
-    np.add.at(edges, base + begins.flatten().to_numpy(), 1)
-    np.add.at(edges, base + ends.flatten().to_numpy(), -1)
-    gone = np.cumsum(edges[:-1], dtype=np.int8) > 0
+    gone = _inside(offsets, begins, ends)
     before = np.concatenate([[0], np.cumsum(gone)])[offsets]
     kept = pa.Array.from_buffers(
         pa.binary(), len(offsets) - 1, [None, pa.py_buffer((offsets - before).astype(np.int32)), pa.py_buffer(data[~gone])]
