@@ -23,8 +23,9 @@ from eventlens.plans import logs as _logs
 from eventlens.plans import visitors as _visitors
 from eventlens.plans import words as _words
 from eventlens.session import run_dir, use_utc
+from eventlens.sinks.parsed import typed_rows
 from eventlens.sinks.upsert import UpsertLog
-from eventlens.sources.tables import SCHEMAS, FileCheck, table_path
+from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming import jobs, ordered
 
 
@@ -172,8 +173,8 @@ def unique_events_stream(spark: SparkSession, folder: str) -> DataFrame:
 def read_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Typed behaviour records as they arrive; those without user_id or ts are set aside."""
     out, schema = run_dir(spark, "read_records_stream"), SCHEMAS["behavior_events"]
-    check = FileCheck(table_path(folder, "behavior_events"), schema)
-    _run(jobs.start_records(_stream(spark, folder, "behavior_events"), check, f"{out}/records", f"{out}/checkpoint"))
+    events = ordered.with_file(_stream(spark, folder, "behavior_events"))
+    _run(jobs.start_records(events, schema, f"{out}/records", f"{out}/checkpoint"))
     records = jobs.read_batch_folders(spark, f"{out}/records", StructType([*schema.fields, StructField("record", StringType())]))
     return records.where("record = 'valid'").select(schema.names)
 
@@ -203,9 +204,8 @@ def live_unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def _parse_stream(spark: SparkSession, folder: str, table: str, kind: str, job: str) -> DataFrame:
     base = run_dir(spark, job)
-    _run(jobs.start_parse(_stream(spark, folder, table), kind, base, f"{base}/checkpoint"))
-    fields = parse.BEHAVIOR_FIELDS if kind == "behavior" else parse.ACCESS_FIELDS
-    return spark.read.parquet(f"{base}/typed").select("line_id", *fields)
+    _run(jobs.start_parse(_stream(spark, folder, table), kind, f"{base}/lines", f"{base}/checkpoint"))
+    return typed_rows(spark, f"{base}/lines", kind)
 
 
 def parse_behavior_log_stream(spark: SparkSession, folder: str) -> DataFrame:

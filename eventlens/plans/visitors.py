@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from eventlens.functions.hashing import bitmap_offset as offset_of
 from eventlens.functions.timefmt import window_end_text
 from eventlens.operators import distinct, filters
-from eventlens.operators.parse import malformed_behavior_lines, parse_behavior_log
+from eventlens.operators.parse import parse_behavior_log
 from eventlens.operators.windows import window_end
 from eventlens.session import run_dir, shared_dir, use_utc
+from eventlens.sinks.parsed import typed_rows, write_parsed
 from eventlens.sinks.upsert import UpsertLog
 from eventlens.sources.tables import read_table
 
@@ -146,10 +147,10 @@ def unique_visitors(
 
     On a table every row counts; ``delay`` is the disorder tolerance of the stream form.
     """
-    malformed_behavior_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    views = filters.filter_behavior(parse_behavior_log(lines), behavior)
+    write_parsed(lines, "behavior", f"{out}/lines")
+    views = filters.filter_behavior(typed_rows(spark, f"{out}/lines", "behavior"), behavior)
     hourly_visitors(views, size).write.mode("overwrite").parquet(f"{out}/hourly_visitors")
-    return lines.sparkSession.read.parquet(f"{out}/hourly_visitors")
+    return spark.read.parquet(f"{out}/hourly_visitors")
 
 
 def hourly_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,14 @@ so nothing is inferred from data and a stream can be started on the same folder.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import (
     DataType,
     IntegerType,
@@ -79,22 +82,33 @@ def check_schema(actual: StructType, declared: StructType, where: str) -> None:
         raise ValueError(f"{where}: columns {got} do not match the declared schema {want}")
 
 
-class FileCheck:
-    """Holds each file of the table at ``path`` to the declared schema, once.
+def _footer(uri: str) -> str:
+    """Column names and types of a Parquet file, as Spark reads them; only the footer is read."""
+    store, path = fs.FileSystem.from_uri(uri)
+    with store.open_input_file(path) as file:
+        found = pq.ParquetFile(file)
+        old_times = {c.name for c in map(found.schema.column, range(len(found.schema))) if c.physical_type == "INT96"}
+        types = [(f.name, TimestampType() if f.name in old_times else from_arrow_type(f.type)) for f in found.schema_arrow]
+    return _columns(types)
 
-    Only footers are read, several at a time; a stream calls this for the files that have
-    arrived since its last micro-batch.
-    """
 
-    def __init__(self, path: str, schema: StructType):
-        self.path, self.schema, self.checked = path, schema, set()
+def _columns(types: Iterable[tuple[str, DataType]]) -> str:
+    return ", ".join(f"{name} {kind.simpleString()}" for name, kind in types)
+
+
+def check_files(files: DataFrame, declared: StructType) -> None:
+    """Fail unless each Parquet file in ``files`` (file) has exactly the declared columns. Tasks read the
+    footers, so this takes as many files as a cluster can."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_footer(uri) for uri in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["file", "columns"])
 
-    def __call__(self, spark: SparkSession) -> None:
-        files = set(spark.read.schema(self.schema).parquet(self.path).inputFiles()) - self.checked
-        with ThreadPoolExecutor(16) as pool:
-            for file, found in zip(files, pool.map(lambda f: spark.read.parquet(unquote(f)).schema, files)):
-                check_schema(found, self.schema, file)
-        self.checked |= files
+    want = _columns((f.name, f.dataType) for f in declared)
+    other = files.select("file").mapInArrow(run, "file STRING, columns STRING").where(F.col("columns") != want).first()
+    if other:
+        raise ValueError(f"{other['file']}: columns ({other['columns']}) do not match the declared schema ({want})")
 
 
 def read_records(

@@ -10,12 +10,12 @@ lives in the checkpoint.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from eventlens.functions.hashing import bitmap_offset
 from eventlens.functions.text import ascii_case_equals
@@ -23,8 +23,11 @@ from eventlens.functions.timefmt import epoch_millis, window_end_text
 from eventlens.operators.parse import malformed_behavior_lines, parse_behavior_log
 from eventlens.operators.ranking import top_n_per_window
 from eventlens.operators.windows import duration_seconds
+from eventlens.sinks.parsed import write_parsed
 from eventlens.sinks.upsert import UpsertLog
 from eventlens.sources.lines import number_lines
+from eventlens.sources.tables import check_files
+from eventlens.streaming.ordered import FILE
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -185,20 +188,21 @@ def start_append(df: DataFrame, out: str, checkpoint: str, trigger: dict | None
 # ---- typed records ------------------------------------------------------------------------
 
 def start_records(
-    records: DataFrame, check: Callable[[SparkSession], None], out: str, checkpoint: str,
+    records: DataFrame, declared: StructType, out: str, checkpoint: str,
     required: tuple[str, ...] = ("user_id", "ts"), trigger: dict | None = None,
 ) -> StreamingQuery:
     """Records to ``out``, those that lack a ``required`` field set aside under ``record=invalid``.
 
-    ``check`` runs before each micro-batch and raises if a file breaks the declared schema.
+    ``records`` have the file of each row (``with_file``). The files of a micro-batch are held to the
+    ``declared`` schema before it is written; later micro-batches and restarts do not look at them again.
     """
     complete = F.lit(True)
     for name in required:
         complete = complete & F.col(name).isNotNull()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        check(batch.sparkSession)
-        judged = batch.withColumn("record", F.when(complete, "valid").otherwise("invalid"))
+        check_files(batch.select(F.col(FILE).alias("file")).distinct(), declared)
+        judged = batch.drop(FILE).withColumn("record", F.when(complete, "valid").otherwise("invalid"))
         judged.write.mode("overwrite").partitionBy("record").parquet(f"{out}/batch={batch_id}")
 
     return _start(records.writeStream.foreachBatch(write), checkpoint, trigger)
@@ -214,20 +218,14 @@ def unique_stream(records: DataFrame, key: str = "seq") -> DataFrame:
 def start_parse(
     lines: DataFrame, kind: str, out: str, checkpoint: str, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Typed rows to ``out/typed``, malformed lines to ``out/quarantine``, per micro-batch.
+    """Typed rows and malformed lines to the table at ``out`` (see :mod:`eventlens.sinks.parsed`).
 
-    Both are written under the batch id, overwriting only that batch, so a replayed batch
+    They are written under the batch id, overwriting only that batch, so a replayed batch
     leaves exactly one copy of every line.
     """
-    from eventlens.operators import parse
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if kind == "behavior":
-            typed, bad = parse.parse_behavior_log(batch), parse.malformed_behavior_lines(batch)
-        else:
-            typed, bad = parse.parse_access_log(batch), parse.malformed_access_lines(batch)
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-        typed.write.mode("overwrite").parquet(f"{out}/typed/batch={batch_id}")
+        write_parsed(batch, kind, f"{out}/batch={batch_id}")
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
 

@@ -5,6 +5,8 @@ from conftest import data_dir
 
 from eventlens.operators import ordered
 from eventlens.plans import behavior, keyed, logs, visitors, words
+from eventlens.sinks.parsed import judged_lines
+from eventlens.sources.tables import read_table
 
 TABLE_JOBS = [
     keyed.keyed_sum, keyed.running_sum, keyed.count_window_avg,
@@ -54,3 +56,9 @@ def test_global_order_gathers_only_bucket_rows(spark):
     for i in gathers:
         # what is gathered is the per-bucket aggregate, never the rows themselves
         assert "HashAggregate" in lines[i + 1], lines[i: i + 3]
+
+
+def test_log_lines_are_parsed_once_for_both_outputs(spark):
+    lines = read_table(spark, data_dir("sf0.001"), "behavior_lines")
+    plan = _plan(judged_lines(lines, "behavior"))
+    assert plan.count("FileScan") == 1 and plan.count("split(") == 1

@@ -6,11 +6,15 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from eventlens.operators import parse
+from eventlens.sinks.parsed import malformed_lines, typed_rows
 from eventlens.sinks.upsert import UpsertLog
 from eventlens.sources.tables import BEHAVIOR_EVENTS, WORD_LINES
 from eventlens.streaming import jobs
+from eventlens.streaming.ordered import with_file
 
 _T0 = 1_700_000_000
 
@@ -110,8 +114,8 @@ def test_parse_stream_quarantines_each_line_once(spark, scratch):
     _run(jobs.start_parse(_stream(spark, src, schema), "behavior", out, ck))
     _write(src, 1, table.slice(2))
     _run(jobs.start_parse(_stream(spark, src, schema), "behavior", out, ck))
-    assert sorted(r.line_id for r in spark.read.parquet(f"{out}/typed").collect()) == [1, 3]
-    assert sorted(r.line_id for r in spark.read.parquet(f"{out}/quarantine").collect()) == [2, 4]
+    assert sorted(r.line_id for r in typed_rows(spark, out, "behavior").collect()) == [1, 3]
+    assert sorted(tuple(r) for r in malformed_lines(spark, out, "behavior").collect()) == [(2, "f", "bad"), (4, "g", "")]
 
 
 
@@ -155,3 +159,14 @@ def test_rendered_lines_stream_to_text_files(spark, scratch):
     lines = sorted(r.value for r in spark.read.text(f"{scratch}/text").collect())
     assert len(lines) == 4
     assert lines[0].startswith("UserBehavior{userId=1, productId=1, categoryId=1, behavior='P', timeStamp=")
+
+
+def test_streamed_file_that_lacks_a_column_fails(spark, scratch):
+    src, ck = f"{scratch}/in", f"{scratch}/ck"
+    start = lambda: _run(jobs.start_records(with_file(_stream(spark, src, BEHAVIOR_EVENTS)), BEHAVIOR_EVENTS, f"{scratch}/out", ck))
+    _write(src, 0, _events(LATE_BATCHES[0]))
+    start()
+    _write(src, 1, _events(LATE_BATCHES[1]).drop_columns(["session_id"]))
+    with pytest.raises(StreamingQueryException, match="do not match the declared schema"):
+        start()
+    assert spark.read.parquet(f"{scratch}/out").count() == 3
