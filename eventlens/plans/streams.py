@@ -154,7 +154,7 @@ def windowed_distinct_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def bitmap_distinct_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct bitmap offsets of page-viewing users per UTC hour, appended when it closes."""
-    return _append_job(spark, jobs.bitmap_distinct_stream(_stream(spark, folder, "behavior_events")),
+    return _append_job(spark, jobs.bitmap_distinct_stream(_stream(spark, folder, "behavior_events"), chunks=True),
                        "bitmap_distinct_stream")
 
 

@@ -159,10 +159,24 @@ def windowed_distinct_stream(events: DataFrame, behavior: str = "P", size: str =
 
 
 def bitmap_distinct_stream(events: DataFrame, behavior: str = "P", size: str = "1 hour", delay: str = "10 seconds",
-                           bits: int = 28, seed: int = 77) -> DataFrame:
-    return distinct_per_window_stream(
-        events, bitmap_offset("user_id", bits, seed), page_view_predicate(behavior), size, delay
+                           bits: int = 28, seed: int = 77, chunks: bool = False) -> DataFrame:
+    """Distinct bitmap offsets per window, once the window closes.
+
+    The state has a row for each offset seen or, with ``chunks``, a bitmap of 4 KB for each 32,768
+    offsets of which one was seen. Chunks bound a window's state at ``2 ** bits / 8`` bytes however many
+    visitors it has, and are smaller from some 40 visitors a chunk on.
+    """
+    if not chunks:
+        return distinct_per_window_stream(
+            events, bitmap_offset("user_id", bits, seed), page_view_predicate(behavior), size, delay
+        )
+    kept = _views_after_watermark(events.withWatermark("ts", delay), page_view_predicate(behavior))
+    position = bitmap_offset("user_id", bits, seed) + 1
+    bitmaps = kept.groupBy(F.window("ts", size).alias("window"), F.bitmap_bucket_number(position).alias("_chunk")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("_bitmap")
     )
+    per_window = bitmaps.groupBy("window").agg(F.sum(F.bitmap_count("_bitmap")).alias("uv"))
+    return per_window.select(window_end_text(F.col("window.end")).alias("window_end"), "uv")
 
 
 def exact_and_bitmap_stream(events: DataFrame, behavior: str = "P", size: str = "1 hour", delay: str = "10 seconds",

@@ -89,6 +89,18 @@ def test_windowed_distinct_stream_drops_rows_of_closed_windows(spark, scratch):
     assert got == {3_600_000: 5, 7_200_000: 2}
 
 
+def test_bitmap_state_by_offset_and_by_chunk(spark, scratch):
+    src = f"{scratch}/in"
+    # users 104502 and 4250050 share a bitmap position
+    for i, rows in enumerate([[(1, 104502), (2, 4250050), (3, 7)], [(4, 7), (3700, 8)], [(9000, 9)], [(9001, 9)]]):
+        _write(src, i, _events(rows))
+    for chunks in (False, True):
+        counts = jobs.bitmap_distinct_stream(_stream(spark, src, BEHAVIOR_EVENTS), chunks=chunks)
+        _run(jobs.start_append(counts, f"{scratch}/out{chunks}", f"{scratch}/ck{chunks}"))
+        found = {r.window_end: r.uv for r in spark.read.parquet(f"{scratch}/out{chunks}").collect()}
+        assert found == {"1970-01-01 01:00:00.0": 2, "1970-01-01 02:00:00.0": 1}
+
+
 def test_live_visitor_table_is_replay_safe(spark, scratch):
     src = f"{scratch}/in"
     for i, rows in enumerate(LATE_BATCHES[:4]):
