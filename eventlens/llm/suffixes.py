@@ -38,7 +38,7 @@ COVERS = {
 }
 BLOCK_BYTES = 2 << 20
 #: Suffixes in a bucket, about; a task sorts one bucket at a time.
-BUCKET = 4_000_000
+BUCKET = 1_000_000
 ROUNDS = 4
 
 
