@@ -1,4 +1,4 @@
-"""What visitors do over time: sessions, purchase funnels, retention, landing and exit pages."""
+"""What visitors do over time: sessions, busiest hours, purchase funnels, retention, and their ways through pages."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import ascii_case_equals
 from eventlens.operators import filters
 from eventlens.operators.sessions import number_sessions, pane
+from eventlens.operators.windows import duration_seconds
 from eventlens.plans.logs import ACCESS_LINES_CHECKED_SQL, parse_with_quarantine
 from eventlens.plans.visitors import PAGE_VIEWS_SQL
 from eventlens.session import run_dir, use_utc
@@ -107,6 +108,71 @@ def landing_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
     return landing_exit(parse_with_quarantine(lines, "access", run_dir(spark, "landing_exit_pages")))
 
 
+def next_steps(requests: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Per pair of urls: how often a visit goes from one to the other, and its share of all steps from there.
+
+    Steps inside a slot of time as long as the ``gap`` are found among its requests; those from one
+    slot to the next only need each slot's first and last request.
+    """
+    rows = requests.select("ip", "ts", "line_id", "url", pane("ts", gap).alias("pane"))
+    inside = Window.partitionBy("ip", "pane").orderBy("ts", "line_id")
+    near = rows.select("url", F.lead("url").over(inside).alias("next_url"))
+    request = F.struct("ts", "line_id", "url")
+    panes = rows.groupBy("ip", "pane").agg(F.min(request).alias("first"), F.max(request).alias("last"))
+    following = F.lead("first").over(Window.partitionBy("ip").orderBy("pane"))
+    pause = F.unix_micros(F.col("following.ts")) - F.unix_micros(F.col("last.ts"))
+    across = panes.withColumn("following", following).where(pause <= duration_seconds(gap) * 1_000_000)
+    steps = near.where("next_url IS NOT NULL").unionByName(across.select("last.url", F.col("following.url").alias("next_url")))
+    counts = steps.groupBy("url", "next_url").agg(F.count(F.lit(1)).alias("steps"))
+    totals = counts.groupBy("url").agg(F.sum("steps").alias("_all"))
+    return counts.join(totals, "url").select("url", "next_url", "steps", (F.col("steps") / F.col("_all")).alias("share"))
+
+
+def next_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which urls visitors open after each url, from raw access-log lines; malformed lines are quarantined."""
+    use_utc(spark)
+    lines = read_table(spark, folder, "access_lines")
+    return next_steps(parse_with_quarantine(lines, "access", run_dir(spark, "next_pages")))
+
+
+def converting_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per url: logged-in visitors who requested it, and those who bought something later that UTC day.
+
+    A visitor's first request for a url and last purchase of the day decide, so both logs are
+    reduced to these before they meet.
+    """
+    visits = _visits(spark, folder)
+    lines = read_table(spark, folder, "access_lines")
+    requests = parse_with_quarantine(lines, "access", run_dir(spark, "converting_pages")).where("user_id NOT IN ('-', '')")
+    firsts = requests.groupBy("url", F.col("user_id").alias("visitor"), F.to_date("ts").alias("day")).agg(F.min("ts").alias("requested"))
+    bought = visits.where(ascii_case_equals("behavior", "B")).groupBy(
+        F.concat(F.lit("u"), F.col("user_id").cast("string")).alias("visitor"), F.to_date("ts").alias("day")
+    ).agg(F.max("ts").alias("bought"))
+    later = F.coalesce(F.col("bought") > F.col("requested"), F.lit(False))
+    visitors = firsts.join(bought, ["visitor", "day"], "left").groupBy("url", "visitor").agg(F.max(later).alias("buyer"))
+    return visitors.groupBy("url").agg(F.count(F.lit(1)).alias("visitors"), F.count_if("buyer").alias("buyers"))
+
+
+def visitor_peaks(spark: SparkSession, folder: str, span: str = "1 hour") -> DataFrame:
+    """Per visitor: records, the most of them in any one ``span``, and when the first such span starts.
+
+    Records are counted per moment first. A span reaches from its slot of time into the next at
+    most, so each slot is judged by itself with the moments of the next one beside it, and even a
+    crawler's records are spread over many tasks.
+    """
+    length = duration_seconds(span) * 1_000_000
+    moments = _visits(spark, folder).select("seq", "user_id", F.unix_micros("ts").alias("at")).distinct()
+    moments = moments.groupBy("user_id", "at").agg(F.count(F.lit(1)).alias("n"))
+    own = F.floor(F.col("at") / length)
+    seen = moments.select("user_id", "at", "n", own.alias("own"), F.explode(F.array(own, own - 1)).alias("slot"))
+    ahead = Window.partitionBy("user_id", "slot").orderBy("at").rangeBetween(0, length - 1)
+    spans = seen.withColumn("inside", F.sum("n").over(ahead)).where("own = slot")
+    peaks = spans.groupBy("user_id").agg(F.sum("n").alias("events"), F.max(F.struct("inside", (-F.col("at")).alias("before"))).alias("peak"))
+    return peaks.select(
+        "user_id", "events", F.col("peak.inside").alias("peak_events"), F.timestamp_micros(-F.col("peak.before")).alias("peak_start")
+    )
+
+
 # SQL stating the expected result (DuckDB, input tables registered as views under their names).
 VISITOR_SESSIONS_SQL = """
 WITH r AS (
@@ -146,3 +212,23 @@ r AS (
 SELECT url, count(*) AS views, count(*) FILTER (WHERE first_one) AS entries, count(*) FILTER (WHERE last_one) AS exits,
        count(*) FILTER (WHERE first_one AND last_one) AS bounces
 FROM r GROUP BY url"""
+
+NEXT_PAGES_SQL = f"""WITH {ACCESS_LINES_CHECKED_SQL},
+r AS (
+  SELECT url, lead(url) OVER w AS next_url, lead(ts) OVER w - ts <= INTERVAL 30 MINUTE AS same_visit
+  FROM parsed_access WINDOW w AS (PARTITION BY ip ORDER BY ts, line_id)),
+c AS (SELECT url, next_url, count(*) AS steps FROM r WHERE same_visit GROUP BY ALL)
+SELECT *, steps / sum(steps) OVER (PARTITION BY url) AS share FROM c"""
+
+CONVERTING_PAGES_SQL = f"""WITH {ACCESS_LINES_CHECKED_SQL},
+b AS (SELECT 'u' || user_id AS visitor, ts FROM behavior_events WHERE behavior IN ('B', 'b') AND user_id IS NOT NULL AND ts IS NOT NULL)
+SELECT url, count(DISTINCT user_id) AS visitors, count(DISTINCT user_id) FILTER (WHERE EXISTS (
+  SELECT 1 FROM b WHERE b.visitor = a.user_id AND b.ts > a.ts AND epoch_us(b.ts) // 86400000000 = epoch_us(a.ts) // 86400000000)) AS buyers
+FROM parsed_access AS a WHERE user_id NOT IN ('-', '') GROUP BY url"""
+
+VISITOR_PEAKS_SQL = """
+WITH r AS (SELECT DISTINCT seq, user_id, ts FROM behavior_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+c AS (
+  SELECT *, count(*) OVER (PARTITION BY user_id ORDER BY epoch_us(ts) RANGE BETWEEN CURRENT ROW AND 3599999999 FOLLOWING) AS n FROM r),
+m AS (SELECT *, max(n) OVER (PARTITION BY user_id) AS most FROM c)
+SELECT user_id, count(*) AS events, max(n) AS peak_events, min(ts) FILTER (WHERE n = most) AS peak_start FROM m GROUP BY user_id"""

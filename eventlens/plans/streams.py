@@ -26,7 +26,7 @@ from eventlens.session import run_dir, use_utc
 from eventlens.sinks.parsed import typed_rows
 from eventlens.sinks.upsert import UpsertLog
 from eventlens.sources.tables import SCHEMAS
-from eventlens.streaming import jobs, ordered
+from eventlens.streaming import carts, jobs, ordered
 
 
 def _pattern(folder: str, name: str) -> str:
@@ -140,6 +140,13 @@ def running_distinct_stream(spark: SparkSession, folder: str, max_files: int = 1
     return jobs.read_batch_folders(spark, f"{base}/out", "seq LONG, window_end STRING, uv LONG")
 
 
+def abandoned_carts_stream(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
+    """Cart steps that the visitor did not follow with a purchase within an hour."""
+    base = run_dir(spark, "abandoned_carts_stream")
+    _run(carts.start_abandoned_carts(_stream(spark, folder, "behavior_events", max_files), f"{base}/out", f"{base}/checkpoint"))
+    return carts.abandoned_carts(spark, f"{base}/out")
+
+
 def windowed_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per category and UTC hour, appended when the 10-second watermark closes the hour."""
     return _append_job(spark, jobs.windowed_count_stream(_stream(spark, folder, "behavior_events")),
@@ -230,6 +237,11 @@ PARSE_BEHAVIOR_LOG_STREAM_SQL = _logs.PARSE_BEHAVIOR_LOG_SQL
 PARSE_ACCESS_LOG_STREAM_SQL = _logs.PARSE_ACCESS_LOG_SQL
 READ_RECORDS_STREAM_SQL = _behavior.READ_RECORDS_SQL
 UNIQUE_EVENTS_STREAM_SQL = "SELECT DISTINCT ON (seq) * FROM behavior_events"
+ABANDONED_CARTS_STREAM_SQL = """
+WITH r AS (SELECT * FROM behavior_events WHERE user_id IS NOT NULL AND ts IS NOT NULL)
+SELECT DISTINCT seq, user_id, product_id, ts FROM r AS c
+WHERE behavior IN ('C', 'c') AND ts + INTERVAL 1 HOUR <= (SELECT max(ts) FROM behavior_events) AND NOT EXISTS (
+  SELECT 1 FROM r AS b WHERE b.behavior IN ('B', 'b') AND b.user_id = c.user_id AND b.ts > c.ts AND b.ts <= c.ts + INTERVAL 1 HOUR)"""
 # Records with a time as the table form judges them, and all others.
 LATE_EVENTS_STREAM_SQL = f"""WITH {_behavior.JUDGED_ROWS_SQL}
 SELECT seq, user_id, product_id, category_id, behavior, ts, session_id, window_end, late FROM judged

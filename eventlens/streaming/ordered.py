@@ -48,7 +48,7 @@ def file_starts(table: DataFrame, order: str) -> DataFrame:
     return table.groupBy(F.col("_metadata.file_path").alias(FILE)).agg(F.min(order).alias("first"))
 
 
-def _versions(spark: SparkSession, path: str, schema: str, below: int) -> DataFrame:
+def read_versions(spark: SparkSession, path: str, schema: str, below: int = LAST) -> DataFrame:
     """What micro-batches before `below` wrote under `path`."""
     try:
         return spark.read.schema(f"{schema}, batch LONG").parquet(path).where(F.col("batch") < below).drop("batch")
@@ -62,9 +62,9 @@ def _released(batch: DataFrame, number: int, order: str, state: str, starts: Dat
     """The rows of this micro-batch and of earlier ones whose turn has come."""
     spark = batch.sparkSession
     batch.select(FILE).distinct().write.mode("overwrite").parquet(f"{state}/files/batch={number}")
-    unread = starts.join(_versions(spark, f"{state}/files", f"{FILE} STRING", number + 1), FILE, "left_anti")
+    unread = starts.join(read_versions(spark, f"{state}/files", f"{FILE} STRING", number + 1), FILE, "left_anti")
     upto = unread.agg(F.min("first")).first()[0]
-    before = _versions(spark, f"{state}/turn", "upto LONG", number).agg(F.max("upto")).first()[0]
+    before = read_versions(spark, f"{state}/turn", "upto LONG", number).agg(F.max("upto")).first()[0]
     before = FIRST if before is None else before
     upto = max(before, LAST if upto is None else upto)
     spark.createDataFrame([(upto,)], "upto LONG").write.mode("overwrite").parquet(f"{state}/turn/batch={number}")
@@ -73,7 +73,7 @@ def _released(batch: DataFrame, number: int, order: str, state: str, starts: Dat
     early = F.coalesce(F.col(order) >= upto, F.lit(False))
     rows.where(early).write.mode("overwrite").parquet(f"{state}/held/batch={number}")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    held = _versions(spark, f"{state}/held", schema, number)
+    held = read_versions(spark, f"{state}/held", schema, number)
     return rows.where(~early).unionByName(held.where((F.col(order) >= before) & (F.col(order) < upto)))
 
 
@@ -224,7 +224,7 @@ def running_distinct(
     def step(ready: DataFrame, number: int) -> None:
         spark = ready.sparkSession
         latest = carry.before(spark, number).agg(F.max("latest") - F.make_dt_interval(secs=F.lit(duration_seconds(delay)))).first()[0]
-        known = _versions(spark, seen, "window_end TIMESTAMP, offset LONG", number)
+        known = read_versions(spark, seen, "window_end TIMESTAMP, offset LONG", number)
         known = known if latest is None else known.where(F.col("window_end") > F.lit(latest))
         views = _judged(ready, number, carry, size, delay).where(view & ~F.col("late"))
         views = views.select("seq", "window_end", bitmap_offset("user_id", bits, seed).cast("long").alias("offset"))

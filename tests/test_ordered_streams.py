@@ -15,6 +15,7 @@ from eventlens.streaming import ordered
 STREAMS = [
     "running_sum_stream", "keyed_average_stream", "count_window_avg_stream", "fixed_size_batches_stream",
     "batched_delivery_stream", "late_events_stream", "running_distinct_stream",
+    "abandoned_carts_stream",
 ]
 
 
