@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, folder) and judges all documents that the one before it kept.
 Its result is written as Parquet and read again, so a lost executor costs one stage at most.
+
+A null text is an empty one: it fails the quality rules. Rows are judged by their own texts, also
+if they share a doc_id or have none, and repeated rows count as copies. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -24,13 +27,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that are toxic by the labelled examples in `folder`."""
     labelled = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     index = toxicity.learn(labelled, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.join(toxicity.toxicity(docs, index).where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")  # a text's score is the same in every row
+    toxic = toxicity.toxicity(texts, index).where("predicted = 1").select(F.col("doc_id").alias("text_id")).distinct()
+    return docs.join(toxic, F.xxhash64(docs["text"]) == toxic["text_id"], "left_anti")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-copies."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Rows without an id get one from their texts, below all others', so that they can be told apart.
+    nameless = docs.where("doc_id IS NULL").dropDuplicates(["text"])
+    own = (F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(-1 << 63)).alias("doc_id")
+    named = docs.where("doc_id IS NOT NULL")
+    judged = named.select(F.col("doc_id").cast("long"), "text").unionByName(nameless.select(own, "text"))
+    copies = near_duplicates.near_duplicates(judged).where("NOT kept").select(F.col("doc_id").alias("copy"))
+    kept = [rows.join(copies, key == copies["copy"], "left_anti") for rows, key in ((named, named["doc_id"]), (nameless, own))]
+    return kept[0].unionByName(kept[1])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
