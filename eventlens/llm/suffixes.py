@@ -37,8 +37,9 @@ COVERS = {
     133: (0, 1, 3, 17, 21, 58, 65, 73, 100, 105, 111, 124),
 }
 BLOCK_BYTES = 2 << 20
-#: Suffixes in a bucket, about; a task sorts one bucket at a time.
-BUCKET = 1_000_000
+#: Suffixes in a bucket, about, where more than the least number of buckets are needed.
+BUCKET = 2_000_000
+BUCKETS = 256
 ROUNDS = 4
 
 
@@ -135,7 +136,7 @@ def _sorted(suffixes: DataFrame, buckets: int) -> DataFrame:
         if new:
             yield from merge()
 
-    dealt = suffixes.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    dealt = suffixes.repartition("bucket").sortWithinPartitions("bucket")
     return dealt.mapInArrow(run, "shelf int, texts binary, starts binary")
 
 
@@ -191,29 +192,29 @@ def _spans(tied: DataFrame, before: int, after: int) -> DataFrame:
     return tied.groupBy("shelf").applyInArrow(run, "text_id long, begins array<int>, ends array<int>")
 
 
-def _buckets(spark: SparkSession, suffixes: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, suffixes // BUCKET)
+def _buckets(suffixes: int) -> int:
+    return max(BUCKETS, suffixes // BUCKET)
 
 
 def repeated_strings(texts: DataFrame, size: int) -> DataFrame:
     """(text_id, begins, ends): the bytes of the distinct `texts` (text_id, text) inside a string of `size`
-    bytes that also starts anywhere else in them."""
-    spark = texts.sparkSession
+    bytes that also starts anywhere else in them, as spans that may overlap."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     period = _period(size)
-    buckets = _buckets(spark, total * len(COVERS[period]) // period)
+    buckets = _buckets(total * len(COVERS[period]) // period)
     ties = _sorted(_dealt(texts, _cover_sample(size), size - period + 1, buckets, 0, buckets), buckets)
     ties = stored(_spans(ties, period - 1, 1), "cover_ties")
     tied = stored(texts.join(ties, "text_id").select("text_id", "text", "begins", "ends"), "tied_texts")
 
     total = tied.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    share = _buckets(spark, total // ROUNDS)
+    share = _buckets(total) // ROUNDS
     found = None
     for low in range(0, ROUNDS * share, share):
         dealt = _dealt(tied, _before_ties(size), size, ROUNDS * share, low, low + share)
-        part = stored(_sorted(dealt, share), "repeated_strings")
+        part = stored(_spans(_sorted(dealt, share), 0, size), "repeated_strings")  # one span stands for many starts
         found = part if found is None else found.unionByName(part)
-    return _spans(found, 0, size)
+    flat = [F.flatten(F.collect_list(c)).alias(c) for c in ("begins", "ends")]
+    return found.groupBy("text_id").agg(*flat)
 
 
 def cut_repeated_strings(docs: DataFrame, size: int = 400) -> DataFrame:
@@ -248,10 +249,9 @@ def cut_repeated_strings(docs: DataFrame, size: int = 400) -> DataFrame:
         for batch in batches:
             for first, data, offsets in _blocks(batch.column(1)):
                 part = batch.slice(first, len(offsets) - 1)
-                kept, removed = _without(data, offsets, part.column(2), part.column(3))
-                spans = pa.compute.list_value_length(part.column(2)).cast(pa.int64())
+                kept, removed, spans = _without(data, offsets, part.column(2), part.column(3))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), kept, pa.array(np.diff(offsets)), pa.array(removed), spans],
+                    [part.column(0), kept, pa.array(np.diff(offsets)), pa.array(removed), pa.array(spans)],
                     ["row", "kept", "n_bytes", "n_removed", "n_spans"],
                 )
 
@@ -260,14 +260,17 @@ def cut_repeated_strings(docs: DataFrame, size: int = 400) -> DataFrame:
     return result.select(*[F.col("row")[c].alias(c) for c in others], *made[1:])
 
 
-def _without(data: np.ndarray, offsets: np.ndarray, begins: pa.Array, ends: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """(bytes left, number removed) of each text of a block."""
+def _without(data: np.ndarray, offsets: np.ndarray, begins: pa.Array, ends: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """(bytes left, number removed, removed runs) of each text of a block."""
     gone = _inside(offsets, begins, ends)
     before = np.concatenate([[0], np.cumsum(gone)])[offsets]
     kept = pa.Array.from_buffers(
         pa.binary(), len(offsets) - 1, [None, pa.py_buffer((offsets - before).astype(np.int32)), pa.py_buffer(data[~gone])]
     )
-    return kept, np.diff(before)
+    heads = gone & ~np.concatenate([[False], gone])[:-1]
+    firsts = offsets[:-1][np.diff(offsets) > 0]
+    heads[firsts] = gone[firsts]
+    return kept, np.diff(before), np.diff(np.concatenate([[0], np.cumsum(heads)])[offsets])
 
 
 def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ def random_texts(seed):
 def test_equals_brute_force(spark, size, bucket, monkeypatch):
     monkeypatch.setattr(suffixes, "BLOCK_BYTES", 500)
     monkeypatch.setattr(suffixes, "BUCKET", bucket)
-    monkeypatch.setattr(suffixes, "_buckets", lambda spark, suffixes: 8)
+    monkeypatch.setattr(suffixes, "_buckets", lambda suffixes: 8)
     texts = random_texts(size)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
     found = {r["doc_id"]: r for r in suffixes.cut_repeated_strings(docs, size).collect()}
