@@ -5,7 +5,9 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from eventlens.operators import filters, lateness
+from eventlens.functions import bitmap_offset
+from eventlens.functions.timefmt import epoch_millis, window_end_text
+from eventlens.operators import filters, lateness, parse
 from eventlens.plans import behavior, streams, visitors
 
 
@@ -53,25 +55,48 @@ def test_small_bitmap_stream_between_bounds(spark, scale):
         assert 1 <= r.uv <= min(r.exact_uv, 64)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001"])
+def _per_window(views, value):
+    """Distinct values per window end of page views that have one."""
+    counts = views.groupBy(window_end_text("window_end").alias("w")).agg(F.count_distinct(value).alias("n"))
+    return {r.w: r.n for r in counts.collect()}
+
+
+def _line_views_in_time(spark, folder):
+    lines = parse.parse_behavior_log(spark.read.parquet(f"{folder}/behavior_lines.parquet"))
+    return filters.filter_behavior(lateness.drop_late_rows(lines, order="line_id"), "P")
+
+
+def _assert_between(got, lower, upper):
+    """A window may only be missing if it ends last or has no row in time."""
+    assert got and all(lower.get(k, 0) <= n <= upper[k] for k, n in got.items())
+    assert set(lower) - set(got) <= {max(lower)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_stream_counts_between_bounds(spark, scale):
     folder = data_dir(scale)
+    kept = lateness.drop_late_rows(spark.read.parquet(f"{folder}/behavior_events.parquet"))
     upper = {(r.window_end_ms, r.category_id): r.cnt for r in behavior.windowed_count(spark, folder).collect()}
     got = {(r.window_end_ms, r.category_id): r.cnt for r in streams.windowed_count_stream(spark, folder).collect()}
-    assert got and all(cnt <= upper[k] for k, cnt in got.items())
-    bitmap_upper = {r.window_end: r.uv for r in visitors.bitmap_distinct(spark, folder).collect()}
-    bitmap = {r.window_end: r.uv for r in streams.bitmap_distinct_stream(spark, folder).collect()}
-    assert bitmap and all(uv <= bitmap_upper[w] for w, uv in bitmap.items())
-    live = {r.window_end: r.uv for r in streams.live_unique_visitors_stream(spark, folder).collect()}
-    exact = {r.window_end: r.uv for r in visitors.hourly_unique_visitors(spark, folder).collect()}
-    assert live and all(uv <= exact[w] for w, uv in live.items())
+    lower = kept.where("category_id IS NOT NULL").groupBy(epoch_millis("window_end").alias("w"), "category_id").count()
+    lower = {(r.w, r.category_id): r["count"] for r in lower.collect()}
+    assert got and all(lower.get(k, 0) <= cnt <= upper[k] for k, cnt in got.items())
+    assert {w for w, _ in set(lower) - set(got)} <= {max(w for w, _ in lower)}
 
+    upper = {r.window_end: r.uv for r in visitors.bitmap_distinct(spark, folder).collect()}
+    got = {r.window_end: r.uv for r in streams.bitmap_distinct_stream(spark, folder).collect()}
+    _assert_between(got, _per_window(filters.page_views(kept, "P"), bitmap_offset("user_id")), upper)
 
-def test_hourly_visitors_stream_from_lines_between_bounds(spark):
+
+def test_line_streams_between_bounds(spark):
     folder = data_dir("sf0.001")
+    views = _line_views_in_time(spark, folder)
     upper = {r.window_end: r.uv for r in visitors.hourly_unique_visitors(spark, folder).collect()}
+    live = {r.window_end: r.uv for r in streams.live_unique_visitors_stream(spark, folder).collect()}
+    lower = _per_window(views, bitmap_offset("user_id"))
+    assert set(lower) <= set(live) and all(lower.get(w, 0) <= uv <= upper[w] for w, uv in live.items())
     got = {r.window_end: r.uv for r in streams.hourly_unique_visitors_stream(spark, folder).collect()}
-    assert got and all(1 <= uv <= upper[w] for w, uv in got.items())
+    assert got and all(max(1, least) <= got[w] <= upper[w] for w, least in _per_window(views, "user_id").items() if w in got)
     assert len(upper) - len(got) <= 1
 
 
