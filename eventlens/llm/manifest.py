@@ -23,7 +23,7 @@ from eventlens.llm.tables import stored
 #: Binary digits of a node's place inside its block.
 DIGITS = 8
 #: Leaves that are put in order together, about.
-RUN = 1 << 16
+RUN = 1 << 12
 
 _STEP = "array<struct<left:string,right:string>>"
 
