@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,43 +13,36 @@ from pyspark.sql import functions as F
 from eventlens.llm import words
 from eventlens.llm.tables import stored
 
-#: Features are the first letters of a word, so many each: that joins forms of a word, and
-#: compounds of one stem.
-PREFIXES = 4, 6, 8, 9, 10
-#: Features of the index, at most. Each must come with evidence (twice the log-likelihood ratio)
-#: that it marks toxic documents, and so large a share of the documents with it must be toxic.
-FEATURES, EVIDENCE, SHARE = 2048, 30.0, 0.7
+#: Features are words, and of longer words also so many first letters: that joins forms of a word.
+STEM = 6
 #: Labelled documents that scores compare with, at most: those with the least hashes.
-EXAMPLES = 8192
-#: Examples that vote on a document, and examples in a block of the index.
-NEIGHBOURS, BLOCK = 15, 64
+EXAMPLES = 4096
+#: Examples that vote on a document, examples in a block of the index, and blocks that are searched
+#: before any is passed over.
+NEIGHBOURS, BLOCK, FIRST = 15, 64, 4
 
 
-def _distinct(block: words.Block, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _distinct(block: words.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(feature, text, times) of the distinct features of each text, in order of texts."""
-    hashes = block.prefix_hashes(PREFIXES).view(np.int64)
-    owners = np.tile(block.owners(), len(PREFIXES))
-    if known is not None:
-        chosen = np.isin(hashes, known)
-        hashes, owners = hashes[chosen], owners[chosen]
+    hashes, owners = block.stem_hashes(STEM)
+    hashes = hashes.view(np.int64)
     order = np.lexsort((hashes, owners))
     hashes, owners = hashes[order], owners[order]
     new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])])[: len(hashes)])
-    return hashes[new], owners[new], np.diff(np.append(new, len(hashes))).astype(np.int32)
+    return hashes[new], owners[new], np.diff(np.append(new, len(hashes)))
 
 
-def features(docs: DataFrame, known: np.ndarray) -> DataFrame:
-    """(doc_id, features, counts) of each document, limited to the features in `known`."""
-    held = docs.sparkSession.sparkContext.broadcast(known)
+def features(docs: DataFrame) -> DataFrame:
+    """(doc_id, features, counts) of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in words.blocks(batch.column(1)):
-                found, owners, counts = _distinct(block, held.value)
+                found, owners, counts = _distinct(block)
                 limits = pa.array(np.searchsorted(owners, np.arange(len(block) + 1)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, len(block)),
-                     pa.ListArray.from_arrays(limits, pa.array(found)), pa.ListArray.from_arrays(limits, pa.array(counts))],
+                    [batch.column(0).slice(block.first, len(block)), pa.ListArray.from_arrays(limits, pa.array(found)),
+                     pa.ListArray.from_arrays(limits, pa.array(counts.astype(np.int32)))],
                     ["doc_id", "features", "counts"],
                 )
 
@@ -59,9 +51,10 @@ def features(docs: DataFrame, known: np.ndarray) -> DataFrame:
     )
 
 
-def feature_counts(texts: DataFrame) -> DataFrame:
-    """(feature, n, n_toxic): how many of the texts (toxic, text) have a feature, and how many of
-    those are toxic. Texts are counted where they are read, so only sums are shuffled."""
+def feature_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(feature, n, n_toxic) for each `wanted` feature: how many of the texts (toxic, text) have
+    it, and how many of those are toxic. Texts are counted where they are read, so only sums are
+    shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,44 +66,67 @@ def feature_counts(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(n_toxic)], ["feature", "n", "n_toxic"])
 
     counts = texts.select(F.col("toxic").cast("long"), "text").mapInArrow(run, "feature long, n long, n_toxic long")
-    return counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+    return counts.join(wanted, "feature", "left_semi").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+
+
+def _spread(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each position of several ranges, and the range that it is from."""
+    counts = ends - begins
+    shifts = begins - np.cumsum(counts) + counts
+    return np.arange(counts.sum()) + np.repeat(shifts, counts), np.repeat(np.arange(len(counts)), counts)
 
 
 @dataclass
 class Index:
-    """Examples as unit TF-IDF vectors, in an inverted index whose blocks know their largest weights."""
+    """Examples as unit TF-IDF vectors in posting lists, cut into blocks of examples.
+
+    Feature f has the list parts lists[f] to lists[f + 1]. Part p covers the block blocks[p] with
+    the postings parts[p] to parts[p + 1] (examples and their values); none is above peaks[p].
+    """
 
     features: np.ndarray  # sorted
-    weights: np.ndarray  # inverse document frequency of each feature
-    vectors: np.ndarray  # (feature, example)
-    peaks: np.ndarray  # (feature, block): the largest weight in a block of examples
-    ids: np.ndarray
+    weights: np.ndarray  # of each feature
+    lists: np.ndarray
+    blocks: np.ndarray
+    peaks: np.ndarray
+    parts: np.ndarray
+    examples: np.ndarray
+    values: np.ndarray
+    ids: np.ndarray  # of each example
     toxic: np.ndarray
-    base: float  # share of toxic documents among examples without any of the features
-    slope: tuple[float, float]  # votes to log odds
+    base: float  # share of toxic documents among all labelled ones
+    slope: tuple[float, float] = (1.0, 0.0)  # votes to log odds
 
     def vector(self, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = np.searchsorted(self.features, found)
-        values = (1 + np.log(counts)) * self.weights[places]
-        return places, values / np.linalg.norm(values)
+        """The unit vector of a text: places in `features` and values. Features that no example has are left out."""
+        places = np.minimum(np.searchsorted(self.features, found), max(0, len(self.features) - 1))
+        known = self.features[places] == found if len(self.features) else np.zeros(len(found), bool)
+        values = (1 + np.log(counts[known])) * self.weights[places[known]]
+        return places[known], values / max(np.linalg.norm(values), 1e-300)
 
     def nearest(self, places: np.ndarray, values: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The NEIGHBOURS examples with the largest cosines, exactly, and those cosines. Blocks are
-        visited from the highest bound down, until no other can hold a nearer one."""
-        bounds = values @ self.peaks[places]
-        best, near, least = np.empty(0), np.empty(0, np.int64), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= least:
-                break
-            found = values @ self.vectors[places, block * BLOCK : (block + 1) * BLOCK]
-            at = np.flatnonzero(found > least)
-            at = at[at + block * BLOCK != skip]
-            best, near = np.concatenate([best, found[at]]), np.concatenate([near, at + block * BLOCK])
-            if len(best) > NEIGHBOURS:
-                keep = np.lexsort((near, -best))[:NEIGHBOURS]
-                best, near = best[keep], near[keep]
-                least = best[-1]
-        return near, best
+        """The NEIGHBOURS examples with the largest cosines above 0, exactly, and those cosines.
+
+        The peaks bound what a block can hold. The blocks with the highest bounds are searched
+        first, then only those that can still hold a nearer example than the ones found.
+        """
+        parts, feature = _spread(self.lists[places], self.lists[places + 1])
+        blocks, values = self.blocks[parts], values[feature]
+        bounds = np.bincount(blocks, self.peaks[parts] * values, -(-len(self.ids) // BLOCK))
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST]] = True
+        cosines, least = np.zeros(len(self.ids)), 0.0
+        for searched in (first, ~first):
+            chosen = (searched & (bounds >= least - 1e-6))[blocks]
+            postings, part = _spread(self.parts[parts[chosen]], self.parts[parts[chosen] + 1])
+            cosines += np.bincount(self.examples[postings], self.values[postings] * values[chosen][part], len(cosines))
+            if skip >= 0:
+                cosines[skip] = 0
+            if len(cosines) > NEIGHBOURS:
+                least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
+        near = np.flatnonzero((cosines >= least) & (cosines > 0))
+        near = near[np.lexsort((near, -cosines[near]))[:NEIGHBOURS]]
+        return near, np.minimum(cosines[near], 1.0)
 
     def vote(self, near: np.ndarray, cosines: np.ndarray) -> float:
         """Log odds of the neighbours' labels, each weighted by its nearness, with `base` as one vote."""
@@ -123,48 +139,70 @@ class Index:
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Index:
-    """Choose features and build the index from documents (doc_id, text) that `labels` (doc_id,
-    toxic) marks as 1 or 0; rows with other labels or without an id teach nothing.
+    """Build the index from documents (doc_id, text) that `labels` (doc_id, toxic) marks as 1 or 0;
+    rows with other labels or without an id teach nothing.
 
-    Features are counted over all labelled documents. The examples are a bounded sample.
-    Scores are calibrated on the examples, each judged without itself.
+    Every word of the examples is a feature. It weighs more the rarer it is, and more again if it
+    surely comes more often in toxic documents; both are counted over all labelled documents. The
+    examples, toxic or not, are a bounded sample. Scores are calibrated on the examples, each
+    judged without itself.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     labels = labels.where("toxic IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").alias("toxic"))
     labels = stored(labels, "labels")
     labelled = stored(texts.select("doc_id").join(labels, "doc_id"), "labelled")
     n, n_toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    counts = feature_counts(texts.join(labels.hint("shuffle_hash"), "doc_id"))  # one plan at every size, and no sort of texts
-    part = lambda seen, share: F.when(seen > 0, seen * F.log(seen / (F.col("n") * share))).otherwise(0.0)
-    rate = n_toxic / max(1, n)
-    evidence = 2 * (part(F.col("n_toxic"), max(rate, 1e-9)) + part(F.col("n") - F.col("n_toxic"), max(1 - rate, 1e-9)))
-    marks = F.col("n_toxic") >= F.col("n") * max(rate, SHARE)
-    chosen = stored(counts.where(marks & (evidence >= EVIDENCE)).withColumn("evidence", evidence), "features")
-    chosen = chosen.orderBy(F.desc("evidence"), "feature").limit(FEATURES).select("feature", "n").toPandas().sort_values("feature")
-    known, weights = chosen["feature"].to_numpy(np.int64), np.log(1 + n / chosen["n"].to_numpy(float))
 
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     examples = F.broadcast(stored(labelled.distinct().orderBy(*order).limit(EXAMPLES), "examples"))  # EXAMPLES rows at most
-    found = features(texts.join(examples, "doc_id", "left_semi"), known).join(examples, "doc_id")
-    return _index(found.orderBy(*order).limit(EXAMPLES).toPandas(), known, weights)
-
-
-def _index(sample: pd.DataFrame, known: np.ndarray, weights: np.ndarray) -> Index:
-    empty = sample["features"].map(len) == 0
-    base = (sample["toxic"][empty].sum() + 0.5) / (empty.sum() + 10)
-    sample = sample[~empty]
-    blocks = -(-len(sample) // BLOCK)
-    index = Index(known, weights, np.zeros((len(known), blocks * BLOCK)), np.zeros((len(known), blocks)),
-                  sample["doc_id"].to_numpy(np.int64), sample["toxic"].to_numpy(float), float(base), (1.0, 0.0))
-    vectors = [index.vector(found, times) for found, times in zip(sample["features"], sample["counts"])]
+    found = stored(features(texts.join(examples, "doc_id", "left_semi")).join(examples, "doc_id"), "example-features")
+    wanted = stored(found.select(F.explode("features").alias("feature")).distinct(), "features")
+    counted = feature_counts(texts.join(labels.hint("shuffle_hash"), "doc_id"), wanted)  # one plan at every size, and no sort of texts
+    sample = found.orderBy(*order, F.xxhash64("features")).limit(EXAMPLES).toArrow().combine_chunks()
+    return _index(sample, stored(counted, "counts").orderBy("feature").toArrow(), n, n_toxic)
+
+
+def _weights(seen: np.ndarray, toxic: np.ndarray, n: int, n_toxic: int) -> np.ndarray:
+    """Inverse document frequency, times 1 plus the log odds ratio by which a feature marks toxic
+    documents, less two standard errors, if that is above 0."""
+    clean = seen - toxic
+    ratio = np.log((toxic + 0.5) / (clean + 0.5) * (n - n_toxic + 0.5) / (n_toxic + 0.5))
+    return np.log(1 + n / seen) * (1 + np.maximum(0, ratio - 2 * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))))
+
+
+def _index(sample: pa.Table, counted: pa.Table, n: int, n_toxic: int) -> Index:
+    known = counted["feature"].to_numpy()
+    weights = _weights(counted["n"].to_numpy().astype(float), counted["n_toxic"].to_numpy(), n, n_toxic)
+    flat = lambda name: pa.concat_arrays([c.flatten() for c in sample[name].chunks] or [pa.array([], pa.int64())]).to_numpy()
+    sizes = pa.compute.list_value_length(sample["features"]).to_numpy().astype(np.int64)
+    places, owners = np.searchsorted(known, flat("features")), np.repeat(np.arange(len(sizes)), sizes)
+    values = (1 + np.log(flat("counts"))) * weights[places]
+    values /= np.sqrt(np.bincount(owners, values**2, len(sizes)))[owners]
+
     # Examples with the same strongest feature stand together, so that blocks differ in their peaks.
-    order = sorted(range(len(vectors)), key=lambda i: (vectors[i][0][np.argmax(vectors[i][1])], i))
-    index.ids, index.toxic = index.ids[order], index.toxic[order]
-    for at, i in enumerate(order):
-        index.vectors[vectors[i][0], at] = vectors[i][1]
-    index.peaks = index.vectors.reshape(len(known), blocks, BLOCK).max(2) if blocks else index.peaks
+    strongest = np.full(len(sizes), -1)
+    by_value = np.argsort(values, kind="stable")
+    strongest[owners[by_value]] = places[by_value]
+    order = np.argsort(strongest, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+
+    examples = rank[owners]
+    by_feature = np.lexsort((examples, places))
+    places, examples, values = places[by_feature], examples[by_feature], values[by_feature]
+    blocks = examples // BLOCK
+    parts = np.flatnonzero(np.concatenate([[True], (places[1:] != places[:-1]) | (blocks[1:] != blocks[:-1])])[: len(places)])
+    peaks = np.maximum.reduceat(values, parts) if len(parts) else values
+    index = Index(
+        known, weights, np.searchsorted(places[parts], np.arange(len(known) + 1)), blocks[parts].astype(np.int32), peaks.astype(np.float32),
+        np.append(parts, len(places)).astype(np.int32), examples.astype(np.int32), values.astype(np.float32),
+        sample["doc_id"].to_numpy()[order], sample["toxic"].to_numpy()[order].astype(float), (n_toxic + 0.5) / (n + 10),
+    )
 
-    votes = [index.vote(*index.nearest(*vectors[i], skip=at)) for at, i in enumerate(order)]
+    limits = np.concatenate([[0], np.cumsum(sizes)])
+    found, counts = flat("features"), flat("counts")
+    own = lambda i: index.vector(found[limits[i] : limits[i + 1]], counts[limits[i] : limits[i + 1]])
+    votes = [index.vote(*index.nearest(*own(i), skip=at)) for at, i in enumerate(order)]
     votes, marks = np.array([*votes, -4.0, 4.0]), np.array([*index.toxic, 0.0, 1.0])
     slope = np.array([1.0, 0.0])
     inputs = np.stack([votes, np.ones(len(votes))], 1)
@@ -180,29 +218,35 @@ def toxicity(docs: DataFrame, index: Index) -> DataFrame:
     """Score each document (doc_id, text): doc_id, score (0 to 1; higher: more likely toxic),
     predicted (1 from 0.5 on, else 0) and evidence (the nearest examples and their cosines).
 
-    A text with none of the index's features, such as a null or empty one, has no neighbours
-    and gets the share of toxic documents among such examples. Each row is scored by its text
+    A text that shares no word with any example, such as a null or empty one, has no neighbours
+    and gets the share of toxic documents among all labelled ones. Each row is scored by its text
     alone. An empty table gives no rows; other columns are left out.
     """
     held = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = held.value
+        kind = pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64())])
         for batch in batches:
-            scores, evidence = np.full(len(batch), index.base), [[]] * len(batch)
-            counts = batch.column(1).value_lengths().to_numpy()
-            for row in np.flatnonzero(counts):
-                found, times = (batch.column(c)[row].values.to_numpy() for c in (1, 2))
-                near, cosines = index.nearest(*index.vector(found, times))
-                scores[row] = index.score(index.vote(near, cosines))
-                evidence[row] = [{"doc_id": int(i), "cosine": float(c)} for i, c in zip(index.ids[near], cosines)]
-            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64())]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(evidence, kind)],
-                ["doc_id", "score", "predicted", "evidence"],
-            )
-
-    return features(docs, index.features).mapInArrow(
+            for block in words.blocks(batch.column(1)):
+                found, owners, counts = _distinct(block)
+                limits = np.searchsorted(owners, np.arange(len(block) + 1))
+                scores, nearest = np.full(len(block), index.base), [(np.empty(0, np.int64), np.empty(0))] * len(block)
+                for row in range(len(block)):
+                    places, values = index.vector(found[limits[row] : limits[row + 1]], counts[limits[row] : limits[row + 1]])
+                    if len(places):
+                        nearest[row] = index.nearest(places, values)
+                        scores[row] = index.score(index.vote(*nearest[row]))
+                near, cosines = (np.concatenate(x) for x in zip(*nearest))
+                ends = np.cumsum([0, *(len(n) for n, _ in nearest)]).astype(np.int32)
+                evidence = pa.StructArray.from_arrays([pa.array(index.ids[near]), pa.array(cosines)], fields=list(kind))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(block.first, len(block)), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(ends), evidence)],
+                    ["doc_id", "score", "predicted", "evidence"],
+                )
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, score double, predicted int, evidence array<struct<doc_id:long,cosine:double>>"
     )
 

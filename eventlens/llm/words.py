@@ -61,26 +61,33 @@ class Block:
         values *= powers(BASE, len(values))
         return mix(np.add.reduceat(values, self.starts) * powers(INVERSE, len(values))[self.starts])
 
-
-    def bare_hashes(self) -> np.ndarray:
-        """A hash of each word without ASCII punctuation at its ends; A to Z count as a to z."""
+    def bare_bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word begins and ends without ASCII punctuation at its ends."""
         starts, ends = self.starts.copy(), self.ends.copy()
         for _ in range(3):
             starts += _PUNCTUATION[self.data[np.minimum(starts, len(self.data) - 1)]] & (starts < ends)
             ends -= _PUNCTUATION[self.data[ends - 1]] & (starts < ends)
-        return run_hashes(_FOLDED[self.data], starts, ends)
+        return starts, ends
+
+    def bare_hashes(self) -> np.ndarray:
+        """A hash of each word without ASCII punctuation at its ends; A to Z count as a to z."""
+        return run_hashes(_FOLDED[self.data], *self.bare_bounds())
 
     def character_starts(self) -> np.ndarray:
         """Where each character of the block begins, and the block's end."""
         return np.append(np.flatnonzero((self.data & 0xC0) != 0x80), len(self.data))
 
-    def prefix_hashes(self, lengths: tuple[int, ...]) -> np.ndarray:
-        """Hashes of the first few characters of each word, for one length after the other. A to Z
-        count as a to z, and shorter words are taken whole."""
+    def stem_hashes(self, letters: int) -> tuple[np.ndarray, np.ndarray]:
+        """(hash, text) of each bare word and, where a word has more than so many letters, of its
+        beginning. A to Z count as a to z."""
+        starts, ends = self.bare_bounds()
+        filled = ends > starts
+        starts, ends, owners = starts[filled], ends[filled], self.owners()[filled]
         places = self.character_starts()
-        rank = np.searchsorted(places, self.starts)
-        stops = [np.minimum(places[np.minimum(rank + n, len(places) - 1)], self.ends) for n in lengths]
-        return run_hashes(_FOLDED[self.data], np.tile(self.starts, len(lengths)), np.concatenate(stops))
+        stops = places[np.minimum(np.searchsorted(places, starts) + letters, len(places) - 1)]
+        longer = stops < ends
+        hashes = run_hashes(_FOLDED[self.data], np.append(starts, starts[longer]), np.append(ends, stops[longer]))
+        return hashes, np.append(owners, owners[longer])
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:

@@ -24,11 +24,17 @@ def index(spark):
 
 def test_neighbours_are_exact(index):
     rng = np.random.default_rng(8)
-    for _ in range(50):
-        places = np.sort(rng.choice(len(index.features), min(3, len(index.features)), replace=False))
-        values = rng.random(len(places))
+    vectors = np.zeros((len(index.features), len(index.ids)))
+    lists = np.repeat(np.arange(len(index.features)), np.diff(index.parts[index.lists]))
+    vectors[lists, index.examples] = index.values
+    assert np.allclose(np.linalg.norm(vectors, axis=0), 1)
+    common = np.argsort(-np.count_nonzero(vectors, axis=1))[:200]
+    for n in [1, 2, 3, 30, 150] * 20:
+        places = np.sort(rng.choice(common, n, replace=False))
+        values = rng.random(len(places)) ** 4
+        values /= np.linalg.norm(values)
         near, cosines = index.nearest(places, values)
-        every = values @ index.vectors[places]
+        every = values @ vectors[places]
         assert np.allclose(np.sort(cosines)[::-1], np.sort(every[every > 0])[::-1][:NEIGHBOURS])
         assert np.allclose(every[near], cosines)
 
