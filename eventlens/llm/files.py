@@ -2,7 +2,7 @@
 
 A file is written under a temporary name of its own and then renamed, so a reader never
 sees half of it, and a second attempt of a task puts the same bytes in the same place.
-Folders may be plain paths or addresses of any store that pyarrow can open.
+Folders may be addresses of any store that pyarrow can open, or plain paths (see `resolved`).
 """
 
 from __future__ import annotations
@@ -13,6 +13,14 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+
+def resolved(spark: SparkSession, folder: str) -> str:
+    """The address of a folder as Spark reads it: a plain path lies in the cluster's default store."""
+    store = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    plain = "://" not in folder and not folder.startswith("file:")
+    return store.rstrip("/") + folder if plain and not store.startswith("file:") else folder
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:

@@ -58,7 +58,9 @@ def test_nothing_to_learn_from(spark):
 def test_held_out_documents(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    rows = document_toxicity(spark, folder).where("held_out").join(labels, "doc_id").select("toxic", "predicted").collect()
+    found = document_toxicity(spark, folder).cache()
+    assert found.where("size(evidence) = 0").count() < 0.01 * found.count()
+    rows = found.where("held_out").join(labels, "doc_id").select("toxic", "predicted").collect()
     right = [r.toxic == r.predicted for r in rows]
     found = [r.predicted for r in rows if r.toxic]
     assert np.mean(right) > 0.97 and np.mean(found) > 0.9

@@ -48,6 +48,20 @@ def test_round_trip(spark, scratch, least_bytes):
     assert read("a") == read("b")
 
 
+def test_a_second_run_writes_the_same_files(spark, scratch):
+    """With so many pages, of which some ids are far away, that a sample of them would differ."""
+    pages = spark.range(40000).selectExpr(
+        "IF(id % 9000 = 0, id * 100000000000, id) AS page_id", "concat('http://a/', id) AS url",
+        "IF(id % 7 = 0, 'same', repeat(sha1(string(id)), int(id % 13))) AS html",
+    )
+    nameless = pages.limit(50).selectExpr("CAST(NULL AS long) AS page_id", "url", "html")
+    for name, parts in (("a", 3), ("b", 7)):
+        warc.write_warc(pages.union(nameless).repartition(parts), f"{scratch}/{name}", roll_bytes=100000)
+    files = {name: {f: open(f"{scratch}/{name}/{f}", "rb").read() for f in os.listdir(f"{scratch}/{name}")} for name in "ab"}
+    assert files["a"] == files["b"] and len(files["a"]) > 64
+    assert warc.read_warc(spark, f"{scratch}/a").count() == 40050
+
+
 def test_no_pages(spark, scratch):
     warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), scratch)
     assert warc.read_warc(spark, scratch).count() == 0
