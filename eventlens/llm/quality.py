@@ -27,8 +27,12 @@ STATISTICS = {
     "sqrt(n_capitals / word_chars)": 0.05,
     "sqrt(n_marks / n_words)": 0.08,
 }
-#: Share of a group's documents that its estimate rests on, and steps taken to find them.
-CORE, STEPS = 0.75, 4
+#: Share of a group's documents that its estimate rests on.
+CORE = 0.75
+#: Estimates go on until no determinant falls by more than this share in a step.
+SETTLED = 0.01
+#: Estimates that are sent to every task, at most (under 1 KB each); more are joined by key.
+FEW_ESTIMATES = 30000
 #: Documents that the common center, and the common spread around groups' centers, count for in
 #: each group's own.
 COMMON = 5, 50
@@ -100,34 +104,98 @@ def _distance() -> Column:
     return sum(F.col("inverse")[i * p + j] * gap[i] * gap[j] * (1 if i == j else 2) for i in range(p) for j in range(i + 1))
 
 
-def _estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Center and inverse covariance of `v` for each group, from sums over its rows and, to
-    steady those of small groups, over all groups."""
+def _first_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Where the search for each group's core starts: its medians, with the spread that ordinary
+    texts have; its medians, with its own quartiles' spread; and its means and deviations."""
     p = len(STATISTICS)
-    pairs = [(i, j) for i in range(p) for j in range(i + 1)]
-    own = rows.groupBy(*keys).agg(
+    each = lambda f: F.array(*(f(F.col("v")[i]) for i in range(p)))
+    quartile = lambda share: each(lambda x: F.percentile_approx(x, share, 1000))
+    found = rows.groupBy(*keys).agg(
+        quartile(0.25).alias("low"), quartile(0.5).alias("median"), quartile(0.75).alias("high"),
+        each(F.avg).alias("mean"), each(F.stddev_pop).alias("deviation"),
+    )
+    usual = [F.lit(s) for s in STATISTICS.values()]
+    quarters = [F.greatest((F.col("high")[i] - F.col("low")[i]) / 1.349, usual[i]) for i in range(p)]
+    deviations = [F.greatest(F.col("deviation")[i], usual[i]) for i in range(p)]
+    diagonal = lambda spread: F.array(*(1 / spread[i] ** 2 if i == j else F.lit(0.0) for i in range(p) for j in range(p)))
+    starts = [("median", usual), ("median", quarters), ("mean", deviations)]
+    start = F.explode(F.array(*(
+        F.struct(F.lit(n).alias("start"), F.col(center).alias("center"), diagonal(spread).alias("inverse"))
+        for n, (center, spread) in enumerate(starts)
+    )))
+    return found.select(*keys, start.alias("s")).select(*keys, "s.*")
+
+
+def _core_sums(rows: DataFrame, estimates: DataFrame, keys: list[str], few: bool) -> DataFrame:
+    """Size, mean and covariances of the CORE share of each group's rows that lie closest to its estimate."""
+    p, groups = len(STATISTICS), [*keys, "start"]
+    sent = F.broadcast if few else lambda df: df
+    measured = rows.join(sent(estimates), keys).select(*groups, "v", _distance().alias("distance"))
+    limits = measured.groupBy(*groups).agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
+    return measured.join(sent(limits), groups).where("distance <= limit").groupBy(*groups).agg(
         F.count("*").alias("n"),
         F.array(*(F.avg(F.col("v")[i]) for i in range(p))).alias("mean"),
-        F.array(*(F.covar_pop(F.col("v")[i], F.col("v")[j]) for i, j in pairs)).alias("spread"),
+        F.array(*(F.covar_pop(F.col("v")[i], F.col("v")[j]) for i in range(p) for j in range(i + 1))).alias("spread"),
     )
+
+
+def _improved(sums: DataFrame, estimates: DataFrame, keys: list[str]) -> DataFrame:
+    """The estimates that follow from the sums over cores, where they have a smaller determinant."""
+    p, groups = len(STATISTICS), [*keys, "start"]
     share = lambda column, size: F.array(*(F.sum(F.col("n") * F.col(column)[i]) / F.sum("n") for i in range(size)))
-    common = own.agg(share("mean", p).alias("mean"), share("spread", len(pairs)).alias("spread")).first()
-    floor = np.diag(np.square(list(STATISTICS.values())))
+    common = sums.groupBy("start").agg(share("mean", p).alias("mean"), share("spread", p * (p + 1) // 2).alias("spread"))
+    common = {r.start: (np.array(r["mean"]), np.array(r.spread)) for r in common.collect()}  # a row for each start
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            centers, inverses = [], []
-            for n, mean, spread in zip(frame.pop("n"), frame.pop("mean"), frame.pop("spread")):
-                centers.append((n * mean + COMMON[0] * np.array(common.mean)) / (n + COMMON[0]))
-                matrix = np.zeros((p, p))
-                for (i, j), x in zip(pairs, (n * spread + COMMON[1] * np.array(common.spread)) / (n + COMMON[1])):
-                    matrix[i, j] = matrix[j, i] = x
-                # The core of a normal sample spreads less than the whole; 0.6 makes up for that.
-                inverses.append(np.linalg.inv(matrix / 0.6 + floor).ravel())
-            yield frame.assign(center=centers, inverse=inverses)
+            rows = []
+            for row in frame.itertuples(index=False):
+                center, inverse, size = steadied(row.n, row.mean, row.spread, *common[row.start])
+                falls = size < row.size - SETTLED
+                rows.append((*row[: len(groups)], *((center, inverse, size) if falls else (row.center, row.inverse, row.size)), falls))
+            yield pd.DataFrame(rows, columns=[*groups, "center", "inverse", "size", "falls"])
 
     kinds = ", ".join(f"{k} string" for k in keys)
-    return own.mapInPandas(run, f"{kinds}, center array<double>, inverse array<double>")
+    old = estimates.select(*groups, "center", "inverse", "size")
+    return sums.select(*groups, "n", "mean", "spread").join(old, groups).mapInPandas(
+        run, f"{kinds}, start int, center array<double>, inverse array<double>, size double, falls boolean"
+    )
+
+
+def steadied(
+    n: int, mean: np.ndarray, spread: np.ndarray, common_mean: np.ndarray, common_spread: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Center, inverse covariance and log determinant from a core's `n` rows, leaning on those of all groups."""
+    p = len(STATISTICS)
+    center = (n * mean + COMMON[0] * common_mean) / (n + COMMON[0])
+    matrix = np.zeros((p, p))
+    matrix[np.tril_indices(p)] = (n * spread + COMMON[1] * common_spread) / (n + COMMON[1])
+    matrix += np.tril(matrix, -1).T
+    # The core of a normal sample spreads less than the whole; 0.6 makes up for that.
+    matrix = matrix / 0.6 + np.diag(np.square(list(STATISTICS.values())))
+    return center, np.linalg.inv(matrix).ravel(), float(np.linalg.slogdet(matrix)[1])
+
+
+def robust_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The minimum covariance determinant estimate of `v` for each group: `center` and `inverse`.
+
+    From several starts, each step takes the CORE share of a group's rows that lie closest to
+    the estimate and estimates anew from those, until no determinant falls. The start that ends
+    with the smallest one wins. Estimates go to where the rows are, so no group is moved.
+    """
+    estimates = stored(_first_estimates(rows, keys).withColumn("size", F.lit(float("inf"))), "estimates")
+    few = _are_few(estimates)
+    while True:
+        sums = stored(_core_sums(rows, estimates, keys, few), "sums")
+        estimates = stored(_improved(sums, estimates, keys), "estimates")
+        if estimates.where("falls").isEmpty():
+            break
+    best = F.min_by(F.struct("center", "inverse"), F.struct("size", "start")).alias("best")
+    return stored(estimates.groupBy(*keys).agg(best).select(*keys, "best.*"), "estimates")
+
+
+def _are_few(estimates: DataFrame) -> bool:
+    return estimates.limit(FEW_ESTIMATES + 1).count() <= FEW_ESTIMATES
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -135,10 +203,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     A document fails outright with under 50 words, or if over half of its words stand in
     three-word runs that come twice. For the others, the minimum covariance determinant gives
-    the center and spread of their statistics in each language and source: starting from
-    medians, each step takes the CORE share of a group's documents that lie closest and
-    estimates anew from those. Documents farther than CUTOFF from their group's center are
-    rejected. All documents take part in each step; only sums leave the tasks.
+    the center and spread of their statistics in each language and source (see
+    `robust_estimates`). Documents farther than CUTOFF from their group's center are rejected.
+    All documents take part in each step; only sums leave the tasks.
 
     Null texts have no words. A null language or source is a group like any other; groups
     with few documents lean on the estimate over all. Repeated rows are judged alike. An
@@ -151,16 +218,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     found = stored(with_statistics(docs).withColumn("base_failed", failed).withColumn("v", F.when(~failed, vector)), "statistics")
     rows = found.where("v IS NOT NULL").select(*keys, "v")
 
-    middle = [F.percentile_approx(F.col("v")[i], 0.5, 1000).alias(f"m{i}") for i in range(len(STATISTICS))]
-    medians = rows.groupBy(*keys).agg(F.array(*middle).alias("center"))
-    scale = F.array(*(F.lit(1 / s**2 if i == j else 0.0) for i, s in enumerate(STATISTICS.values()) for j in range(len(STATISTICS))))
-    estimates = medians.withColumn("inverse", scale)
-    for _ in range(STEPS):
-        measured = rows.join(estimates, keys).select(*keys, "v", _distance().alias("distance"))
-        limits = measured.groupBy(*keys).agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        core = measured.join(limits, keys).where("distance <= limit").select(*keys, "v")
-        estimates = stored(_estimates(core, keys), "estimates")
-    judged = found.join(estimates, keys, "left").withColumn("distance", F.when(F.col("v").isNotNull(), _distance()))
+    estimates = robust_estimates(rows, keys)
+    judged = found.join(F.broadcast(estimates) if _are_few(estimates) else estimates, keys, "left").withColumn("distance", F.when(F.col("v").isNotNull(), _distance()))
     kept = ~F.col("base_failed") & (F.col("distance") <= CUTOFF)
     return judged.select("doc_id", "text_id", *keys, *COUNTS, "base_failed", "distance", kept.alias("kept"))
 

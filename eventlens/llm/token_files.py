@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.encoding import encoder
-from eventlens.llm.files import new_file, read_file
+from eventlens.llm.files import new_file, read_file, resolved
 from eventlens.session import run_dir
 
 
@@ -43,6 +43,7 @@ def write_tokens(
     stand side by side, in order of their texts. An empty table gives a manifest without
     shards.
     """
+    folder = resolved(docs.sparkSession, folder)
     kind = docs.schema[id_column].dataType
     dtype = np.dtype("<u2" if _largest_id(tokenizer, end_id) < 1 << 16 else "<u4")
 
@@ -87,6 +88,7 @@ def _largest_id(tokenizer: str, end_id: int) -> int:
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of token files: doc_id, start (tokens of all documents before it),
     n_tokens and ids (little-endian unsigned 32-bit), one task for each shard."""
+    folder = resolved(spark, folder)
     manifest = json.loads(read_file(f"{folder}/manifest.json").to_pybytes())
     shards, dtype = manifest["shards"], manifest["dtype"]
     schema = f"doc_id {manifest['id_type']}, start long, n_tokens long, ids binary"

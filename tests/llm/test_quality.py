@@ -1,10 +1,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from conftest import data_dir
-from eventlens.llm.quality import document_quality, quality_verdicts
+from eventlens.llm.quality import CORE, CUTOFF, STATISTICS, document_quality, quality_verdicts, robust_estimates
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -44,6 +45,30 @@ def test_outliers_are_judged_within_their_group(spark):
     assert quality_verdicts(table.limit(0)).count() == 0
 
 
+def test_smallest_determinant(spark):
+    """Two groups with a fifth of strange rows each, against the best of many random starts."""
+    rng, p, floor = np.random.default_rng(4), len(STATISTICS), np.diag(np.square(list(STATISTICS.values())))
+    groups = {}
+    for name, shift in (("a", 0.0), ("b", 5.0)):
+        usual = rng.normal(shift, 1, (800, p)) @ np.triu(rng.random((p, p)) + np.eye(p))
+        groups[name] = np.concatenate([usual, rng.normal(40 + shift, 1, (200, p))])
+    rows = spark.createDataFrame([(k, v.tolist()) for k, m in groups.items() for v in m], "lang string, v array<double>")
+    found = {r.lang: (np.array(r.center), np.array(r.inverse).reshape(p, p)) for r in robust_estimates(rows, ["lang"]).collect()}
+    distances = lambda m, center, inverse: np.einsum("ij,jk,ik->i", m - center, inverse, m - center)
+    for name, m in groups.items():
+        best = (np.inf,)
+        for _ in range(30):
+            core = m[rng.choice(len(m), p + 1, replace=False)]
+            for _ in range(30):
+                center, inverse = core.mean(0), np.linalg.inv(np.cov(core.T, ddof=0) / 0.6 + floor)
+                core = m[np.argsort(distances(m, center, inverse))[: int(CORE * len(m))]]
+            best = min(best, (-np.linalg.slogdet(inverse)[1], center, inverse), key=lambda b: b[0])
+        expected, got = distances(m, *best[1:]), distances(m, *found[name])
+        sure = abs(expected - CUTOFF) > 0.15 * CUTOFF
+        assert ((got <= CUTOFF) == (expected <= CUTOFF))[sure].all() and sure.mean() > 0.98
+        assert (got[800:] > CUTOFF).all() and (got[:800] <= CUTOFF).mean() > 0.98
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_quality_of_a_corpus(spark, scale):
     docs = spark.read.parquet(f"{data_dir(scale)}/documents.parquet").select("doc_id", "text").collect()
