@@ -20,6 +20,8 @@ EXAMPLES = 4096
 #: Examples that vote on a document, examples in a block of the index, and blocks that are searched
 #: before any is passed over.
 NEIGHBOURS, BLOCK, FIRST = 15, 64, 4
+#: Share of the examples from which on a feature is common.
+COMMON = 1 / 32
 
 
 def _distinct(block: words.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,6 +94,8 @@ class Index:
     parts: np.ndarray
     examples: np.ndarray
     values: np.ndarray
+    rows: np.ndarray  # of each feature: its row in `common`, or -1
+    common: np.ndarray  # (row, example): the values of features that many examples have
     ids: np.ndarray  # of each example
     toxic: np.ndarray
     base: float  # share of toxic documents among all labelled ones
@@ -107,21 +111,25 @@ class Index:
     def nearest(self, places: np.ndarray, values: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The NEIGHBOURS examples with the largest cosines above 0, exactly, and those cosines.
 
-        The peaks bound what a block can hold. The blocks with the highest bounds are searched
+        Common features are summed up for all examples at once. With those sums, the peaks of the
+        rare ones bound what a block can hold. The blocks with the highest bounds are searched
         first, then only those that can still hold a nearer example than the ones found.
         """
-        parts, feature = _spread(self.lists[places], self.lists[places + 1])
-        blocks, values = self.blocks[parts], values[feature]
-        bounds = np.bincount(blocks, self.peaks[parts] * values, -(-len(self.ids) // BLOCK))
+        rows = self.rows[places]
+        common, rare = rows >= 0, places[rows < 0]
+        cosines = values[common].astype(np.float32) @ self.common[rows[common]]
+        if skip >= 0:
+            cosines[skip] = -np.inf
+        parts, feature = _spread(self.lists[rare], self.lists[rare + 1])
+        blocks, values, least = self.blocks[parts], values[~common][feature], 0.0
+        bounds = np.maximum.reduceat(cosines, np.arange(0, len(cosines), BLOCK))
+        bounds = bounds + np.bincount(blocks, self.peaks[parts] * values, len(bounds))
         first = np.zeros(len(bounds), bool)
         first[np.argsort(-bounds, kind="stable")[:FIRST]] = True
-        cosines, least = np.zeros(len(self.ids)), 0.0
         for searched in (first, ~first):
-            chosen = (searched & (bounds >= least - 1e-6))[blocks]
+            chosen = (searched & (bounds >= least - 1e-5))[blocks]
             postings, part = _spread(self.parts[parts[chosen]], self.parts[parts[chosen] + 1])
-            cosines += np.bincount(self.examples[postings], self.values[postings] * values[chosen][part], len(cosines))
-            if skip >= 0:
-                cosines[skip] = 0
+            cosines = cosines + np.bincount(self.examples[postings], self.values[postings] * values[chosen][part], len(cosines))
             if len(cosines) > NEIGHBOURS:
                 least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
         near = np.flatnonzero((cosines >= least) & (cosines > 0))
@@ -193,9 +201,13 @@ def _index(sample: pa.Table, counted: pa.Table, n: int, n_toxic: int) -> Index:
     blocks = examples // BLOCK
     parts = np.flatnonzero(np.concatenate([[True], (places[1:] != places[:-1]) | (blocks[1:] != blocks[:-1])])[: len(places)])
     peaks = np.maximum.reduceat(values, parts) if len(parts) else values
+    often = np.bincount(places, minlength=len(known)) > COMMON * len(sizes)
+    rows = np.where(often, np.cumsum(often) - 1, -1)
+    common = np.zeros((np.count_nonzero(often), len(sizes)), np.float32)
+    common[rows[places[often[places]]], examples[often[places]]] = values[often[places]]
     index = Index(
         known, weights, np.searchsorted(places[parts], np.arange(len(known) + 1)), blocks[parts].astype(np.int32), peaks.astype(np.float32),
-        np.append(parts, len(places)).astype(np.int32), examples.astype(np.int32), values.astype(np.float32),
+        np.append(parts, len(places)).astype(np.int32), examples.astype(np.int32), values.astype(np.float32), rows, common,
         sample["doc_id"].to_numpy()[order], sample["toxic"].to_numpy()[order].astype(float), (n_toxic + 0.5) / (n + 10),
     )
 
