@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,18 +15,23 @@ from pyspark.sql import functions as F
 
 from eventlens.llm import words
 
-#: Notices by which texts state the licences of each family.
+#: Notices by which texts state the licences of each family, and titles of the licences themselves.
 NOTICES = {
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "This project is licensed under the Apache License 2.0.",
+        "Apache License Version 2.0, January 2004",
     ],
     "mit": [
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the software without restriction.",
     ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ],
     "bsd": [
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
@@ -35,14 +41,22 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "Released under the GNU General Public License v2.",
+        "GNU General Public License Version 3, 29 June 2007",
     ],
     "lgpl": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "You can redistribute this library under the terms of the GNU Lesser General Public License.",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+    ],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "GNU Affero General Public License Version 3, 19 November 2007",
     ],
     "mpl-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, Version 2.0.",
+        "Mozilla Public License Version 2.0",
     ],
     "cc-by": [
         "Licensed under CC BY 4.0.",
@@ -56,11 +70,51 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
     "public-domain": [
         "This work is released under CC0 1.0, the public domain dedication.",
         "This is free and unencumbered software released into the public domain.",
     ],
 }
+
+_VERSION_2 = r"(?:version |v\.? ?)?2(?:\.0)?\b"
+_NC, _SA, _ND = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
+_CREATIVE_COMMONS = r"\b(?:cc by|attribution)%s (?:\d|international|public|license|unported|generic)"
+#: What sets a family's notices apart from those of its relatives, in lower-case words without marks.
+#: Without it, even the most similar notice confirms nothing.
+NAMES = {
+    "apache-2.0": rf"apache (?:software )?(?:license )?{_VERSION_2}",
+    "mit": r"\bmit\b|permission is hereby granted free of charge",
+    "isc": r"\bisc\b|permission to use copy modify and (?:or )?distribute",
+    "bsd": r"\bbsd\b|redistribution and use in source and binary forms",
+    "gpl": r"gnu general public license|\bgpl",
+    "lgpl": r"(?:lesser|library) general public license|\blgpl",
+    "agpl": r"affero general public license|\bagpl",
+    "mpl-2.0": rf"(?:mozilla public license|\bmpl) {_VERSION_2}",
+    "cc-by": _CREATIVE_COMMONS % "",
+    "cc-by-sa": _CREATIVE_COMMONS % _SA,
+    "cc-by-nc": _CREATIVE_COMMONS % _NC,
+    "cc-by-nd": _CREATIVE_COMMONS % _ND,
+    "cc-by-nc-sa": _CREATIVE_COMMONS % (_NC + _SA),
+    "cc-by-nc-nd": _CREATIVE_COMMONS % (_NC + _ND),
+    "public-domain": r"\bcc0\b|public domain",
+}
+#: A clause that denies a licence, up to the end of its sentence or a "but".
+DENIAL = re.compile(
+    r"\b(?:not|never|no longer|isn t|aren t|wasn t)(?: \w+){0,2} (?:licensed|released|available|distributed|published|covered|governed)\b"
+    r".*?(?=\bbut\b|\. |$)"
+)
 #: Corpus paragraphs that the classifier learns as ordinary text, at most.
 BACKGROUND = 2000
 #: Share of a notice's word pairs that a paragraph must have for the notice to confirm a family.
@@ -69,6 +123,10 @@ CONFIRMED = 0.6
 DOUBT = 0.1
 #: Words on either side of a line break in which a notice that crosses it is looked for.
 REACH = 40
+#: Words before a passage that are searched for a denial.
+BEFORE = 5
+#: Share of notices from families it has not learned that the classifier may take for known ones.
+MISTAKEN = 0.05
 #: Passages judged at a time.
 SLICE = 1 << 15
 
@@ -86,6 +144,7 @@ class Passages:
         letters = np.concatenate([[0], np.cumsum(~_MARK[block.data])])
         real = letters[block.ends] > letters[block.starts]
         hashes, self.text = block.bare_hashes()[real], block.owners()[real]
+        self.data, self.starts, self.ends = block.data, block.starts[real], block.ends[real]
         newlines = np.concatenate([[0], np.cumsum(block.data == 10)])
         row = newlines[block.starts[real]]
         self.number = row - newlines[block.offsets[self.text]]  # the line of each word in its text
@@ -113,6 +172,11 @@ class Passages:
         _, first = np.unique(words.mix(grams + passage.astype(np.uint64) * words.BASE), return_index=True)
         return grams[first], pairs[first], passage[first]
 
+    def wording(self, begin: int, end: int) -> str:
+        """The words of a passage and the few before it in its paragraph, as `NAMES` has them."""
+        opening = self.paragraphs[np.searchsorted(self.paragraphs, begin, "right") - 1]
+        return plain_words(self.data[self.starts[max(opening, begin - BEFORE)] : self.ends[end - 1]].tobytes().decode())
+
     def joined(self) -> tuple[np.ndarray, np.ndarray]:
         """(begin, end) of a passage around each line break within a paragraph: the end of one line
         and what follows, as far as a notice reaches."""
@@ -156,6 +220,13 @@ class Classifier:
         family = np.where(stated, np.where(known, family, len(self.families)), -1)
         return family, np.where(known, sure, 1 - chance[:, -1]), alike
 
+    def named(self, wording: str, family: int) -> int:
+        """The family if the passage names it, -1 if the passage denies its licence, or else unknown."""
+        said = DENIAL.sub(" ", wording)
+        if family < len(self.families) and re.search(NAMES[self.families[family]], said):
+            return family
+        return -1 if said != wording and "licen" not in said else len(self.families)
+
     def stated(self, passages: Passages, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
         """(begin, end, family, probability, similarity) of those passages that state a licence."""
         found = [(begin[:0], end[:0], begin[:0], np.empty(0), np.empty(0))]
@@ -164,6 +235,8 @@ class Classifier:
             some, passage = np.unique(passage, return_inverse=True)
             if len(some):
                 judged = self.judge(grams, passage, len(some))
+                for j in np.flatnonzero(judged[0] >= 0):
+                    judged[0][j] = self.named(passages.wording(begin[i + some[j]], end[i + some[j]]), judged[0][j])
                 kept = judged[0] >= 0
                 found.append((begin[i + some[kept]], end[i + some[kept]], *(x[kept] for x in judged)))
         return tuple(np.concatenate(c) for c in zip(*found))
@@ -193,6 +266,11 @@ class Classifier:
         return sorted(found)
 
 
+def plain_words(text: str) -> str:
+    """Lower-case words and numbers, joined by single spaces; only full stops stay."""
+    return re.sub(r"[^\w.]+", " ", text.lower())
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     scores = np.exp(scores - scores.max(1, keepdims=True))
     return scores / scores.sum(1, keepdims=True)
@@ -200,11 +278,12 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 def _fit(inputs: np.ndarray, marks: np.ndarray, classes: int, penalty: float = 2e-4) -> tuple[np.ndarray, np.ndarray]:
     """Multinomial logistic regression by proximal gradient steps, which set most weights to 0."""
-    target, n = np.eye(classes)[marks], len(inputs)
+    rows, times = np.unique(np.column_stack([inputs, marks]), axis=0, return_counts=True)
+    inputs, target, share = rows[:, :-1], np.eye(classes)[rows[:, -1].astype(int)], times[:, None] / times.sum()
     weights, bias = np.zeros((inputs.shape[1], classes)), np.zeros(classes)
-    step = 4.0 / max(1.0, np.square(inputs).sum(1).mean())
+    step = 4.0 / max(1.0, (share[:, 0] * np.square(inputs).sum(1)).sum())
     for _ in range(400):
-        gap = (softmax(inputs @ weights + bias) - target) / n
+        gap = (softmax(inputs @ weights + bias) - target) * share
         weights = weights - step * 20 * (inputs.T @ gap)
         weights = np.sign(weights) * np.maximum(np.abs(weights) - step * 20 * penalty, 0)
         bias = bias - step * 20 * gap.sum(0)
@@ -214,7 +293,7 @@ def _fit(inputs: np.ndarray, marks: np.ndarray, classes: int, penalty: float = 2
 def _grams_of(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     found = []
     for text in texts:
-        (block,) = words.blocks(pa.array([text.replace("\n", " ")]))
+        (block,) = words.blocks(pa.array([re.sub(r"[\n-]", " ", text)]))
         passages = Passages(block)
         found.append(passages.grams(np.zeros(1, np.int64), passages.lines[-1:])[:2])
     return found
@@ -223,7 +302,7 @@ def _grams_of(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
 def train(background: list[str]) -> Classifier:
     """Learn the families from their notices, some with words left out, and ordinary text from
     `background` paragraphs. How sure it must be to name a family follows from families that it
-    is shown without having learned them."""
+    is shown without having learned them: of their notices, 5 % at most may pass for known ones."""
     rng = np.random.default_rng(7)
     families, texts, marks = list(NOTICES), [], []
     notices = [(f, text) for f, family in enumerate(families) for text in NOTICES[family]]
@@ -250,12 +329,16 @@ def train(background: list[str]) -> Classifier:
     marks = np.array(marks + [len(families)] * (len(inputs) - len(marks)))
     owner = np.array([f for f, _ in notices])
 
-    strange = []
+    mistaken = np.zeros(len(texts))  # how sure it is of a wrong family that nothing else speaks against
     for f in range(len(families)):
-        learned = marks != f
-        weights, bias = _fit(inputs[learned], marks[learned], len(families) + 1)
-        strange.append(softmax(inputs[~learned] @ weights + bias)[:, :-1].max(1))
-    surest = min(0.9, float(np.quantile(np.concatenate(strange), 0.5)))
+        strange = np.flatnonzero(marks == f)
+        weights, bias = _fit(inputs[marks != f], marks[marks != f], len(families) + 1)
+        chance = softmax(inputs[strange] @ weights + bias)[:, :-1]
+        for i, row in zip(strange, chance):
+            taken = row.argmax()
+            if (inputs[i] @ alike)[owner == taken].max() >= CONFIRMED and re.search(NAMES[families[taken]], plain_words(texts[i])):
+                mistaken[i] = row[taken]
+    surest = max(0.5, float(np.quantile(mistaken, 1 - MISTAKEN)))
     return Classifier(families, known, *_fit(inputs, marks, len(families) + 1), alike, owner, surest)
 
 
@@ -270,11 +353,12 @@ def license_statements(docs: DataFrame) -> DataFrame:
     of the line where a statement begins, license, probability, similarity to the nearest notice
     of that family). A notice may be wrapped over lines and stand in a comment.
 
-    The classifier names a family, and the family's notices must confirm it. A null or empty
-    text states none. Each row is judged by its text alone. An empty table gives no rows;
+    The classifier names a family, and the family's notices must confirm it with the words that
+    tell it from related ones: other versions and terms are unknown licences. Licences that a text
+    says it does not have count as none. A null or empty text states none. Each row is judged by its text alone. An empty table gives no rows;
     other columns are left out.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.translate(F.col("text").cast("string"), "-", " ").alias("text"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = texts.select("doc_id").orderBy(*order).limit(BACKGROUND)  # ids alone, as every task offers so many rows
     lines = texts.join(F.broadcast(chosen), "doc_id", "left_semi").orderBy(*order).select(F.substring_index("text", "\n", 1).alias("line"))

@@ -1,6 +1,8 @@
+import pyarrow as pa
 import pytest
 
 from conftest import data_dir
+from eventlens.llm import licenses, words
 from eventlens.llm.licenses import NOTICES, document_licenses, license_statements
 
 
@@ -38,6 +40,39 @@ def test_notices_wrapped_over_lines(spark):
     assert found == {0: [(4, "mit")], 1: [(0, "bsd")], 2: [(0, "bsd"), (2, "mit")], 3: [(4, "mit")], 4: [(4, "mit")], 5: [(4, "mit")], 6: [(0, "unknown")]}
 
 
+def test_related_licences_and_denials(spark):
+    expected = {
+        "This program is free software: you can redistribute it under the terms of the GNU Affero General Public License.": "agpl",
+        "This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+        "Licensed under CC BY-ND 4.0.": "cc-by-nd",
+        "Licensed under CC BY-SA 3.0.": "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution-\nNonCommercial 4.0 International License.": "cc-by-nc",
+        "Licensed under the Apache License, Version 1.1.": "unknown",
+        "Licensed under the Mozilla Public License, Version 1.1.": "unknown",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice appears in all copies.": "isc",
+        "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/": "apache-2.0",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007": "gpl",
+        "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007": "agpl",
+        "This project is not licensed under the MIT license.": None,
+        "This project is not\nlicensed under the terms of the MIT license.": None,
+        "This project is no longer released under the GPL but licensed under the terms of the MIT license.": "mit",
+    }
+    docs = spark.createDataFrame([*enumerate(expected)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in license_statements(docs).collect()}
+    assert {text: found[i] for i, text in enumerate(expected)} == expected
+
+
+@pytest.mark.parametrize("left_out", ["agpl", "cc-by-nc-sa", "isc", "mpl-2.0"])
+def test_families_that_were_never_learned_are_not_taken_for_others(monkeypatch, left_out):
+    strange = NOTICES[left_out]
+    monkeypatch.setattr(licenses, "NOTICES", {f: texts for f, texts in NOTICES.items() if f != left_out})
+    classifier = licenses.train(["The river was high.", "The terms of the contract were clear."])
+    (block,) = words.blocks(pa.array([text.replace("-", " ") for text in strange]))
+    found = classifier.statements(licenses.Passages(block, classifier.grams))
+    assert {family for _, family, _, _ in found} <= {len(classifier.families)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_licences_of_a_corpus(spark, scale):
     docs = spark.read.parquet(f"{data_dir(scale)}/documents.parquet").select("text")
