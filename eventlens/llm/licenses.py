@@ -358,7 +358,7 @@ def license_statements(docs: DataFrame) -> DataFrame:
     says it does not have count as none. A null or empty text states none. Each row is judged by its text alone. An empty table gives no rows;
     other columns are left out.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.translate(F.col("text").cast("string"), "-", " ").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.replace(F.col("text").cast("string"), F.lit("-"), F.lit(" ")).alias("text"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = texts.select("doc_id").orderBy(*order).limit(BACKGROUND)  # ids alone, as every task offers so many rows
     lines = texts.join(F.broadcast(chosen), "doc_id", "left_semi").orderBy(*order).select(F.substring_index("text", "\n", 1).alias("line"))
