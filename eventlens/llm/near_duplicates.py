@@ -15,6 +15,8 @@ from eventlens.llm.tables import components, stored
 #: Coordinates of a sketch, and how many of them a bucket key joins. Two documents with a
 #: similarity of 0.8 share no bucket with a chance of 3 in a million.
 COORDINATES, ROWS = 96, 4
+#: Bytes of text on each side of a block of documents that are held against each other.
+BLOCK_BYTES = 1 << 22
 _SEEDS = np.random.default_rng(22).integers(0, 1 << 63, 2 * COORDINATES, np.uint64)
 _EMPTY = np.uint64((1 << 64) - 1)
 
@@ -121,22 +123,26 @@ def _sets(column: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def missing_links(
-    pairs: DataFrame, groups: DataFrame, texts: DataFrame, shingle_words: int, percent: int, block: int = 256,
+    pairs: DataFrame, groups: DataFrame, texts: DataFrame, shingle_words: int, percent: int, block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Links (a, b) between groups that met in a bucket but aren't linked by its popular document.
 
     Around each popular document, the ones outside its group are held against all that shared
-    a bucket with it, in blocks of at most about `block` by `block` documents, so a large
-    group is spread over tasks. Only links leave a block, never the pairs it compares.
+    a bucket with it, in blocks with about `block_bytes` of text on each side, so a large group
+    is spread over tasks. A block returns only links that join what is not yet joined there:
+    fewer than it has documents, however many of them are alike.
     """
     around = pairs.unionByName(pairs.select(F.col("b").alias("a"), "b").distinct()).select(F.col("a").alias("doc_id"), "b")
     group = groups.select(F.col("id").alias("doc_id"), "component")
     around = around.join(group, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     inside = group.select(F.col("doc_id").alias("b"), F.col("component").alias("home"))
     around = around.join(inside, "b", "left").withColumn("outside", F.col("component") != F.coalesce("home", "b"))
-    sizes = around.groupBy("b").agg(F.count("*").alias("all"), F.count_if("outside").alias("outsiders")).where("outsiders > 0")
-    around = around.join(sizes, "b")
-    part = lambda n: F.ceil(F.col(n) / block).cast("int")
+    lengths = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    around = around.join(lengths, "doc_id")
+    outsiders = F.sum(F.when(F.col("outside"), F.col("bytes")))
+    sizes = around.groupBy("b").agg(F.sum("bytes").alias("all"), outsiders.alias("outsiders")).where("outsiders IS NOT NULL")
+    around = around.drop("bytes").join(sizes, "b")
+    part = lambda n: F.greatest(F.lit(1), F.ceil(F.col(n) / block_bytes)).cast("int")
     pick = lambda n, seed: F.pmod(F.xxhash64("doc_id", F.lit(seed)), part(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), part(n) - 1))
     held = around.select("b", "doc_id", "component", F.lit(False).alias("asks"), pick("all", 1).alias("x"), every("outsiders").alias("y"))
@@ -145,27 +151,32 @@ def missing_links(
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, kinds = table["doc_id"].to_numpy(), table["component"].to_numpy()
+        ids, kinds = table["doc_id"].to_numpy(), table["component"].to_numpy().copy()
         asks = table["asks"].to_numpy()
         hashes, owners = _sets(pa.concat_arrays(table["text"].chunks), shingle_words)
         sizes, links = np.bincount(owners, minlength=len(ids)), []
+        width = max(256, (1 << 23) // len(ids))  # shingles counted at a time
         for some in np.array_split(np.flatnonzero(asks), max(1, asks.sum() // 32)):
-            chosen = np.isin(owners, some)
-            known = np.unique(hashes[chosen])
-            at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-            hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+            known = np.unique(hashes[np.isin(owners, some)])
+            if not len(known):
+                continue
+            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            hits = np.flatnonzero(known[at] == hashes)
+            hits = hits[np.argsort(at[hits])]
             shared = np.zeros((len(some), len(ids)), np.int64)
-            row = np.full(len(ids), -1)
-            row[some] = np.arange(len(some))
-            for low in range(0, len(known), 1 << 14):
-                near = hit & (at >= low) & (at < low + (1 << 14))
-                matrix = np.zeros((len(ids), min(1 << 14, len(known) - low)), np.float32)
+            for low in range(0, len(known), width):
+                near = hits[slice(*np.searchsorted(at[hits], [low, low + width]))]
+                matrix = np.zeros((len(ids), width), np.float32)
                 matrix[owners[near], at[near] - low] = 1
                 shared += (matrix[some] @ matrix.T).astype(np.int64)
-            union = sizes[some][:, None] + sizes - shared
-            found = np.nonzero((100 * shared >= percent * union) & (kinds[some][:, None] != kinds) & ~asks)
-            links.append(np.stack([ids[some][found[0]], ids[found[1]]], 1))
-        links = np.concatenate(links) if links else np.empty((0, 2), np.int64)
+            alike = (100 * shared >= percent * (sizes[some][:, None] + sizes - shared)) & ~asks
+            for row, near in zip(some, alike):
+                near = np.flatnonzero(near)
+                joined, first = np.unique(kinds[near], return_index=True)
+                new = joined != kinds[row]
+                links += [(ids[row], other) for other in ids[near[first[new]]]]
+                kinds[np.isin(kinds, joined[new])] = kinds[row]
+        links = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     return rows.groupBy("b", "x", "y").applyInArrow(run, "a long, b long").distinct()

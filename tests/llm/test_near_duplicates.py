@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
-from eventlens.llm.near_duplicates import document_groups, near_duplicates, sketch
+from eventlens.llm.near_duplicates import document_groups, missing_links, near_duplicates, sketch
 from eventlens.llm.tables import components
 
 
@@ -92,3 +92,17 @@ def test_no_documents(spark):
 def test_groups_of_a_corpus(spark, scale):
     docs = spark.read.parquet(f"{data_dir(scale)}/documents.parquet").select("doc_id", "text").collect()
     assert rows(document_groups(spark, data_dir(scale))) == expected([tuple(d) for d in docs], 4)
+
+
+@pytest.mark.parametrize("block_bytes, most", [(1 << 22, 201), (10_000, 3000)])
+def test_many_alike_documents_around_an_unlike_one(spark, block_bytes, most):
+    """Two families of documents that met at one document like neither: few links join each family."""
+    body = [" ".join(f"{name}{i}" for i in range(60)) for name in "xy"]
+    rows = [(i, f"{body[i % 2]} own{i}") for i in range(1, 201)] + [(0, "unlike both families")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    pairs = texts.where("doc_id > 0").selectExpr("doc_id AS a", "0L AS b")
+    groups = spark.createDataFrame([], "id long, component long")
+    links = missing_links(pairs, groups, texts, 5, 80, block_bytes)
+    assert links.count() < most
+    found = {r.id: r.component for r in components(links).collect()}
+    assert found == {i: 2 - i % 2 for i in range(1, 201)}
