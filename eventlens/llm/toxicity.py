@@ -22,6 +22,8 @@ EXAMPLES = 4096
 NEIGHBOURS, BLOCK, FIRST = 15, 64, 4
 #: Share of the examples from which on a feature is common.
 COMMON = 1 / 32
+#: Texts whose common features are summed up at once.
+TOGETHER = 64
 
 
 def _distinct(block: words.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,20 +110,31 @@ class Index:
         values = (1 + np.log(counts[known])) * self.weights[places[known]]
         return places[known], values / max(np.linalg.norm(values), 1e-300)
 
-    def nearest(self, places: np.ndarray, values: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The NEIGHBOURS examples with the largest cosines above 0, exactly, and those cosines.
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], skip: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text's vector, the NEIGHBOURS examples with the largest cosines above 0, exactly,
+        and those cosines. `skip` names an example for each text that is not its neighbour.
 
-        Common features are summed up for all examples at once. With those sums, the peaks of the
-        rare ones bound what a block can hold. The blocks with the highest bounds are searched
-        first, then only those that can still hold a nearer example than the ones found.
+        Common features are summed up for all examples and several texts at once. With those sums,
+        the peaks of the rare ones bound what a block can hold. The blocks with the highest bounds
+        are searched first, then only those that can still hold a nearer example than the ones found.
         """
-        rows = self.rows[places]
-        common, rare = rows >= 0, places[rows < 0]
-        cosines = values[common].astype(np.float32) @ self.common[rows[common]]
-        if skip >= 0:
-            cosines[skip] = -np.inf
+        for first in range(0, len(texts), TOGETHER):
+            some = texts[first : first + TOGETHER]
+            inputs = np.zeros((len(some), len(self.common)), np.float32)
+            for row, (places, values) in zip(inputs, some):
+                common = self.rows[places] >= 0
+                row[self.rows[places[common]]] = values[common]
+            sums = inputs @ self.common
+            if skip is not None:
+                sums[np.arange(len(some)), skip[first : first + len(some)]] = -np.inf
+            for cosines, (places, values) in zip(sums, some):
+                rare = self.rows[places] < 0
+                yield self._nearest(cosines, places[rare], values[rare])
+
+    def _nearest(self, cosines: np.ndarray, rare: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples, given each one's sum over common features and a text's rare ones."""
         parts, feature = _spread(self.lists[rare], self.lists[rare + 1])
-        blocks, values, least = self.blocks[parts], values[~common][feature], 0.0
+        blocks, values, least = self.blocks[parts], values[feature], 0.0
         bounds = np.maximum.reduceat(cosines, np.arange(0, len(cosines), BLOCK))
         bounds = bounds + np.bincount(blocks, self.peaks[parts] * values, len(bounds))
         first = np.zeros(len(bounds), bool)
@@ -129,7 +142,8 @@ class Index:
         for searched in (first, ~first):
             chosen = (searched & (bounds >= least - 1e-5))[blocks]
             postings, part = _spread(self.parts[parts[chosen]], self.parts[parts[chosen] + 1])
-            cosines = cosines + np.bincount(self.examples[postings], self.values[postings] * values[chosen][part], len(cosines))
+            if len(postings):
+                cosines = cosines + np.bincount(self.examples[postings], self.values[postings] * values[chosen][part], len(cosines))
             if len(cosines) > NEIGHBOURS:
                 least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
         near = np.flatnonzero((cosines >= least) & (cosines > 0))
@@ -214,7 +228,7 @@ def _index(sample: pa.Table, counted: pa.Table, n: int, n_toxic: int) -> Index:
     limits = np.concatenate([[0], np.cumsum(sizes)])
     found, counts = flat("features"), flat("counts")
     own = lambda i: index.vector(found[limits[i] : limits[i + 1]], counts[limits[i] : limits[i + 1]])
-    votes = [index.vote(*index.nearest(*own(i), skip=at)) for at, i in enumerate(order)]
+    votes = [index.vote(*near) for near in index.nearest([own(i) for i in order], np.arange(len(order)))]
     votes, marks = np.array([*votes, -4.0, 4.0]), np.array([*index.toxic, 0.0, 1.0])
     slope = np.array([1.0, 0.0])
     inputs = np.stack([votes, np.ones(len(votes))], 1)
@@ -243,12 +257,9 @@ def toxicity(docs: DataFrame, index: Index) -> DataFrame:
             for block in words.blocks(batch.column(1)):
                 found, owners, counts = _distinct(block)
                 limits = np.searchsorted(owners, np.arange(len(block) + 1))
-                scores, nearest = np.full(len(block), index.base), [(np.empty(0, np.int64), np.empty(0))] * len(block)
-                for row in range(len(block)):
-                    places, values = index.vector(found[limits[row] : limits[row + 1]], counts[limits[row] : limits[row + 1]])
-                    if len(places):
-                        nearest[row] = index.nearest(places, values)
-                        scores[row] = index.score(index.vote(*nearest[row]))
+                vectors = [index.vector(found[a:b], counts[a:b]) for a, b in zip(limits[:-1], limits[1:])]
+                nearest = list(index.nearest(vectors))
+                scores = np.array([index.score(index.vote(*near)) if len(v[0]) else index.base for near, v in zip(nearest, vectors)])
                 near, cosines = (np.concatenate(x) for x in zip(*nearest))
                 ends = np.cumsum([0, *(len(n) for n, _ in nearest)]).astype(np.int32)
                 evidence = pa.StructArray.from_arrays([pa.array(index.ids[near]), pa.array(cosines)], fields=list(kind))

@@ -33,7 +33,7 @@ def test_neighbours_are_exact(index):
         places = np.sort(rng.choice(common, n, replace=False))
         values = rng.random(len(places)) ** 4
         values /= np.linalg.norm(values)
-        near, cosines = index.nearest(places, values)
+        ((near, cosines),) = index.nearest([(places, values)])
         every = values @ vectors[places]
         assert np.allclose(np.sort(cosines)[::-1], np.sort(every[every > 0])[::-1][:NEIGHBOURS])
         assert np.allclose(every[near], cosines)
