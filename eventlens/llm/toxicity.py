@@ -148,7 +148,7 @@ class Index:
                 least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
         near = np.flatnonzero((cosines >= least) & (cosines > 0))
         near = near[np.lexsort((near, -cosines[near]))[:NEIGHBOURS]]
-        return near, np.minimum(cosines[near], 1.0)
+        return near, np.minimum(cosines[near].astype(float), 1.0)
 
     def vote(self, near: np.ndarray, cosines: np.ndarray) -> float:
         """Log odds of the neighbours' labels, each weighted by its nearness, with `base` as one vote."""
