@@ -192,21 +192,26 @@ def _weights(seen: np.ndarray, toxic: np.ndarray, n: int, n_toxic: int) -> np.nd
     return np.log(1 + n / seen) * (1 + np.maximum(0, ratio - 2 * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))))
 
 
-def _index(sample: pa.Table, counted: pa.Table, n: int, n_toxic: int) -> Index:
+def _flat(sample: pa.Table, name: str) -> np.ndarray:
+    return pa.concat_arrays([c.flatten() for c in sample[name].chunks] or [pa.array([], pa.int64())]).to_numpy()
+
+
+def _lists(sample: pa.Table, counted: pa.Table, n: int, n_toxic: int) -> tuple[Index, np.ndarray]:
+    """The index of a sample of examples, and the row of the sample that each example is from."""
     known = counted["feature"].to_numpy()
     weights = _weights(counted["n"].to_numpy().astype(float), counted["n_toxic"].to_numpy(), n, n_toxic)
-    flat = lambda name: pa.concat_arrays([c.flatten() for c in sample[name].chunks] or [pa.array([], pa.int64())]).to_numpy()
     sizes = pa.compute.list_value_length(sample["features"]).to_numpy().astype(np.int64)
-    places, owners = np.searchsorted(known, flat("features")), np.repeat(np.arange(len(sizes)), sizes)
-    values = (1 + np.log(flat("counts"))) * weights[places]
-    values /= np.sqrt(np.bincount(owners, values**2, len(sizes)))[owners]
+    places = np.searchsorted(known, _flat(sample, "features")).astype(np.int32)
+    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    values = (1 + np.log(_flat(sample, "counts"), dtype=np.float32)) * weights.astype(np.float32)[places]
+    values /= np.sqrt(np.bincount(owners, values**2, len(sizes))).astype(np.float32)[owners]
 
     # Examples with the same strongest feature stand together, so that blocks differ in their peaks.
     strongest = np.full(len(sizes), -1)
     by_value = np.argsort(values, kind="stable")
     strongest[owners[by_value]] = places[by_value]
     order = np.argsort(strongest, kind="stable")
-    rank = np.empty(len(order), np.int64)
+    rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(len(order))
 
     examples = rank[owners]
@@ -224,11 +229,19 @@ def _index(sample: pa.Table, counted: pa.Table, n: int, n_toxic: int) -> Index:
         np.append(parts, len(places)).astype(np.int32), examples.astype(np.int32), values.astype(np.float32), rows, common,
         sample["doc_id"].to_numpy()[order], sample["toxic"].to_numpy()[order].astype(float), (n_toxic + 0.5) / (n + 10),
     )
+    return index, order
 
-    limits = np.concatenate([[0], np.cumsum(sizes)])
-    found, counts = flat("features"), flat("counts")
-    own = lambda i: index.vector(found[limits[i] : limits[i + 1]], counts[limits[i] : limits[i + 1]])
-    votes = [index.vote(*near) for near in index.nearest([own(i) for i in order], np.arange(len(order)))]
+
+def _index(sample: pa.Table, counted: pa.Table, n: int, n_toxic: int) -> Index:
+    """The index of a sample of examples, with scores calibrated on them."""
+    index, order = _lists(sample, counted, n, n_toxic)
+    found, counts = _flat(sample, "features"), _flat(sample, "counts")
+    limits = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(sample["features"]).to_numpy().astype(np.int64))])
+    votes = []
+    for first in range(0, len(order), TOGETHER):
+        some = order[first : first + TOGETHER]
+        own = [index.vector(found[limits[i] : limits[i + 1]], counts[limits[i] : limits[i + 1]]) for i in some]
+        votes += [index.vote(*near) for near in index.nearest(own, np.arange(first, first + len(some)))]
     votes, marks = np.array([*votes, -4.0, 4.0]), np.array([*index.toxic, 0.0, 1.0])
     slope = np.array([1.0, 0.0])
     inputs = np.stack([votes, np.ones(len(votes))], 1)
