@@ -1,10 +1,9 @@
 """Event-time windows: epoch-aligned, half-open ``[start, end)``.
 
 Sliding windows multiply every row by ``size / slide`` (120 for 10 minutes every 5
-seconds). Counting first per pane, a tumbling slot of ``gcd(size, slide)``, and only then
-spreading the pane counts over the windows that contain them keeps that fan-out on
-pre-aggregated rows instead of raw events. The same plan works on streams, where Spark
-chains the two aggregations in append mode.
+seconds). So rows are counted per pane, a tumbling slot of ``gcd(size, slide)``, and pane counts
+become runs of windows with the same count. A run is spread over its windows only where a row for
+each window is the result. Streams count panes, and make windows of those that are closed.
 """
 
 from __future__ import annotations
@@ -56,73 +55,85 @@ def tumbling_counts(
     )
 
 
-def sliding_counts(
-    df: DataFrame,
-    ts: str,
-    keys: Sequence[str],
-    size: str,
-    slide: str,
-    count_name: str = "cnt",
-    span: str = "1 day",
-) -> DataFrame:
-    """Rows per (sliding window, keys): window_end, keys, count, via pane counts.
-
-    1. Count rows per (pane, keys); the partial aggregate combines map-side, so a hot key
-       leaves each task as at most one row per pane.
-    2. Tag every pane with the span(s) (``span`` long, at least the window size) in which
-       the windows holding it start: one span, or two near a span boundary.
-    3. Hash-partition the pane rows by (keys, span). Spreading a pane over its windows and
-       summing per (window, keys, span) then needs no further shuffle, because that
-       grouping is already co-located; the fan-out rows never cross the network. A hot key
-       is split by span, and a span holds at most ``span / pane`` rows per key.
-    """
-    size_s = duration_seconds(size)
-    slide_s = duration_seconds(slide)
+def pane_length(size: str, slide: str) -> int:
+    """Seconds of the tumbling slots that windows of ``size`` every ``slide`` are made of."""
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     if slide_s > size_s:
         raise ValueError("the slide must not be longer than the window")
-    pane_s = math.gcd(size_s, slide_s)
-    panes = df.groupBy(F.window(ts, _seconds_text(pane_s)).start.alias("_pane"), *keys).agg(
-        F.count(F.lit(1)).alias("_pane_cnt")
-    )
-    if pane_s == size_s:
-        return panes.select(
-            (F.col("_pane") + F.make_dt_interval(secs=F.lit(size_s))).alias("window_end"),
-            *keys,
-            F.col("_pane_cnt").alias(count_name),
-        )
+    return math.gcd(size_s, slide_s)
+
+
+def pane_counts(df: DataFrame, ts: str, keys: Sequence[str], size: str, slide: str) -> DataFrame:
+    """Rows per (pane, keys): pane (its start), keys, pane_cnt. The partial aggregate combines
+    map-side, so a hot key leaves each task as at most one row per pane."""
+    pane = _seconds_text(pane_length(size, slide))
+    return df.groupBy(F.window(ts, pane).start.alias("pane"), *keys).agg(F.count(F.lit(1)).alias("pane_cnt"))
+
+
+def sliding_runs(
+    panes: DataFrame, keys: Sequence[str], size: str, slide: str, count_name: str = "cnt", span: str = "1 day"
+) -> DataFrame:
+    """Runs of consecutive windows with the same count: keys, first_start, last_start (epoch seconds), count.
+
+    ``panes`` are :func:`pane_counts`. A pane raises the count of its keys at the first window that
+    holds it and lowers it after the last one, so running sums over these two steps give every count
+    without a row, or an aggregate, for each window.
+
+    Each pane is tagged with the span(s) (``span`` long, at least the window size) in which the
+    windows holding it start: one span, or two near a span boundary. Rows are then dealt out by
+    (keys, span), so a hot key is split by span, and a span holds at most two steps for each of its panes.
+    """
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     span_s = max(size_s, duration_seconds(span))
-    pane_at = F.unix_seconds("_pane")
+    pane_at = F.unix_seconds("pane")
     # starts of the windows that hold the pane: slide multiples in (pane - size, pane]
     first_start = (F.floor((pane_at - size_s) / slide_s) + 1) * slide_s
     last_start = F.floor(pane_at / slide_s) * slide_s
     spans = F.array_distinct(F.array(F.floor(first_start / span_s), F.floor(last_start / span_s)))
-    tagged = panes.select("_pane", *keys, "_pane_cnt", F.explode(spans).alias("_span")).repartition(*keys, "_span")
-    # Window starts of this pane inside this span. Generate keeps the (keys, span)
-    # partitioning, so the aggregation below runs where the rows already are.
+    tagged = panes.select("pane", *keys, "pane_cnt", F.explode(spans).alias("_span")).repartition(*keys, "_span")
+    # those of them that start inside the span
     lo = F.greatest(first_start, F.ceil(F.col("_span") * span_s / slide_s) * slide_s)
     hi = F.least(last_start, F.ceil((F.col("_span") + 1) * span_s / slide_s) * slide_s - slide_s)
-    # A pane whose neighbours (same keys and span) are at least a window length away shares
-    # no window with another pane: its windows need no aggregation. The neighbour test is
-    # a window over the (keys, span) partitions the rows are already in.
-    by_time = Window.partitionBy(*keys, "_span").orderBy("_pane")
-    gap_before = pane_at - F.unix_seconds(F.lag("_pane").over(by_time))
-    gap_after = F.unix_seconds(F.lead("_pane").over(by_time)) - pane_at
-    alone = F.coalesce(gap_before >= size_s, F.lit(True)) & F.coalesce(gap_after >= size_s, F.lit(True))
-    marked = tagged.withColumn("_alone", alone)
-    starts = marked.select(
-        *keys, "_span", "_pane_cnt", "_alone",
-        F.explode(F.when(lo <= hi, F.sequence(lo, F.greatest(lo, hi), F.lit(slide_s).cast("bigint")))).alias("_start"),
-    )
-    single = starts.where("_alone").select("_start", *keys, F.col("_pane_cnt").alias(count_name))
-    shared = (
-        starts.where(~F.col("_alone"))
-        .groupBy("_start", *keys, "_span")
-        .agg(F.sum("_pane_cnt").alias(count_name))
-        .drop("_span")
+    up = F.struct(lo.alias("at"), F.col("pane_cnt").alias("by"))
+    down = F.struct((hi + slide_s).alias("at"), (-F.col("pane_cnt")).alias("by"))
+    steps = tagged.select(*keys, "_span", F.explode(F.when(lo <= hi, F.array(up, down))).alias("_step"))
+    by_time = Window.partitionBy(*keys, "_span").orderBy("first_start")
+    runs = steps.select(*keys, "_span", F.col("_step.at").alias("first_start"), F.col("_step.by").alias("_by")).select(
+        *keys,
+        "first_start",
+        (F.lead("first_start").over(by_time) - slide_s).alias("last_start"),
+        F.sum("_by").over(by_time.rowsBetween(Window.unboundedPreceding, 0)).alias(count_name),
     )
-    summed = single.unionByName(shared)
-    summed = summed.withColumn("window_end", F.timestamp_seconds(F.col("_start") + size_s))
-    return summed.select("window_end", *keys, count_name)
+    # steps at the same time leave runs without a window between them
+    return runs.where((F.col("last_start") >= F.col("first_start")) & (F.col(count_name) > 0))
+
+
+def each_window(first_start: Column | str, last_start: Column | str, slide: str) -> Column:
+    """The window starts from ``first_start`` to ``last_start``, to be exploded."""
+    return F.sequence(first_start, last_start, F.lit(duration_seconds(slide)).cast("bigint"))
+
+
+def sliding_counts(
+    df: DataFrame,
+    ts: str,
+    keys: Sequence[str],
+    size: str,
+    slide: str,
+    count_name: str = "cnt",
+    span: str = "1 day",
+) -> DataFrame:
+    """Rows per (sliding window, keys): window_end, keys, count.
+
+    They are spread out last, from :func:`sliding_runs`: no task holds, sorts or sends a row for
+    each window."""
+    size_s = duration_seconds(size)
+    panes = pane_counts(df, ts, keys, size, slide)
+    if pane_length(size, slide) == size_s:
+        end = (F.col("pane") + F.make_dt_interval(secs=F.lit(size_s))).alias("window_end")
+        return panes.select(end, *keys, F.col("pane_cnt").alias(count_name))
+    runs = sliding_runs(panes, keys, size, slide, count_name, span)
+    starts = runs.select(*keys, count_name, F.explode(each_window("first_start", "last_start", slide)).alias("_start"))
+    return starts.select(F.timestamp_seconds(F.col("_start") + size_s).alias("window_end"), *keys, count_name)
 
 
 def with_event_time(
