@@ -45,18 +45,14 @@ def windowed_count(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select(epoch_millis("window_end").alias("window_end_ms"), "category_id", "cnt")
 
 
-def _category_views(spark: SparkSession, folder: str, size: str, slide: str | None = None) -> DataFrame:
-    views = filters.page_views(_events(spark, folder), "P", required=("ts", "category_id"))
-    if slide:
-        counts = windows.sliding_counts(views, "ts", ["category_id"], size, slide, "views")
-    else:
-        counts = windows.tumbling_counts(views, "ts", ["category_id"], size, "views")
-    return counts.select(epoch_millis("window_end").alias("window_end_ms"), "category_id", "views")
+def _category_views(spark: SparkSession, folder: str) -> DataFrame:
+    return filters.page_views(_events(spark, folder), "P", required=("ts", "category_id"))
 
 
 def rank_in_window(spark: SparkSession, folder: str) -> DataFrame:
     """Every category ranked by page views within its UTC hour."""
-    views = _category_views(spark, folder, "1 hour")
+    counts = windows.tumbling_counts(_category_views(spark, folder), "ts", ["category_id"], "1 hour", "views")
+    views = counts.select(epoch_millis("window_end").alias("window_end_ms"), "category_id", "views")
     return ranking.rank_in_window(views, "window_end_ms", "category_id", "views").select(
         "window_end_ms", "category_id", "views", "rnk"
     )
@@ -73,9 +69,10 @@ def top_n_per_window(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
 
 def hot_categories_sliding(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Top five categories by page views over one-hour windows sliding every five minutes."""
-    views = _category_views(spark, folder, "1 hour", "5 minutes")
-    top = ranking.top_n_per_window(views, "window_end_ms", "category_id", "views", n)
-    return top.select("window_end_ms", "rnk", "category_id", "views")
+    size, slide = "1 hour", "5 minutes"
+    panes = windows.pane_counts(_category_views(spark, folder), "ts", ["category_id"], size, slide)
+    runs = windows.sliding_runs(panes, ["category_id"], size, slide, "views")
+    return ranking.top_n_sliding(runs, "category_id", "views", n, size, slide)
 
 
 def drop_late_rows(spark: SparkSession, folder: str) -> DataFrame:

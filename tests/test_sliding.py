@@ -6,7 +6,12 @@ import io
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from eventlens.operators.ranking import top_n_per_window
 from eventlens.operators.windows import sliding_counts
+from eventlens.plans.logs import top_urls
 
 
 def requests(spark, n=1500, urls=40):
@@ -28,3 +33,17 @@ def plan(df) -> tuple[str, str]:
 def test_counts_are_spread_over_windows_last(spark):
     above, _ = plan(sliding_counts(requests(spark), "ts", ["url"], "10 minutes", "5 seconds"))
     assert not re.search("Aggregate|Sort|Exchange", above)
+
+
+@pytest.mark.parametrize("size,slide,n", [("10 minutes", "5 seconds", 3), ("1 hour", "7 minutes", 1), ("10 minutes", "4 minutes", 50)])
+def test_top_urls_equal_ranked_counts(spark, size, slide, n):
+    found = requests(spark)
+    counts = found.groupBy(F.window("ts", size, slide).end.alias("end"), "url").count()
+    counts = counts.select((F.unix_seconds("end") * 1000).alias("window_end_ms"), "url", F.col("count").alias("views"))
+    expected = top_n_per_window(counts, "window_end_ms", "url", "views", n).select("window_end_ms", "rnk", "url", "views")
+    assert sorted(map(tuple, top_urls(found, size, slide, n).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_urls_are_ranked_before_they_are_spread_over_windows(spark):
+    _, below = plan(top_urls(requests(spark), "10 minutes", "5 seconds", 3))
+    assert "WindowGroupLimit" in below
