@@ -108,6 +108,12 @@ def sliding_runs(
     return runs.where((F.col("last_start") >= F.col("first_start")) & (F.col(count_name) > 0))
 
 
+def run_counts(runs: DataFrame, keys: Sequence[str], size: str, slide: str, count_name: str = "cnt") -> DataFrame:
+    """Rows per (window, keys) of :func:`sliding_runs`: window_end, keys, count."""
+    starts = runs.select(*keys, count_name, F.explode(each_window("first_start", "last_start", slide)).alias("_start"))
+    return starts.select(F.timestamp_seconds(F.col("_start") + duration_seconds(size)).alias("window_end"), *keys, count_name)
+
+
 def each_window(first_start: Column | str, last_start: Column | str, slide: str) -> Column:
     """The window starts from ``first_start`` to ``last_start``, to be exploded."""
     return F.sequence(first_start, last_start, F.lit(duration_seconds(slide)).cast("bigint"))
@@ -131,9 +137,7 @@ def sliding_counts(
     if pane_length(size, slide) == size_s:
         end = (F.col("pane") + F.make_dt_interval(secs=F.lit(size_s))).alias("window_end")
         return panes.select(end, *keys, F.col("pane_cnt").alias(count_name))
-    runs = sliding_runs(panes, keys, size, slide, count_name, span)
-    starts = runs.select(*keys, count_name, F.explode(each_window("first_start", "last_start", slide)).alias("_start"))
-    return starts.select(F.timestamp_seconds(F.col("_start") + size_s).alias("window_end"), *keys, count_name)
+    return run_counts(sliding_runs(panes, keys, size, slide, count_name, span), keys, size, slide, count_name)
 
 
 def with_event_time(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.ranking import top_n_per_window
 from eventlens.operators.windows import sliding_counts
 from eventlens.plans.logs import top_urls
+from eventlens.streaming import jobs
 
 
 def requests(spark, n=1500, urls=40):
@@ -47,3 +48,21 @@ def test_top_urls_equal_ranked_counts(spark, size, slide, n):
 def test_urls_are_ranked_before_they_are_spread_over_windows(spark):
     _, below = plan(top_urls(requests(spark), "10 minutes", "5 seconds", 3))
     assert "WindowGroupLimit" in below
+
+
+def test_streamed_windows_are_kept_as_panes(spark, scratch):
+    """Windows that later micro-batches complete, across a restart; the state has a row for each pane, not each window."""
+    times = [[0, 3, 301, 300], [302, 650], [20, 900], [901, 1500], [1501, 9000]]  # made-up seconds; 20 comes too late
+    source, out = f"{scratch}/in", f"{scratch}/out"
+    kept = []
+    for number, seconds in enumerate(times):
+        found = spark.createDataFrame([(1_700_000_000 + s, f"/{s % 3}") for s in seconds], "s long, url string")
+        found.select(F.timestamp_seconds("s").alias("ts"), "url").coalesce(1).write.mode("append").parquet(source)
+        panes = jobs.sliding_counts_stream(spark.readStream.schema("ts timestamp, url string").parquet(source))
+        query = jobs.start_top_n(panes, "url", 2, out, f"{scratch}/checkpoint")
+        query.awaitTermination()
+        kept += [sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress]
+    table = spark.read.parquet(source).where("unix_seconds(ts) <> 1700000020")
+    expected = top_urls(table, "10 minutes", "5 seconds", 2).where("window_end_ms <= 1700008990000")
+    assert sorted(map(tuple, spark.read.parquet(out).drop("batch").collect())) == sorted(map(tuple, expected.collect()))
+    assert max(kept) < 20
