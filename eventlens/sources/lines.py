@@ -1,20 +1,18 @@
 """Text folders: one row per line, with its file and 1-based position in the file.
 
 Lines end at ``\\n``; a carriage return right before it belongs to the line end. Position
-numbering does not funnel a file through one task: each split of a file counts its lines,
-the counts are summed over the earlier splits of the same file, and every line adds its
-rank inside its split (see :func:`eventlens.operators.ordered.running_sums`).
+numbering does not funnel a file through one task, nor does it move any line: each split of a
+file counts its lines, the counts are summed over the earlier splits of the same file, and every
+line adds its place inside its split.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.ordered import running_sums
-
 
 def _relative(path_col, root: str):
     """Path of a file relative to the folder ``root`` that was read, without URI escapes."""
@@ -39,16 +37,15 @@ def number_lines(raw: DataFrame) -> DataFrame:
     """Give each line its 1-based position in its file from (split start, scan order).
 
     ``raw`` must come straight from a scan (or a micro-batch of one), so that scan order
-    inside a split is file order.
+    inside a split is file order and a split's lines follow each other.
     """
-    numbered = running_sums(
-        raw.withColumn("_pos", F.monotonically_increasing_id()),
-        keys=["file_name"],
-        order=["_split", "_pos"],
-        values={"line_no": F.lit(1)},
-        bucket=F.col("_split"),
-    )
-    return numbered.select("file_name", "line_no", "line")
+    placed = raw.withColumn("_pos", F.monotonically_increasing_id())
+    splits = placed.groupBy("file_name", "_split").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
+    starts = splits.select("file_name", "_split", (before + 1 - F.col("_first")).alias("_shift"))
+    numbered = placed.join(F.broadcast(starts), ["file_name", "_split"])
+    return numbered.select("file_name", (F.col("_pos") + F.col("_shift")).alias("line_no"), "line")
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
