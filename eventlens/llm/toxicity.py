@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import words
-from eventlens.llm.tables import stored
+from eventlens.llm.tables import possibly_in, stored
 
 #: Features are words, and of longer words also so many first letters: that joins forms of a word.
 STEM = 6
@@ -57,8 +57,8 @@ def features(docs: DataFrame) -> DataFrame:
 
 def feature_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """(feature, n, n_toxic) for each `wanted` feature: how many of the texts (toxic, text) have
-    it, and how many of those are toxic. Texts are counted where they are read, so only sums are
-    shuffled."""
+    it, and how many of those are toxic. Texts are counted where they are read, so only each
+    task's sums are shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,7 +70,7 @@ def feature_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(n_toxic)], ["feature", "n", "n_toxic"])
 
     counts = texts.select(F.col("toxic").cast("long"), "text").mapInArrow(run, "feature long, n long, n_toxic long")
-    return counts.join(wanted, "feature", "left_semi").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+    return counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).join(wanted, "feature", "left_semi")
 
 
 def _spread(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +179,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
     examples = F.broadcast(stored(labelled.distinct().orderBy(*order).limit(EXAMPLES), "examples"))  # EXAMPLES rows at most
     found = stored(features(texts.join(examples, "doc_id", "left_semi")).join(examples, "doc_id"), "example-features")
     wanted = stored(found.select(F.explode("features").alias("feature")).distinct(), "features")
-    counted = feature_counts(texts.join(labels.hint("shuffle_hash"), "doc_id"), wanted)  # one plan at every size, and no sort of texts
+    likely = possibly_in(texts, labelled, "doc_id", n)
+    counted = feature_counts(likely.join(labels.hint("shuffle_hash"), "doc_id"), wanted)  # one plan at every size, and no sort of texts
     sample = found.orderBy(*order, F.xxhash64("features")).limit(EXAMPLES).toArrow().combine_chunks()
     return _index(sample, stored(counted, "counts").orderBy("feature").toArrow(), n, n_toxic)
 
