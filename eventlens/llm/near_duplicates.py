@@ -138,7 +138,7 @@ def missing_links(
     inside = group.select(F.col("doc_id").alias("b"), F.col("component").alias("home"))
     around = around.join(inside, "b", "left").withColumn("outside", F.col("component") != F.coalesce("home", "b"))
     lengths = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("bytes"))
-    around = around.join(lengths, "doc_id")
+    around = stored(around.join(lengths, "doc_id"), "around")
     outsiders = F.sum(F.when(F.col("outside"), F.col("bytes")))
     sizes = around.groupBy("b").agg(F.sum("bytes").alias("all"), outsiders.alias("outsiders")).where("outsiders IS NOT NULL")
     around = around.drop("bytes").join(sizes, "b")
@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     groups = components(links)
     more = stored(missing_links(pairs, groups, texts, shingle_words, percent), "more-links")
     if not more.isEmpty():
-        groups = components(links.unionByName(more))
+        groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     component = F.coalesce("component", "first", "doc_id")
     return (

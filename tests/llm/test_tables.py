@@ -1,4 +1,14 @@
-from eventlens.llm.tables import possibly_in
+from eventlens.llm import tables
+from eventlens.llm.tables import components, possibly_in
+
+
+def test_finished_components_take_no_further_step(spark, monkeypatch):
+    steps, stored = [], tables.stored
+    monkeypatch.setattr(tables, "stored", lambda df, step: steps.append(step) or stored(df, step))
+    links = [(i, i % 7) for i in range(7, 300)]
+    found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
+    assert found == {i: i % 7 for i in range(300)}
+    assert steps == ["links", "components"]
 
 
 def test_rows_that_a_join_would_drop(spark):
