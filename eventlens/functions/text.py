sliding_page_views: trailing spaces of log lines are cut without a regular expression

Symptom: parsing access-log lines took most of the CPU that sliding_page_views spends before it writes its result.
Evidence: the empty fields at a line's end were removed by a pattern that is tried at every space of the line, twice per line. Over 1.01 million lines the parsing stage took 8 CPU seconds.
Fix: lines that are cut at spaces lose those at their end by rtrim, which only looks at the end; other separators keep the pattern.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 827 -> 756 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3719 -> 2863 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 176 -> 127 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 760 -> 694 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -32,7 +32,8 @@ def split_keep_inner(line: Column | str, sep: str) -> Column:
     empty field. A null line gives null.
     """
     line = _col(line)
-    stripped = F.regexp_replace(line, f"(?:{re.escape(sep)})+\\z", "")
+    # plain rtrim removes spaces only, and needs no search for a pattern at each of them
+    stripped = F.rtrim(line) if sep == " " else F.regexp_replace(line, f"(?:{re.escape(sep)})+\\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

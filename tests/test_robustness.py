@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from eventlens.functions.text import split_keep_inner
 from eventlens.operators.parse import parse_access_lines, parse_behavior_lines, tokenize
 from eventlens.operators.windows import sliding_counts
 from eventlens.plans import keyed, streams, visitors
@@ -58,6 +59,18 @@ def test_odd_lines_do_not_stop_a_parser(spark):
     assert tokenize(spark.createDataFrame([(1, "a,,\r")], "seq long, line string")).count() == 3
 
 
+def test_spaces_at_the_end_of_a_line(spark):
+    fields = {
+        "a b  ": ["a", "b"], "a  b": ["a", "", "b"], " a": ["", "a"], "a \t": ["a", "\t"], "a\t ": ["a\t"], "a\n": ["a\n"],
+        "a\0 ": ["a\0"], "a\u00a0 ": ["a\u00a0"], "   ": [], "": [""], None: None,
+    }
+    lines = spark.createDataFrame([(line,) for line in fields], "line string")
+    found = lines.select("line", split_keep_inner("line", " ").alias("fields"))
+    assert {r.line: r.fields for r in found.collect()} == fields
+    # no pattern is searched for at each space
+    assert "regexp_replace" not in found._jdf.queryExecution().toString()
+
+
 def test_line_files_with_odd_names(spark, scratch):
     os.makedirs(f"{scratch}/ä b+c/d")
     for name in ("a b.log", "d/é%20+.log"):
