@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.hashing import bitmap_offset
 from eventlens.functions.timefmt import window_end_text
-from eventlens.operators.lateness import judge_lateness
+from eventlens.operators.lateness import closed_windows, judge_lateness
 from eventlens.operators.ordered import running_sums
 from eventlens.operators.windows import duration_seconds
 from eventlens.sinks.upsert import UpsertLog
@@ -71,7 +71,8 @@ def _released(batch: DataFrame, number: int, order: str, state: str, starts: Dat
 
     rows = batch.drop(FILE)
     early = F.coalesce(F.col(order) >= upto, F.lit(False))
-    rows.where(early).write.mode("overwrite").parquet(f"{state}/held/batch={number}")
+    if upto < LAST:  # else no file is waited for
+        rows.where(early).write.mode("overwrite").parquet(f"{state}/held/batch={number}")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     held = read_versions(spark, f"{state}/held", schema, number)
     return rows.where(~early).unionByName(held.where((F.col(order) >= before) & (F.col(order) < upto)))
@@ -85,6 +86,9 @@ def start_in_order(
     `records` have the file of each row (:func:`with_file`), and `starts` the smallest `order` of the
     files that are there already (:func:`file_starts`). `order` is an integer column.
     """
+    # micro-batches read these few rows instead of the whole table's order
+    starts.write.mode("overwrite").parquet(f"{state}/starts")
+    starts = starts.sparkSession.read.schema(starts.schema).parquet(f"{state}/starts")
 
     def write(batch: DataFrame, number: int) -> None:
         step(_released(batch, number, order, state, starts), number)
@@ -176,17 +180,17 @@ def full_blocks(spark: SparkSession, out: str, schema: str, complete: bool | Non
 
 # ---- lateness -----------------------------------------------------------------------------
 
-def _judged(ready: DataFrame, number: int, carry: Carry, size: str, delay: str) -> DataFrame:
+def _judged(ready: DataFrame, number: int, state: str, carry: Carry, size: str, delay: str) -> DataFrame:
     """`ready` with window_end and late, as :func:`judge_lateness` has them for the whole table; rows
     without a time have neither. Also carries the largest time on."""
-    spark = ready.sparkSession
-    carried = carry.before(spark, number)
-    first = carried.select(F.lit(FIRST).alias("seq"), F.col("latest").alias("ts"))
-    judged = judge_lateness(ready.unionByName(first, allowMissingColumns=True), "ts", "seq", size, delay)
-    latest = ready.select(F.col("ts").alias("latest")).unionByName(carried.select("latest")).agg(F.max("latest").alias("latest"))
+    spark, path = ready.sparkSession, f"{state}/closed/batch={number}"
+    first = carry.before(spark, number).select(F.lit(FIRST).alias("seq"), F.col("latest").alias("ts"))
+    closed_windows(ready.select("seq", "ts").unionByName(first), "ts", "seq", size, delay).write.mode("overwrite").parquet(path)
+    closed = spark.read.parquet(path)
+    latest = closed.agg(F.max("latest").alias("latest"))
     carry.after(latest.where("latest IS NOT NULL").select(F.lit(0).alias("one"), "latest"), number)
-    nothing = ready.where("ts IS NULL").withColumns({"window_end": F.lit(None).cast("timestamp"), "late": F.lit(None).cast("boolean")})
-    return judged.where(F.col("seq") > FIRST).unionByName(nothing)
+    judged = judge_lateness(ready, "ts", "seq", size, delay, closed=closed, untimed=True)
+    return judged.where((F.col("seq") > FIRST) | F.col("ts").isNull())
 
 
 def _latest(state: str) -> Carry:
@@ -199,7 +203,7 @@ def late_rows(out: str, side: str, state: str, size: str = "1 hour", delay: str
     carry = _latest(state)
 
     def step(ready: DataFrame, number: int) -> None:
-        judged = _judged(ready, number, carry, size, delay)
+        judged = _judged(ready, number, state, carry, size, delay)
         late = F.coalesce("late", F.lit(False))
         judged.where(~late).write.mode("overwrite").parquet(f"{out}/batch={number}")
         judged.where(late).write.mode("overwrite").parquet(f"{side}/batch={number}")
@@ -226,7 +230,7 @@ def running_distinct(
         latest = carry.before(spark, number).agg(F.max("latest") - F.make_dt_interval(secs=F.lit(duration_seconds(delay)))).first()[0]
         known = read_versions(spark, seen, "window_end TIMESTAMP, offset LONG", number)
         known = known if latest is None else known.where(F.col("window_end") > F.lit(latest))
-        views = _judged(ready, number, carry, size, delay).where(view & ~F.col("late"))
+        views = _judged(ready, number, state, carry, size, delay).where(view & ~F.col("late"))
         views = views.select("seq", "window_end", bitmap_offset("user_id", bits, seed).cast("long").alias("offset"))
         new = views.groupBy(*pair).agg(F.min("seq").alias("seq")).join(known, pair, "left_anti")
         new.sortWithinPartitions("window_end").write.mode("overwrite").parquet(f"{seen}/batch={number}")
