@@ -55,22 +55,43 @@ def features(docs: DataFrame) -> DataFrame:
     )
 
 
-def feature_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(feature, n, n_toxic) for each `wanted` feature: how many of the texts (toxic, text) have
-    it, and how many of those are toxic. Texts are counted where they are read, so only each
-    task's sums are shuffled."""
+def _places(features: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each `found` feature in the sorted `features`, and whether it is there at all."""
+    places = np.minimum(np.searchsorted(features, found), max(0, len(features) - 1))
+    return places, features[places] == found if len(features) else np.zeros(len(found), bool)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def feature_counts(texts: DataFrame, labels: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """(feature, n, n_toxic) for each of the `wanted` features, which are sorted: how many of the
+    texts (doc_id, text) with a label (doc_id, toxic) have it, and how many of those are toxic.
+
+    Texts become lists of wanted features where they are read. So the join with the labels moves no
+    texts, and after it only each task's sums are shuffled."""
+    held = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column(0).to_numpy()
             for block in words.blocks(batch.column(1)):
                 found, owners, _ = _distinct(block)
-                found, place, n = np.unique(found, return_inverse=True, return_counts=True)
-                n_toxic = np.bincount(place, toxic[block.first + owners], len(found)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(n_toxic)], ["feature", "n", "n_toxic"])
+                places, known = _places(held.value, found)
+                limits = pa.array(np.searchsorted(owners[known], np.arange(len(block) + 1)).astype(np.int32))
+                lists = pa.ListArray.from_arrays(limits, pa.array(places[known].astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(block)), lists], ["doc_id", "places"])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, n_toxic = np.zeros((2, len(held.value)), np.int64)
+        for batch in batches:
+            places = batch.column(1).flatten().to_numpy()
+            toxic = np.repeat(batch.column(0).to_numpy() == 1, pa.compute.list_value_length(batch.column(1)).to_numpy())
+            n += np.bincount(places, minlength=len(n))
+            n_toxic += np.bincount(places[toxic], minlength=len(n))
+        seen = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(held.value[seen]), pa.array(n[seen]), pa.array(n_toxic[seen])], ["feature", "n", "n_toxic"])
 
-    counts = texts.select(F.col("toxic").cast("long"), "text").mapInArrow(run, "feature long, n long, n_toxic long")
-    return counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).join(wanted, "feature", "left_semi")
+    lists = texts.select("doc_id", "text").mapInArrow(listed, "doc_id long, places array<int>")
+    labelled = lists.join(labels.hint("shuffle_hash"), "doc_id")  # one plan at every size, and no sort of lists
+    counts = labelled.select(F.col("toxic").cast("long"), "places").mapInArrow(summed, "feature long, n long, n_toxic long")
+    return counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
 
 
 def _spread(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,8 +126,7 @@ class Index:
 
     def vector(self, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The unit vector of a text: places in `features` and values. Features that no example has are left out."""
-        places = np.minimum(np.searchsorted(self.features, found), max(0, len(self.features) - 1))
-        known = self.features[places] == found if len(self.features) else np.zeros(len(found), bool)
+        places, known = _places(self.features, found)
         values = (1 + np.log(counts[known])) * self.weights[places[known]]
         return places[known], values / max(np.linalg.norm(values), 1e-300)
 
@@ -179,8 +199,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
     examples = F.broadcast(stored(labelled.distinct().orderBy(*order).limit(EXAMPLES), "examples"))  # EXAMPLES rows at most
     found = stored(features(texts.join(examples, "doc_id", "left_semi")).join(examples, "doc_id"), "example-features")
     wanted = stored(found.select(F.explode("features").alias("feature")).distinct(), "features")
-    likely = possibly_in(texts, labelled, "doc_id", n)
-    counted = feature_counts(likely.join(labels.hint("shuffle_hash"), "doc_id"), wanted)  # one plan at every size, and no sort of texts
+    wanted = np.sort(wanted.toArrow()["feature"].to_numpy())  # as many as the index has
+    counted = feature_counts(possibly_in(texts, labelled, "doc_id", n), labels, wanted)
     sample = found.orderBy(*order, F.xxhash64("features")).limit(EXAMPLES).toArrow().combine_chunks()
     return _index(sample, stored(counted, "counts").orderBy("feature").toArrow(), n, n_toxic)
 

@@ -17,5 +17,5 @@ def test_rows_that_a_join_would_drop(spark):
     left = possibly_in(rows, ids, "id", 10000)
     assert left.columns == ["id", "n"]
     assert left.join(ids, "id").count() == 10000
-    assert left.count() < 10000 + 0.15 * 90000
+    assert left.count() < 10000 + 0.05 * 90000
     assert possibly_in(rows, ids.limit(0), "id", 0).count() == 0

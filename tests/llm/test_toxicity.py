@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
-from eventlens.llm.toxicity import NEIGHBOURS, document_toxicity, learn, toxicity
+from eventlens.llm.toxicity import NEIGHBOURS, document_toxicity, feature_counts, features, learn, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,21 @@ def test_nothing_to_learn_from(spark):
     assert toxicity(docs, index).first().predicted == 0
 
 
+def test_counts_of_features_move_no_texts(spark):
+    # made-up texts: one that comes twice, some without words, labels or ids, and a label without a text
+    rows = [(1, "a b"), (2, "b c c"), (2, "b c c"), (3, None), (4, ""), (5, "a d"), (6, "a c"), (None, "a b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 0), (6, 1), (7, 1)], "doc_id long, toxic int")
+    name = lambda text: features(spark.createDataFrame([(0, text)], "doc_id long, text string")).first().features[0]
+    a, c, d, absent = map(name, ["a", "c", "d", "e"])
+    found = feature_counts(docs, labels, np.sort([a, c, d, absent]))
+    assert {r.feature: (r.n, r.n_toxic) for r in found.collect()} == {a: (2, 2), c: (3, 1)}
+    assert feature_counts(docs, labels, np.array([], np.int64)).count() == 0
+    # texts become lists of features below the join, not after it
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") < plan.index("listed(doc_id")
+
+
 def test_held_out_documents(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
